@@ -51,9 +51,15 @@ def _close(a, b, rel=1e-9, abs_tol=1e-6) -> bool:
     return a == b
 
 
-def assert_same_rows(df, folder: str, sql: str, ordered: bool = False, abs_tol: float = 1e-6) -> None:
-    """The Spark DataFrame and the SQL give the same columns and the same multiset of rows."""
+def assert_same_rows(df, folder: str, sql: str, ordered: bool = False, abs_tol: float = 1e-6,
+                     subset: bool = False) -> None:
+    """The Spark DataFrame and the SQL give the same columns and the same multiset of rows.
+
+    With ``subset`` only the SQL's columns are compared (free-text columns are left out).
+    """
     cols, expected = duckdb_rows(folder, sql)
+    if subset:
+        df = df.select(*[f"`{c}`" for c in cols])
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols], (df.columns, cols)
     actual = [tuple(_norm(v) for v in r) for r in df.collect()]
     expected = [tuple(_norm(v) for v in r) for r in expected]
