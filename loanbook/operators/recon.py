@@ -35,8 +35,7 @@ def _side(df: DataFrame, key: str, amount: str, name: str) -> DataFrame:
         parsed = raw.cast("double")
     else:
         parsed = raw.cast("string").try_cast("double")
-    k = trim_unicode(F.col(f"`{key}`").cast("string"))
-    return df.select(F.lit(name).alias("side"), F.when(k != "", k).alias("key"), parsed.alias("amount"))
+    return df.select(F.lit(name).alias("side"), key_expr(F.col(f"`{key}`")).alias("key"), parsed.alias("amount"))
 
 
 def recon_prepare(left: DataFrame, right: DataFrame, key: str = "utr", amount: str = "amount",
@@ -66,27 +65,69 @@ def key_totals(prepared: DataFrame, left_name: str = LEFT) -> DataFrame:
                 F.sum(F.when(~is_left, _micros(F.col("amount"))).otherwise(F.lit(0))).alias("_ru")))
 
 
-def _reconcile_base(prepared: DataFrame, tolerance: float, left_name: str) -> DataFrame:
-    is_left = F.col("side") == left_name
-    nulls = prepared.filter(F.col("key").isNull()).select(
-        "key",
-        F.when(is_left, 1).otherwise(0).cast("long").alias("left_rows"),
-        F.when(is_left, 0).otherwise(1).cast("long").alias("right_rows"),
-        F.when(is_left, _micros(F.col("amount"))).otherwise(F.lit(0)).alias("_lu"),
-        F.when(is_left, F.lit(0)).otherwise(_micros(F.col("amount"))).alias("_ru"))
-    base = key_totals(prepared, left_name).unionByName(nulls)
+def _classify(base: DataFrame, tolerance: float) -> DataFrame:
+    """Status and rounded amounts from (key, left_rows, right_rows, _lu, _ru)."""
     diff = r2(_from_micros(F.col("_lu") - F.col("_ru")))
     both = (F.col("left_rows") > 0) & (F.col("right_rows") > 0)
     status = (F.when(both & (F.abs(diff) <= F.lit(float(tolerance))), MATCHED)
               .when(both, MISMATCH)
               .when(F.col("left_rows") > 0, ONLY_LEFT)
               .otherwise(ONLY_RIGHT))
-    return base.select("key", "left_rows", "right_rows",
+    return base.select("key", F.col("left_rows").cast("long"), F.col("right_rows").cast("long"),
                        r2(_from_micros(F.col("_lu"))).alias("left_amount"),
                        r2(_from_micros(F.col("_ru"))).alias("right_amount"),
                        diff.alias("difference"), status.alias("status"), "_lu", "_ru")
 
 
+def _reconcile_base(prepared: DataFrame, tolerance: float, left_name: str) -> DataFrame:
+    is_left = F.col("side") == left_name
+    nulls = prepared.filter(F.col("key").isNull()).select(
+        "key",
+        F.when(is_left, 1).otherwise(0).cast("long").alias("left_rows"),
+        F.when(is_left, 0).otherwise(1).cast("long").alias("right_rows"),
+        F.when(is_left, _micros(F.col("amount"))).otherwise(F.lit(0)).alias("_lu"),
+        F.when(is_left, F.lit(0)).otherwise(_micros(F.col("amount"))).alias("_ru"))
+    return _classify(key_totals(prepared, left_name).unionByName(nulls), tolerance)
+
+
+def key_expr(c: Column) -> Column:
+    """A reconciliation key: trimmed text, NULL when blank."""
+    k = trim_unicode(c.cast("string"))
+    return F.when(k != "", k)
+
+
+def side_totals(side: DataFrame) -> DataFrame:
+    """One side's (key, rows, sum_u) per non-null key, plus one row per null-key row.
+
+    These totals merge by addition, so they can be kept per batch of a stream.
+    """
+    nonnull = (side.filter(F.col("key").isNotNull()).groupBy("key")
+               .agg(F.count("*").alias("rows"), F.sum(_micros(F.col("amount"))).alias("sum_u")))
+    nulls = side.filter(F.col("key").isNull()).select(
+        "key", F.lit(1).cast("long").alias("rows"), _micros(F.col("amount")).alias("sum_u"))
+    return nonnull.unionByName(nulls)
+
+
+def merge_totals(totals: DataFrame) -> DataFrame:
+    """Add up side totals kept in pieces (null-key rows stay separate)."""
+    nonnull = (totals.filter(F.col("key").isNotNull()).groupBy("key")
+               .agg(F.sum("rows").alias("rows"), F.sum("sum_u").alias("sum_u")))
+    return nonnull.unionByName(totals.filter(F.col("key").isNull()).select("key", "rows", "sum_u"))
+
+
+def reconcile_totals(left: DataFrame, right: DataFrame, tolerance: float = 1.0) -> DataFrame:
+    """:func:`reconcile` from per-key side totals instead of rows."""
+    stacked = (left.select("key", F.col("rows").alias("left_rows"), F.lit(0).cast("long").alias("right_rows"),
+                           F.col("sum_u").alias("_lu"), F.lit(0).cast("long").alias("_ru"))
+               .unionByName(right.select("key", F.lit(0).cast("long").alias("left_rows"),
+                                         F.col("rows").alias("right_rows"), F.lit(0).cast("long").alias("_lu"),
+                                         F.col("sum_u").alias("_ru"))))
+    nonnull = (stacked.filter(F.col("key").isNotNull()).groupBy("key")
+               .agg(*[F.sum(c).alias(c) for c in ("left_rows", "right_rows", "_lu", "_ru")]))
+    base = nonnull.unionByName(stacked.filter(F.col("key").isNull()))
+    return _classify(base, tolerance).drop("_lu", "_ru")
+
+
 def reconcile(prepared: DataFrame, tolerance: float = 1.0, left_name: str = LEFT) -> DataFrame:
     """One row per key on either side (and per null-key row) with counts, sums and status."""
     return _reconcile_base(prepared, tolerance, left_name).drop("_lu", "_ru")

@@ -111,15 +111,37 @@ def template_input(exports: DataFrame, data_columns: list[str]) -> DataFrame:
     return drop_blank_rows(exports, data_columns)
 
 
-def _rollup(df: DataFrame, dim: str, *aggs: Column) -> DataFrame:
-    """One row per value of ``dim`` plus a TOTAL row (``is_total``) from a single rollup."""
-    rolled = df.rollup(dim).agg(*aggs, F.grouping(dim).alias("_g"))
+def _rollup(df: DataFrame, dim: str, *aggs: Column, keys: list[str] | None = None) -> DataFrame:
+    """One row per value of ``dim`` plus a TOTAL row (``is_total``), per group of ``keys``.
+
+    Without keys this is one ``rollup``; with keys, grouping sets (keys, dim)
+    and (keys) give each group's rows and its own TOTAL in the same pass.
+    """
+    keys = keys or []
+    if keys:
+        rolled = df.groupingSets([[*keys, dim], keys], *keys, dim).agg(*aggs, F.grouping(dim).alias("_g"))
+    else:
+        rolled = df.rollup(dim).agg(*aggs, F.grouping(dim).alias("_g"))
     return rolled.withColumns({
         "is_total": F.col("_g") == 1,
         dim: F.when(F.col("_g") == 1, F.lit(TOTAL)).otherwise(F.col(dim)),
     }).drop("_g")
 
 
+def top_k_per_group(df: DataFrame, keys: list[str], order: list[Column], k: int, salt_buckets: int = 16) -> DataFrame:
+    """The first ``k`` rows of each group of ``keys`` under ``order``.
+
+    Rows are first ranked within (group, salt) pieces, keeping ``k`` per
+    piece, then the survivors (at most ``salt_buckets * k`` per group) are
+    ranked again; a large group is never sorted in one task.
+    """
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(salt_buckets)))
+    first = salted.withColumn("_r", F.row_number().over(Window.partitionBy(*keys, "_salt").orderBy(*order)))
+    kept = first.filter(F.col("_r") <= k).drop("_r", "_salt")
+    second = kept.withColumn("_r", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return second.filter(F.col("_r") <= k).drop("_r")
+
+
 def disbursement_by_branch(conformed: DataFrame) -> DataFrame:
     rolled = _rollup(conformed, "branch", F.sum("amount").alias("d"), F.count("*").alias("loans"))
     return rolled.select("branch", "is_total", r2("d").alias("disbursed"), "loans",
@@ -165,30 +187,34 @@ def _bucket(lo: int | None, hi: int | None) -> Column:
     return cond
 
 
-def dpd_matrix(conformed: DataFrame) -> DataFrame:
+def dpd_matrix(conformed: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    keys = keys or []
     rolled = _rollup(conformed, "branch",
-                     *[F.count_if(_bucket(lo, hi)).alias(name) for name, lo, hi in DPD_MATRIX_BUCKETS])
-    return rolled.select("branch", "is_total", *[F.col(n).cast("long").alias(n) for n, _, _ in DPD_MATRIX_BUCKETS])
+                     *[F.count_if(_bucket(lo, hi)).alias(name) for name, lo, hi in DPD_MATRIX_BUCKETS], keys=keys)
+    return rolled.select(*keys, "branch", "is_total",
+                         *[F.col(n).cast("long").alias(n) for n, _, _ in DPD_MATRIX_BUCKETS])
 
 
-def par_kpis(conformed: DataFrame) -> DataFrame:
-    agg = conformed.agg(
+def par_kpis(conformed: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    keys = keys or []
+    agg = (conformed.groupBy(*keys) if keys else conformed).agg(
         F.count_if(F.col("dpd") > 0).alias("overdue_accounts"),
         F.sum("outstanding").alias("t"),
         F.sum(F.when(F.col("dpd") > 30, F.col("outstanding")).otherwise(0.0)).alias("o30"),
         F.sum(F.when(F.col("dpd") > 90, F.col("outstanding")).otherwise(0.0)).alias("o90"),
         F.sum("due").alias("due"), F.sum("paid").alias("paid"))
-    return agg.select(F.col("overdue_accounts").cast("long"),
+    return agg.select(*keys, F.col("overdue_accounts").cast("long"),
                       r1(pct("o30", "t")).alias("par30_pct"), r1(pct("o90", "t")).alias("par90_pct"),
                       F.when(F.col("due") > 0, r1(pct("paid", "due"))).alias("efficiency_pct"))
 
 
-def collection_efficiency(conformed: DataFrame) -> DataFrame:
+def collection_efficiency(conformed: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Due, paid and efficiency per branch with TOTAL; empty unless the total due is positive."""
-    rolled = _rollup(conformed, "branch", F.sum("due").alias("du"), F.sum("paid").alias("pa"))
-    total_due = F.max(F.when(F.col("is_total"), F.col("du"))).over(Window.partitionBy())
+    keys = keys or []
+    rolled = _rollup(conformed, "branch", F.sum("due").alias("du"), F.sum("paid").alias("pa"), keys=keys)
+    total_due = F.max(F.when(F.col("is_total"), F.col("du"))).over(Window.partitionBy(*keys))
     return (rolled.withColumn("_td", total_due).filter(F.col("_td") > 0)
-            .select("branch", "is_total", r2("du").alias("due"), r2("pa").alias("paid"),
+            .select(*keys, "branch", "is_total", r2("du").alias("due"), r2("pa").alias("paid"),
                     r1(pct("pa", "du")).alias("efficiency_pct")))
 
 
@@ -211,12 +237,13 @@ def portfolio_kpis(conformed: DataFrame) -> DataFrame:
                       r1(pct("o30", "b")).alias("par30_pct"), r2(ratio("b", "n")).alias("avg_exposure"))
 
 
-def worst_accounts(rows: DataFrame, dpd: Column, limit: int = 50) -> DataFrame:
-    """The rows with the highest positive DPD, every original column kept."""
-    ordered = (rows.withColumn("_dpd", dpd).filter(F.col("_dpd") > 0)
-               .orderBy(F.col("_dpd").desc(), F.col("loan_id").asc_nulls_last(), F.col("source_file").asc())
-               .limit(int(limit)))
-    return ordered.drop("_dpd")
+def worst_accounts(rows: DataFrame, dpd: Column, limit: int = 50, keys: list[str] | None = None) -> DataFrame:
+    """The rows with the highest positive DPD (per group of ``keys``), every original column kept."""
+    order = [F.col("_dpd").desc(), F.col("loan_id").asc_nulls_last(), F.col("source_file").asc()]
+    late = rows.withColumn("_dpd", dpd).filter(F.col("_dpd") > 0)
+    if keys:
+        return top_k_per_group(late, keys, order, int(limit)).drop("_dpd")
+    return late.orderBy(*order).limit(int(limit)).drop("_dpd")
 
 
 def top_exposures(conformed: DataFrame, limit: int = 20) -> DataFrame:
