@@ -12,7 +12,7 @@ from loanbook.jobs import REPORT_DATE
 from loanbook.jobs.exports import JUNE_EXTRACT, MAY_EXTRACT, june_rows
 from loanbook.jobs.recon import TOLERANCE, prepared
 from loanbook.plans import ingest, packs, reports, sinks
-from loanbook.session import fresh_dir, shared_dir
+from loanbook.session import fresh_dir
 from loanbook.sources.book import load_book
 from loanbook.sources.exports import DATA_COLUMNS, FILE_COLUMNS, extract_of, load_exports
 from loanbook.sources.recon import load_bank_lines
@@ -68,8 +68,12 @@ def book_ingest(spark: SparkSession, path: str) -> DataFrame:
 
 
 def load_table(spark: SparkSession, path: str, mode: str = "replace", table: str = "mis_june") -> DataFrame:
-    """Load the June extract into ``loanbook_tables.<table>``, a database kept in the shared folder."""
-    sinks.ensure_database(spark, "loanbook_tables", f"{shared_dir(spark)}/warehouse")
+    """Load the June extract into ``loanbook_tables.<table>``, a database kept in the shared folder.
+
+    The database gets a new folder when this session first creates it, so
+    files left by earlier sessions never collide with its tables.
+    """
+    sinks.ensure_database(spark, "loanbook_tables", fresh_dir(spark, "warehouse"))
     rows = extract_of(load_exports(spark, path), JUNE_EXTRACT)
     result = sinks.load_table(spark, rows, f"loanbook_tables.{table}", mode)
     return result.withColumn("table_name", result["table_name"].substr(len("loanbook_tables.") + 1, 1000))
