@@ -25,24 +25,27 @@ CR_DR_SUFFIX = r"(?iU)\s*(cr|dr)\.?$"
 CURRENCY_PREFIX = r"(?iU)^(rs\.?|inr|npr|bdt|usd|eur|gbp|[₹$€£₨])\s*(?=[0-9(.+-])"
 # What may remain: optional sign, digits, optional fraction (".5" passes, "5." fails).
 PLAIN_DECIMAL = r"^[+-]?[0-9]*(\.[0-9]+)?$"
+# The same with at least one digit, which every accepted amount has.
+DECIMAL_WITH_DIGIT = r"^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)$"
 
 
 def parse_amount_text(c) -> Column:
-    """Parse a text column into a double under the money grammar (NULL when rejected)."""
+    """Parse a text column into a double under the money grammar (NULL when rejected).
+
+    Each step rewrites the previous text once with a pattern, so the
+    expression stays linear in the number of steps and compiles into one
+    small generated function.
+    """
     raw = F.col(c) if isinstance(c, str) else c
     text = trim_unicode(raw.cast("string"))
-    has_digit = text.rlike("[0-9]")
-    suffix = F.lower(F.regexp_extract(text, CR_DR_SUFFIX, 1))
-    text = trim_unicode(F.regexp_replace(text, CR_DR_SUFFIX, ""))
-    enclosed = text.startswith("(") & text.endswith(")")
-    text = F.when(enclosed, trim_unicode(F.regexp_extract(text, r"(?s)^\((.*)\)$", 1))).otherwise(text)
-    negative = (suffix == F.lit("dr")) != enclosed
-    text = F.regexp_replace(text, CURRENCY_PREFIX, "")
-    text = F.when(text.endswith("%"), trim_unicode(F.regexp_replace(text, "%$", ""))).otherwise(text)
-    text = F.translate(text, ", _", "")
-    valid = has_digit & text.rlike(PLAIN_DECIMAL) & text.rlike("[0-9]")
-    number = F.when(valid, text.try_cast("double"))
-    return F.when(negative, -number).otherwise(number)
+    debit = F.lower(F.regexp_extract(text, CR_DR_SUFFIX, 1)) == F.lit("dr")
+    unsuffixed = trim_unicode(F.regexp_replace(text, CR_DR_SUFFIX, ""))
+    enclosed = unsuffixed.rlike(r"(?s)^\(.*\)$")
+    inner = trim_unicode(F.regexp_replace(unsuffixed, r"(?s)^\((.*)\)$", "$1"))
+    bare = trim_unicode(F.regexp_replace(F.regexp_replace(inner, CURRENCY_PREFIX, ""), "%$", ""))
+    digits = F.translate(bare, ", _", "")
+    number = F.when(digits.rlike(DECIMAL_WITH_DIGIT), digits.try_cast("double"))
+    return number * F.when(debit != enclosed, F.lit(-1.0)).otherwise(F.lit(1.0))
 
 
 def parse_amount(c, data_type: T.DataType | None = None) -> Column:
@@ -60,7 +63,53 @@ def parse_amount(c, data_type: T.DataType | None = None) -> Column:
     return parse_amount_text(col)
 
 
+def with_amounts(df: DataFrame, sources: dict[str, str]) -> DataFrame:
+    """Add parsed amount columns ``{new_name: source_column}`` in staged projections.
+
+    Each grammar step is its own projection over the previous step's column,
+    and an expensive column read twice by the next step is not inlined
+    into it, so every step runs once per value instead of once per use.
+    Numeric sources are cast directly and booleans give NULL.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    text_cols = {new: src for new, src in sources.items()
+                 if not isinstance(types[src], (T.NumericType, T.BooleanType))}
+    direct = {new: parse_amount(F.col(f"`{src}`"), types[src]) for new, src in sources.items() if new not in text_cols}
+    keep = [F.col(f"`{c}`") for c in df.columns]
+    tags = {new: f"_amt{i}" for i, new in enumerate(text_cols)}
+    cur = df.select(*keep, *[trim_unicode(F.col(f"`{src}`").cast("string")).alias(f"{tags[n]}_t")
+                             for n, src in text_cols.items()])
+    step = {}
+    for n in text_cols:
+        t = F.col(f"{tags[n]}_t")
+        step[f"{tags[n]}_dr"] = F.lower(F.regexp_extract(t, CR_DR_SUFFIX, 1)) == F.lit("dr")
+        step[f"{tags[n]}_u"] = trim_unicode(F.regexp_replace(t, CR_DR_SUFFIX, ""))
+    cur = cur.withColumns(step)
+    step = {}
+    for n in text_cols:
+        u = F.col(f"{tags[n]}_u")
+        step[f"{tags[n]}_e"] = u.rlike(r"(?s)^\(.*\)$")
+        step[f"{tags[n]}_in"] = trim_unicode(F.regexp_replace(u, r"(?s)^\((.*)\)$", "$1"))
+    cur = cur.withColumns(step)
+    step = {}
+    for n in text_cols:
+        inner = F.col(f"{tags[n]}_in")
+        bare = trim_unicode(F.regexp_replace(F.regexp_replace(inner, CURRENCY_PREFIX, ""), "%$", ""))
+        step[f"{tags[n]}_d"] = F.translate(bare, ", _", "")
+    cur = cur.withColumns(step)
+    out = {}
+    for n in text_cols:
+        d, tag = F.col(f"{tags[n]}_d"), tags[n]
+        sign = F.when(F.col(f"{tag}_dr") != F.col(f"{tag}_e"), F.lit(-1.0)).otherwise(F.lit(1.0))
+        out[n] = F.when(d.rlike(DECIMAL_WITH_DIGIT), d.try_cast("double")) * sign
+    out.update(direct)
+    cur = cur.withColumns(out)
+    temps = [c for c in cur.columns if c.startswith("_amt")]
+    return cur.drop(*temps)
+
+
 def parse_amount_columns(df: DataFrame, columns: list[str]) -> DataFrame:
     """Replace the named columns by their parsed amounts, keeping column order."""
-    types = {f.name: f.dataType for f in df.schema.fields}
-    return df.withColumns({c: parse_amount(F.col(f"`{c}`"), types[c]) for c in columns})
+    parsed = with_amounts(df, {f"__parsed_{c}": c for c in columns})
+    return parsed.select(*[F.col(f"`__parsed_{c}`").alias(c) if c in columns else F.col(f"`{c}`")
+                           for c in df.columns])

@@ -19,7 +19,7 @@ from loanbook.operators import diff as df_
 from loanbook.operators import pivot as pv
 from loanbook.operators import portfolio as pf
 from loanbook.operators import templates as tp
-from loanbook.functions.amounts import parse_amount
+from loanbook.functions.amounts import parse_amount, parse_amount_columns
 from loanbook.sources.book import load_book
 from loanbook.sources.exports import DATA_COLUMNS, FILE_COLUMNS, MONEY_COLUMNS, extract_of, load_exports
 
@@ -42,8 +42,7 @@ def june_conformed(spark: SparkSession, path: str) -> DataFrame:
 # --- amounts and cleaning ---------------------------------------------------
 
 def normalise_amounts(spark: SparkSession, path: str) -> DataFrame:
-    exports = load_exports(spark, path)
-    return exports.withColumns({c: parse_amount(F.col(c)) for c in MONEY_COLUMNS})
+    return parse_amount_columns(load_exports(spark, path), MONEY_COLUMNS)
 
 
 def amount_parse_counts(exports: DataFrame, columns: list[str] = MONEY_COLUMNS) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loanbook.functions.dates import parse_export_timestamp
+from loanbook.functions.dates import parse_export_timestamp, trimmed_text
 from loanbook.functions.text import collapse_whitespace, trim_unicode
 
 #: Share of non-blank values that must parse before a text column becomes a timestamp.
@@ -94,12 +94,13 @@ def date_parse_rates(df: DataFrame, columns: list[str] | None = None) -> dict[st
     cols = columns if columns is not None else string_columns(df)
     if not cols:
         return {}
+    trimmed = df.select(*[trimmed_text(F.col(_q(c))).alias(f"t{i}") for i, c in enumerate(cols)])
     aggs = []
     for i, c in enumerate(cols):
-        v = F.col(_q(c))
-        aggs.append(F.count_if(parse_export_timestamp(v).isNotNull()).alias(f"p{i}"))
-        aggs.append(F.count_if(v.isNotNull() & (trim_unicode(v) != "")).alias(f"n{i}"))
-    row = df.agg(*aggs).first()
+        t = F.col(f"t{i}")
+        aggs.append(F.count_if(parse_export_timestamp(t, trimmed=True).isNotNull()).alias(f"p{i}"))
+        aggs.append(F.count_if(t != "").alias(f"n{i}"))
+    row = trimmed.agg(*aggs).first()
     return {c: (row[f"p{i}"], row[f"n{i}"]) for i, c in enumerate(cols)}
 
 
@@ -115,7 +116,8 @@ def infer_date_columns(df: DataFrame, share: float = DATE_PARSE_SHARE,
     """
     rates = rates if rates is not None else date_parse_rates(df)
     convert = date_columns_to_convert(rates, share)
-    out = df.withColumns({c: parse_export_timestamp(F.col(_q(c))) for c in convert})
+    out = df.withColumns({c: trimmed_text(F.col(_q(c))) for c in convert})
+    out = out.withColumns({c: parse_export_timestamp(F.col(_q(c)), trimmed=True) for c in convert})
     return out, {c: rates[c][0] for c in convert}
 
 

@@ -10,6 +10,7 @@ models train with Spark MLlib on one row per loan.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -152,12 +153,14 @@ def customer_segments(features: DataFrame, k: int = 4, starts: int = 10, seed: i
     z = standardise(features, SEGMENT_FEATURES)
     zcols = [f"z_{c}" for c in SEGMENT_FEATURES]
     points = VectorAssembler(inputCols=zcols, outputCol="features").transform(z).persist()
-    best_model, best_cost = None, None
-    for s in range(starts):
+    def fit(s: int):
         model = KMeans(k=k, seed=seed + s, maxIter=100, tol=1e-9, featuresCol="features").fit(points)
-        cost = model.summary.trainingCost
-        if best_cost is None or cost < best_cost:
-            best_model, best_cost = model, cost
+        return model.summary.trainingCost, s, model
+
+    # The starts are independent jobs; submitting several at once keeps the cluster busy.
+    with ThreadPoolExecutor(max_workers=min(starts, 4)) as pool:
+        fits = list(pool.map(fit, range(starts)))
+    best_model = min(fits, key=lambda t: (t[0], t[1]))[2]
     centers = [list(map(float, c)) for c in best_model.clusterCenters()]
     assigned = _assign(points, centers, zcols)
     for _ in range(max_refine):
@@ -223,7 +226,7 @@ def fit_risk_model(features: DataFrame):
     z = standardise(features, RISK_FEATURES)
     points = VectorAssembler(inputCols=[f"z_{c}" for c in RISK_FEATURES], outputCol="features").transform(z)
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=1.0 / n, elasticNetParam=0.0,
-                            standardization=False, fitIntercept=True, maxIter=500, tol=1e-12)
+                            standardization=False, fitIntercept=True, maxIter=200, tol=1e-9)
     model = lr.fit(points.withColumn("label", F.col("label").cast("double")))
     return model, points
 

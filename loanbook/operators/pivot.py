@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loanbook.functions.amounts import parse_amount
+from loanbook.functions.amounts import with_amounts
 from loanbook.functions.numeric import r2, ratio, round_half_even
 
 TOTAL = "TOTAL"
@@ -45,9 +45,8 @@ def group_summary(df: DataFrame, group_by: str, value: str, aggregates: list[str
     unknown = [a for a in aggregates if a not in AGGREGATES]
     if unknown:
         raise ValueError(f"unknown aggregates {unknown}")
-    vtype = df.schema[value].dataType
-    prepared = df.select(_group_key(group_by).alias("_g"), parse_amount(F.col(f"`{value}`"), vtype).alias("_v"),
-                         F.col(f"`{value}`").alias("_raw"))
+    prepared = with_amounts(df.select(_group_key(group_by).alias("_g"), F.col(f"`{value}`").alias("_raw")),
+                            {"_v": "_raw"})
     median = F.percentile_approx("_v", 0.5, 100000) if approx_median else F.median("_v")
     exprs = {
         "sum": F.coalesce(r2(F.sum("_v")), F.lit(0.0)),
@@ -68,9 +67,8 @@ def crosstab(df: DataFrame, row_dim: str, col_dim: str, value: str) -> DataFrame
     TOTAL row per column group: (row_dim, col_dim, is_total, value)."""
     if row_dim == col_dim:
         raise ValueError("the two dimensions must differ")
-    vtype = df.schema[value].dataType
-    prepared = df.select(_group_key(row_dim).alias("_r"), _group_key(col_dim).alias("_c"),
-                         parse_amount(F.col(f"`{value}`"), vtype).alias("_v"))
+    prepared = with_amounts(df.select(_group_key(row_dim).alias("_r"), _group_key(col_dim).alias("_c"),
+                                      F.col(f"`{value}`").alias("_raw")), {"_v": "_raw"}).drop("_raw")
     values = [r[0] for r in prepared.select("_c").distinct().limit(MAX_PIVOT_VALUES + 1).collect()]
     if len(values) > MAX_PIVOT_VALUES:
         raise ValueError(f"more than {MAX_PIVOT_VALUES} values in {col_dim!r}")

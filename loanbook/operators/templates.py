@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanbook.functions.amounts import parse_amount
-from loanbook.functions.dates import parse_export_timestamp
+from loanbook.functions.amounts import parse_amount, with_amounts
+from loanbook.functions.dates import parse_export_timestamp, trimmed_text
 from loanbook.functions.numeric import pct, r0, r1, r2, ratio
 from loanbook.operators.cleaning import drop_blank_rows
 
@@ -84,17 +84,18 @@ def conform(df: DataFrame, roles: dict[str, list[str]] | None = None, keep: list
     """Project an export onto role columns (id, name, branch, product, date, amount,
     outstanding, due, paid, dpd, as far as ``roles`` names them)."""
     roles = roles or ALL_ROLES
-    types = {f.name: f.dataType for f in df.schema.fields}
     found = {role: find_role(df.columns, hints) for role, hints in roles.items()}
     if required and found.get(required) is None:
         raise ValueError(f"no column found for the required role {required!r}")
+    numbers = {f"__role_{r}": found[r] for r in NUMBER_ROLES if r in roles and found[r] is not None}
+    parsed = with_amounts(df, numbers)
     out: list[Column] = [F.col(f"`{c}`") for c in (keep or [])]
     for role in ["id", "name", "branch", "product", "date", "amount", "outstanding", "due", "paid", "dpd"]:
         if role not in roles:
             continue
         src = found[role]
         if role in NUMBER_ROLES:
-            value = F.coalesce(parse_amount(F.col(f"`{src}`"), types[src]), F.lit(0.0)) if src else F.lit(0.0)
+            value = F.coalesce(F.col(f"__role_{role}"), F.lit(0.0)) if src else F.lit(0.0)
             if role == "dpd":
                 value = value.cast("int")
             out.append(value.alias(role))
@@ -103,7 +104,7 @@ def conform(df: DataFrame, roles: dict[str, list[str]] | None = None, keep: list
         else:
             text = F.col(f"`{src}`").cast("string") if src else F.lit(None).cast("string")
             out.append(F.coalesce(text, F.lit(TEXT_DEFAULTS[role])).alias(role))
-    return df.select(*out)
+    return parsed.select(*out)
 
 
 def template_input(exports: DataFrame, data_columns: list[str]) -> DataFrame:
@@ -155,8 +156,8 @@ def disbursement_by_product(conformed: DataFrame) -> DataFrame:
 
 def disbursement_trend(conformed: DataFrame) -> DataFrame:
     """Amount and count per disbursal day; text that does not parse forms one NULL group."""
-    day = F.to_date(parse_export_timestamp(F.col("date")))
-    return (conformed.groupBy(day.alias("date"))
+    day = F.to_date(parse_export_timestamp(F.col("_t"), trimmed=True))
+    return (conformed.withColumn("_t", trimmed_text(F.col("date"))).groupBy(day.alias("date"))
             .agg(F.sum("amount").alias("d"), F.count("*").alias("loans"))
             .select("date", r2("d").alias("disbursed"), "loans"))
 
