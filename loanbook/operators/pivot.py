@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from loanbook.functions.amounts import with_amounts
 from loanbook.functions.numeric import r2, ratio, round_half_even
+from loanbook.operators.stats import exact_quantiles
 
 TOTAL = "TOTAL"
 BLANK = "(blank)"
@@ -32,9 +33,9 @@ def group_summary(df: DataFrame, group_by: str, value: str, aggregates: list[str
     """Per group (null as ``(blank)``) and for all rows (``TOTAL``): the seven summaries of ``value``.
 
     Sum, average, median, minimum and maximum run over parsed amounts; count
-    and count_distinct over the non-null raw values. The exact median holds a
-    group's distinct values in one task; ``approx_median`` switches to
-    ``percentile_approx`` for very large groups.
+    and count_distinct over the non-null raw values. The median is exact
+    (:func:`loanbook.operators.stats.exact_quantiles`, which never gathers a
+    large group in one task); ``approx_median`` uses ``percentile_approx``.
     """
     if df.isEmpty():
         raise ValueError("no rows to summarise")
@@ -47,19 +48,29 @@ def group_summary(df: DataFrame, group_by: str, value: str, aggregates: list[str
         raise ValueError(f"unknown aggregates {unknown}")
     prepared = with_amounts(df.select(_group_key(group_by).alias("_g"), F.col(f"`{value}`").alias("_raw")),
                             {"_v": "_raw"})
-    median = F.percentile_approx("_v", 0.5, 100000) if approx_median else F.median("_v")
     exprs = {
         "sum": F.coalesce(r2(F.sum("_v")), F.lit(0.0)),
         "average": r2(F.avg("_v")),
-        "median": r2(median),
         "count": F.count("_raw"),
         "count_distinct": F.countDistinct("_raw"),
         "minimum": r2(F.min("_v")),
         "maximum": r2(F.max("_v")),
     }
-    rolled = prepared.rollup("_g").agg(*[exprs[a].alias(a) for a in aggregates], F.grouping("_g").alias("_t"))
-    return rolled.select(F.when(F.col("_t") == 1, F.lit(TOTAL)).otherwise(F.col("_g")).alias(group_by),
-                         (F.col("_t") == 1).alias("is_total"), *aggregates)
+    plain = [a for a in aggregates if a != "median"]
+    rolled = prepared.rollup("_g").agg(*[exprs[a].alias(a) for a in plain], F.grouping("_g").alias("_t"))
+    rolled = rolled.withColumn("_g", F.when(F.col("_t") == 1, F.lit(TOTAL)).otherwise(F.col("_g")))
+    if "median" in aggregates:
+        if approx_median:
+            med = prepared.rollup("_g").agg(F.percentile_approx("_v", 0.5, 100000).alias("median"),
+                                            F.grouping("_g").alias("_t2"))
+            med = med.select(F.when(F.col("_t2") == 1, F.lit(TOTAL)).otherwise(F.col("_g")).alias("_g"),
+                             r2("median").alias("median"))
+        else:
+            per_group = exact_quantiles(prepared, ["_g"], "_v", [0.5]).select("_g", F.col("q0").alias("m"))
+            overall = exact_quantiles(prepared, [], "_v", [0.5]).select(F.lit(TOTAL).alias("_g"), F.col("q0").alias("m"))
+            med = per_group.unionByName(overall).select("_g", r2("m").alias("median"))
+        rolled = rolled.join(med, "_g", "left")
+    return rolled.select(F.col("_g").alias(group_by), (F.col("_t") == 1).alias("is_total"), *aggregates)
 
 
 def crosstab(df: DataFrame, row_dim: str, col_dim: str, value: str) -> DataFrame:

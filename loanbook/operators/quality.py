@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from loanbook.functions.numeric import r1, r4
 from loanbook.functions.text import has_outer_whitespace, trim_unicode
+from loanbook.operators.stats import exact_quantiles
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.DecimalType, T.FloatType, T.DoubleType)
 
@@ -157,30 +158,27 @@ def duplicate_row_count(df: DataFrame) -> DataFrame:
 def iqr_outliers(df: DataFrame, approx: bool = False) -> DataFrame:
     """Per numeric column with at least four values: quartiles, fences and the outliers beyond them.
 
-    Quartiles interpolate linearly between order statistics. The exact
-    ``percentile`` keeps a map of a column's distinct values while merging;
-    ``approx=True`` uses ``percentile_approx`` instead.
+    Quartiles interpolate linearly between order statistics and are exact
+    (:func:`loanbook.operators.stats.exact_quantiles`); ``approx=True`` uses
+    ``percentile_approx`` instead.
     """
     numeric = [f.name for f in df.schema.fields if is_numeric(f.dataType)]
     spark = df.sparkSession
     if not numeric:
         return spark.createDataFrame([], "column_name string, q1 double, q3 double, lower_fence double, "
                                          "upper_fence double, outliers bigint")
-    aggs = []
-    for i, c in enumerate(numeric):
-        v = _q(c).cast("double")
-        q = F.percentile_approx(v, [0.25, 0.75], 10000) if approx else F.percentile(v, [0.25, 0.75])
-        aggs += [q.alias(f"q{i}"), F.count(v).alias(f"n{i}")]
-    quart = df.agg(*aggs)
-    fences = quart.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("n"),
-                 F.col(f"q{i}")[0].cast("double").alias("q1"), F.col(f"q{i}")[1].cast("double").alias("q3"))
-        for i, c in enumerate(numeric)]))).filter(F.col("n") >= 4)
+    cells = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), _q(c).cast("double").alias("v"))
+                                         for c in numeric]))).filter(F.col("v").isNotNull())
+    if approx:
+        quart = cells.groupBy("column_name").agg(F.count("*").alias("n"),
+                                                 F.percentile_approx("v", [0.25, 0.75], 10000).alias("q"))
+        quart = quart.select("column_name", "n", F.col("q")[0].alias("q0"), F.col("q")[1].alias("q1"))
+    else:
+        quart = exact_quantiles(cells, ["column_name"], "v", [0.25, 0.75])
+    fences = quart.filter(F.col("n") >= 4).select("column_name", "n", F.col("q0").alias("q1"), F.col("q1").alias("q3"))
     fences = fences.withColumns({
         "lower_fence": F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")),
         "upper_fence": F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))})
-    cells = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), _q(c).cast("double").alias("v"))
-                                         for c in numeric]))).filter(F.col("v").isNotNull())
     counted = (cells.join(F.broadcast(fences.select("column_name", "lower_fence", "upper_fence",
                                                     (F.col("q3") > F.col("q1")).alias("_spread"))),
                           "column_name")
