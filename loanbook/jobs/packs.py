@@ -79,6 +79,13 @@ def load_table(spark: SparkSession, path: str, mode: str = "replace", table: str
     return result.withColumn("table_name", result["table_name"].substr(len("loanbook_tables.") + 1, 1000))
 
 
+def export_result(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
+    """Write the branch ranking as one result file set (CSV with a header by default); return its row count."""
+    from loanbook.jobs.portfolio import branch_ranking
+    rows = sinks.export_result(branch_ranking(spark, path), fresh_dir(spark, "export"), fmt)
+    return spark.createDataFrame([("branch_ranking", fmt, rows)], "result string, format string, rows bigint")
+
+
 def split_by_column(spark: SparkSession, path: str, column: str = "branch") -> DataFrame:
     return sinks.split_by_column(load_exports(spark, path), column, fresh_dir(spark, f"split-{column}"))
 

@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.jobs import REPORT_DATE
+from loanbook.operators import models as md
 from loanbook.operators import portfolio as pf
 from loanbook.sources.book import load_book
+from loanbook.sources.sql import run_sql
 
 WINDOW_DAYS = 30
 
@@ -109,6 +111,29 @@ def officer_productivity(spark: SparkSession, path: str, as_of=REPORT_DATE) -> D
     return pf.officer_productivity(load_book(spark, path), as_of)
 
 
+#: The first starter query of the SQL workspace: open loans and principal per branch.
+STARTER_PORTFOLIO_SQL = """
+SELECT b.name AS branch, count(*) AS loans, CAST(bround(sum(l.principal), 0) AS DOUBLE) AS principal
+FROM loans l JOIN branches b ON l.branch_id = b.id
+WHERE l.status <> :closed
+GROUP BY b.name"""
+
+
+def sql_query(spark: SparkSession, path: str, sql: str = STARTER_PORTFOLIO_SQL,
+              args: dict | None = None) -> DataFrame:
+    """Run SQL over temporary views of the five book tables (default: the portfolio starter query)."""
+    book = load_book(spark, path)
+    views = {"branches": book.branches, "officers": book.officers, "loans": book.loans,
+             "payments": book.payments, "collection_targets": book.collection_targets}
+    return run_sql(spark, sql, views, args if args is not None else {"closed": "closed"}).rows
+
+
+def collection_anomalies_by_branch(spark: SparkSession, path: str, as_of=REPORT_DATE, days: int = 90) -> DataFrame:
+    """Robust z-score anomaly days of every branch name, each from its own zero-filled daily series."""
+    series = pf.daily_collections_by_branch(load_book(spark, path), days, as_of)
+    return md.collection_anomalies(series, keys=["branch"])
+
+
 def top_overdue_loans(spark: SparkSession, path: str, as_of=REPORT_DATE, limit: int = 200) -> DataFrame:
     return pf.top_overdue_loans(load_book(spark, path), as_of, limit)
 
@@ -344,3 +369,22 @@ SELECT * FROM (
   UNION ALL SELECT 10, 'overdue_amount', overdue_amount FROM k
   UNION ALL SELECT 11, 'par_pct', par_pct FROM k
   UNION ALL SELECT 12, 'growth_mom_pct', growth_mom_pct FROM k) t"""
+
+SQL_QUERY_SQL = f"""
+SELECT branch, loans, round_even(principal, 0) AS principal FROM ({PORTFOLIO_BY_BRANCH_SQL}) p"""
+
+COLLECTION_ANOMALIES_BY_BRANCH_SQL = """
+WITH lb AS (SELECT l.id, b.name AS branch FROM loans l JOIN branches b ON l.branch_id = b.id),
+br AS (SELECT DISTINCT lb.branch FROM lb WHERE lb.id IN (SELECT loan_id FROM payments)),
+cal AS (SELECT CAST(d AS DATE) AS date FROM generate_series(DATE '2026-04-01', DATE '2026-06-30', INTERVAL 1 DAY) t(d)),
+daily AS (SELECT lb.branch, p.paid_date AS date, CAST(sum(p.amount_paid) AS DOUBLE) AS c
+          FROM payments p JOIN lb ON p.loan_id = lb.id
+          WHERE p.paid_date BETWEEN DATE '2026-04-01' AND DATE '2026-06-30' GROUP BY 1, 2),
+s AS (SELECT br.branch, cal.date, round_even(coalesce(daily.c, 0) * 100, 0) / 100 AS collected
+      FROM br CROSS JOIN cal LEFT JOIN daily ON daily.branch = br.branch AND daily.date = cal.date),
+m AS (SELECT branch, median(collected) AS med FROM s GROUP BY branch),
+d AS (SELECT s.branch, median(abs(s.collected - m.med)) AS mad FROM s JOIN m USING (branch) GROUP BY s.branch),
+z AS (SELECT s.branch, s.date, s.collected,
+             round_even(0.6745 * (s.collected - m.med) / CASE WHEN d.mad = 0 THEN 1 ELSE d.mad END * 100, 0) / 100 AS z
+      FROM s JOIN m USING (branch) JOIN d USING (branch))
+SELECT branch, date, collected, z FROM z WHERE abs(z) >= 2.5"""
