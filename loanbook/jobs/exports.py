@@ -20,6 +20,7 @@ from loanbook.operators import pivot as pv
 from loanbook.operators import portfolio as pf
 from loanbook.operators import templates as tp
 from loanbook.functions.amounts import parse_amount, parse_amount_columns
+from loanbook.session import spread
 from loanbook.sources.book import load_book
 from loanbook.sources.exports import DATA_COLUMNS, FILE_COLUMNS, MONEY_COLUMNS, extract_of, load_exports
 
@@ -27,9 +28,14 @@ JUNE_EXTRACT = dt.date(2026, 7, 1)
 MAY_EXTRACT = dt.date(2026, 6, 1)
 
 
+def exports_for_parsing(spark: SparkSession, path: str) -> DataFrame:
+    """The exports, spread over the cluster when the files are few: every job here parses text per cell."""
+    return spread(load_exports(spark, path))
+
+
 def june_rows(spark: SparkSession, path: str) -> DataFrame:
     """The June extract with blank rows dropped: the input of pivots and templates."""
-    return cl.drop_blank_rows(extract_of(load_exports(spark, path), JUNE_EXTRACT), DATA_COLUMNS)
+    return cl.drop_blank_rows(spread(extract_of(load_exports(spark, path), JUNE_EXTRACT)), DATA_COLUMNS)
 
 
 def june_conformed(spark: SparkSession, path: str) -> DataFrame:
@@ -42,7 +48,7 @@ def june_conformed(spark: SparkSession, path: str) -> DataFrame:
 # --- amounts and cleaning ---------------------------------------------------
 
 def normalise_amounts(spark: SparkSession, path: str) -> DataFrame:
-    return parse_amount_columns(load_exports(spark, path), MONEY_COLUMNS)
+    return parse_amount_columns(exports_for_parsing(spark, path), MONEY_COLUMNS)
 
 
 def amount_parse_counts(exports: DataFrame, columns: list[str] = MONEY_COLUMNS) -> DataFrame:
@@ -69,7 +75,7 @@ def drop_blank_rows(spark: SparkSession, path: str) -> DataFrame:
 
 
 def normalise_whitespace(spark: SparkSession, path: str) -> DataFrame:
-    return cl.normalise_whitespace(load_exports(spark, path))
+    return cl.normalise_whitespace(exports_for_parsing(spark, path))
 
 
 def drop_duplicate_rows(spark: SparkSession, path: str) -> DataFrame:
@@ -77,7 +83,7 @@ def drop_duplicate_rows(spark: SparkSession, path: str) -> DataFrame:
 
 
 def infer_date_columns(spark: SparkSession, path: str) -> DataFrame:
-    return cl.infer_date_columns(load_exports(spark, path))[0]
+    return cl.infer_date_columns(exports_for_parsing(spark, path))[0]
 
 
 # --- pivots -----------------------------------------------------------------

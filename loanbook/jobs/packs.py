@@ -12,7 +12,7 @@ from loanbook.jobs import REPORT_DATE
 from loanbook.jobs.exports import JUNE_EXTRACT, MAY_EXTRACT, june_rows
 from loanbook.jobs.recon import TOLERANCE, prepared
 from loanbook.plans import ingest, packs, reports, sinks
-from loanbook.session import fresh_dir
+from loanbook.session import fresh_dir, spread
 from loanbook.sources.book import load_book
 from loanbook.sources.exports import DATA_COLUMNS, FILE_COLUMNS, extract_of, load_exports
 from loanbook.sources.recon import load_bank_lines
@@ -49,7 +49,7 @@ def export_template_report(spark: SparkSession, path: str) -> DataFrame:
 
 
 def clean_export(spark: SparkSession, path: str) -> DataFrame:
-    return packs.clean_pack(load_exports(spark, path), fresh_dir(spark, "clean"), keep_columns=FILE_COLUMNS)
+    return packs.clean_pack(spread(load_exports(spark, path)), fresh_dir(spark, "clean"), keep_columns=FILE_COLUMNS)
 
 
 def compare_extracts(spark: SparkSession, path: str) -> DataFrame:

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.operators import quality as qa
+from loanbook.session import spread
 from loanbook.sources.book import load_book
 from loanbook.sources.exports import load_exports
 from loanbook.sources.recon import BANK_LINES, load_bank_lines
@@ -40,11 +41,11 @@ def quality_score(spark: SparkSession, path: str) -> DataFrame:
 
 
 def mixed_type_columns(spark: SparkSession, path: str) -> DataFrame:
-    return qa.mixed_type_columns(load_exports(spark, path))
+    return qa.mixed_type_columns(spread(load_exports(spark, path)))
 
 
 def composite_quality_score(spark: SparkSession, path: str) -> DataFrame:
-    return qa.composite_quality_score(load_exports(spark, path))
+    return qa.composite_quality_score(spread(load_exports(spark, path)))
 
 
 def profile_columns_approx(spark: SparkSession, path: str) -> DataFrame:

@@ -15,7 +15,9 @@ Two searches, both exact over all keys:
   exact ratio is scored on the candidates only, in an Arrow-batched UDF.
 
 Variants keep all but a few characters, so join blocks stay small even
-when many keys share a bank code or date.
+when many keys share a bank code or date. The join runs on a 64-bit hash of
+each variant; a collision only adds a candidate, which the exact check
+then rejects.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanbook.functions.numeric import r3
+from loanbook.session import shared_dir, spread
 
 
 def _delete_at(s: Column, i: Column) -> Column:
@@ -61,14 +64,25 @@ def deletion_variants(df: DataFrame, key: str, deletions: str, keep_all_levels:
     return out.drop("_last")
 
 
+def _settled(keys: DataFrame) -> DataFrame:
+    """The distinct keys written to the shared checkpoint folder and spread over the cluster.
+
+    Planning the search reads the keys several times (lengths, deletion
+    counts); the checkpoint keeps those reads from recomputing the
+    reconciliation that produced the keys.
+    """
+    shared_dir(keys.sparkSession)
+    return spread(keys.checkpoint(eager=True))
+
+
 def typo_pairs_edit(left_keys: DataFrame, right_keys: DataFrame, max_edits: int = 2) -> DataFrame:
     """For each left key, the right key at the smallest edit distance within ``max_edits``
     (ties to the smaller right key): (left_key, right_key, distance)."""
-    left = left_keys.select(F.col("key").alias("left_key")).distinct().withColumn("_d", F.lit(max_edits))
-    right = right_keys.select(F.col("key").alias("right_key")).distinct().withColumn("_d", F.lit(max_edits))
-    lv = deletion_variants(left, "left_key", "_d", True).select("left_key", "variant").distinct()
-    rv = deletion_variants(right, "right_key", "_d", True).select("right_key", "variant").distinct()
-    cand = lv.join(rv, "variant").select("left_key", "right_key").distinct()
+    left = _settled(left_keys.select(F.col("key").alias("left_key")).distinct()).withColumn("_d", F.lit(max_edits))
+    right = _settled(right_keys.select(F.col("key").alias("right_key")).distinct()).withColumn("_d", F.lit(max_edits))
+    lv = deletion_variants(left, "left_key", "_d", True).select("left_key", F.xxhash64("variant").alias("vh"))
+    rv = deletion_variants(right, "right_key", "_d", True).select("right_key", F.xxhash64("variant").alias("vh"))
+    cand = lv.join(rv, "vh").select("left_key", "right_key").distinct()
     dist = F.levenshtein("left_key", "right_key", max_edits)
     scored = cand.withColumn("distance", dist).filter((F.col("distance") >= 1) & (F.col("distance") <= max_edits))
     best = scored.groupBy("left_key").agg(F.min(F.struct("distance", "right_key")).alias("b"))
@@ -93,8 +107,8 @@ def typo_pairs(left_keys: DataFrame, right_keys: DataFrame, threshold: float = 0
                limit: int | None = 50) -> DataFrame:
     """For each left key the most similar right key with ratio >= ``threshold``
     (ties to the smaller right key); the ``limit`` best pairs, ties by left key."""
-    left = left_keys.select(F.col("key").alias("left_key")).distinct().withColumn("la", F.length("left_key"))
-    right = right_keys.select(F.col("key").alias("right_key")).distinct().withColumn("lb", F.length("right_key"))
+    left = _settled(left_keys.select(F.col("key").alias("left_key")).distinct()).withColumn("la", F.length("left_key"))
+    right = _settled(right_keys.select(F.col("key").alias("right_key")).distinct()).withColumn("lb", F.length("right_key"))
     # The key lengths present on each side: at most one row per distinct length.
     la_values = [r[0] for r in left.select("la").distinct().collect()]
     lb_values = [r[0] for r in right.select("lb").distinct().collect()]
@@ -109,9 +123,11 @@ def typo_pairs(left_keys: DataFrame, right_keys: DataFrame, threshold: float = 0
         "left_key", "pla", "plb", (F.col("la") - F.col("target")).alias("_d"))
     rplan = right.join(F.broadcast(plan), F.col("lb") == F.col("plb")).select(
         "right_key", "pla", "plb", (F.col("lb") - F.col("target")).alias("_d"))
-    lv = deletion_variants(lplan, "left_key", "_d", False).select("left_key", "pla", "plb", "variant").distinct()
-    rv = deletion_variants(rplan, "right_key", "_d", False).select("right_key", "pla", "plb", "variant").distinct()
-    cand = lv.join(rv, ["pla", "plb", "variant"]).select("left_key", "right_key").distinct()
+    lv = deletion_variants(lplan, "left_key", "_d", False).select(
+        "left_key", "pla", "plb", F.xxhash64("variant").alias("vh"))
+    rv = deletion_variants(rplan, "right_key", "_d", False).select(
+        "right_key", "pla", "plb", F.xxhash64("variant").alias("vh"))
+    cand = lv.join(rv, ["pla", "plb", "vh"]).select("left_key", "right_key").distinct()
     scored = cand.withColumn("sim", _ratio_udf("left_key", "right_key")).filter(F.col("sim") >= threshold - 1e-12)
     best = scored.groupBy("left_key").agg(F.min(F.struct((-F.col("sim")).alias("ns"), "right_key")).alias("b"))
     out = best.select("left_key", F.col("b.right_key").alias("right_key"), (-F.col("b.ns")).alias("_sim"))

@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings that suit these jobs: adaptive execution coalesces small shuffle
 #: partitions, converts joins to broadcast only when the measured side is
@@ -64,3 +64,18 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared folder for one run of a job."""
     return os.path.join(shared_dir(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin rows over the cluster when ``df`` has fewer partitions than cores.
+
+    Small inputs (a single Parquet row group, or a shuffle that adaptive
+    execution coalesced into one partition) would otherwise run CPU-heavy
+    row work such as text parsing or variant generation in one task. Large
+    inputs already have enough partitions and are returned unchanged, so no
+    shuffle is added at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
