@@ -15,7 +15,6 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -232,9 +231,18 @@ def fit_risk_model(features: DataFrame):
 
 
 def risk_probabilities(features: DataFrame) -> tuple[DataFrame, list[float]]:
+    """Training rows with ``p``, the fitted NPA probability, and the coefficients.
+
+    The probability is computed with native column expressions from the
+    fitted weights, so scoring runs in generated code without the model object.
+    """
     model, points = fit_risk_model(features)
-    scored = model.transform(points).withColumn("p", vector_to_array("probability")[1])
-    return scored, [float(x) for x in model.coefficients]
+    coefs = [float(x) for x in model.coefficients]
+    margin = F.lit(float(model.intercept))
+    for c, w in zip(RISK_FEATURES, coefs):
+        margin = margin + F.lit(w) * F.col(f"z_{c}")
+    scored = points.drop("features").withColumn("p", F.lit(1.0) / (F.lit(1.0) + F.exp(-margin)))
+    return scored, coefs
 
 
 def loan_risk_scores(book: Book, as_of) -> DataFrame:
