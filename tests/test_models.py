@@ -49,3 +49,9 @@ def test_forecast_never_negative_and_covers_horizon(spark, sf001):
     per_branch = jm.collections_forecast_by_branch(spark, sf001)
     counts = per_branch.groupBy("branch").count().select(F.min("count"), F.max("count")).first()
     assert tuple(counts) == (30, 30)
+
+
+def test_risk_scores_after_an_observed_write(spark, sf001, tmp_path):
+    from loanbook.plans.sinks import export_result
+    export_result(spark.range(3), str(tmp_path / "observed"))
+    assert jm.loan_risk_scores(spark, sf001).count() > 0
