@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from loanbook.operators import recon as rc
 from loanbook.operators import typo
 
+# Made-up ledger and statement lines for the test.
 LEDGER = [("T1", 100.0), ("T2", 200.0), ("T3", 300.0), ("T4", 50.0), ("T4", 50.0)]
 BANK = [("T1", 100.0), ("T2", 210.0), ("T5", 75.0)]
 

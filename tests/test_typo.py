@@ -17,6 +17,7 @@ def _levenshtein(a: str, b: str) -> int:
 
 
 def _keys():
+    """Made-up references for the test: near copies with hyphens, typos, lower case and cuts."""
     rng = random.Random(7)
     base = ["".join(rng.choice("ABCDE0123456789") for _ in range(rng.randint(6, 14))) for _ in range(60)]
     left, right = [], []
