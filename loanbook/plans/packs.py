@@ -100,7 +100,7 @@ def template_pack(spark: SparkSession, rows: DataFrame, folder: str, templates:
             for name, count in write_sections(sections, os.path.join(folder, template), fmt):
                 manifest.append((template, name, count))
         if notes:
-            spark.createDataFrame([(n,) for n in notes], "note string").coalesce(1).write.mode("overwrite") \
+            spark.createDataFrame([(n,) for n in notes], "note string").coalesce(1).write.mode("errorifexists") \
                 .json(os.path.join(folder, "notes"))
         return spark.createDataFrame(manifest, "template string, section string, rows bigint"), notes
     finally:

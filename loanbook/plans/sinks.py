@@ -29,8 +29,11 @@ def _flatten_for_csv(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def export_result(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite") -> int:
-    """Write one result with its header (CSV) or schema (Parquet, JSON); returns its row count."""
+def export_result(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists") -> int:
+    """Write one result with its header (CSV) or schema (Parquet, JSON); returns its row count.
+
+    By default an existing target is an error rather than replaced.
+    """
     if fmt not in FORMATS:
         raise ValueError(f"unknown format {fmt!r}; choose from {FORMATS}")
     obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
@@ -71,7 +74,7 @@ def split_by_column(df: DataFrame, column: str, folder: str) -> DataFrame:
     """
     key = F.when(F.col(f"`{column}`").isNull(), F.lit(None).cast("string")).otherwise(
         F.concat(F.lit("v:"), F.col(f"`{column}`").cast("string")))
-    df.withColumn("split_value", key).write.mode("overwrite").partitionBy("split_value").parquet(folder)
+    df.withColumn("split_value", key).write.mode("errorifexists").partitionBy("split_value").parquet(folder)
     return df.groupBy(F.col(f"`{column}`").alias(column)).agg(F.count("*").alias("rows"))
 
 
