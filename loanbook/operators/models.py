@@ -153,7 +153,7 @@ def customer_segments(features: DataFrame, k: int = 4, starts: int = 10, seed: i
     zcols = [f"z_{c}" for c in SEGMENT_FEATURES]
     points = VectorAssembler(inputCols=zcols, outputCol="features").transform(z).persist()
     def fit(s: int):
-        model = KMeans(k=k, seed=seed + s, maxIter=100, tol=1e-9, featuresCol="features").fit(points)
+        model = KMeans(k=k, seed=seed + s, maxIter=60, tol=1e-6, featuresCol="features").fit(points)
         return model.summary.trainingCost, s, model
 
     # The starts are independent jobs; submitting several at once keeps the cluster busy.
