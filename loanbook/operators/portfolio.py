@@ -275,9 +275,14 @@ def _open_loans(book: Book) -> DataFrame:
     return enriched_loans(book).filter(F.col("status") != "closed")
 
 
-def product_mix(book: Book) -> DataFrame:
-    """Open loans per product: count, principal and share of open principal."""
-    per_product = (_open_loans(book).groupBy("product")
+def product_mix(book: Book, loans: DataFrame | None = None) -> DataFrame:
+    """Open loans per product: count, principal and share of open principal.
+
+    ``loans`` may be any branch-enriched loan rows (such as :func:`loan_facts`),
+    so a report that already holds them does not read the loan table again.
+    """
+    source = (loans if loans is not None else enriched_loans(book)).filter(F.col("status") != "closed")
+    per_product = (source.groupBy("product")
                    .agg(F.count("*").alias("loans"), F.sum("principal").cast("double").alias("p")))
     total = F.sum("p").over(Window.partitionBy())
     return per_product.select("product", "loans", r2("p").alias("principal"),

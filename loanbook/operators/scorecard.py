@@ -17,6 +17,7 @@ from loanbook.functions.numeric import pct, r1, r2
 from loanbook.operators import portfolio as pf
 from loanbook.operators.calendar import (as_date, between, month_end, month_key, month_start,
                                          previous_month_start)
+from loanbook.session import shared_dir
 from loanbook.sources.book import Book
 
 
@@ -144,16 +145,19 @@ def insights(kpis: DataFrame, ranking: DataFrame, mix: DataFrame) -> DataFrame:
                     "r.detail"))
 
 
-def executive_sections(book: Book, as_of) -> dict[str, DataFrame]:
+def executive_sections(book: Book, as_of, facts: DataFrame | None = None) -> dict[str, DataFrame]:
     """The brief's six sections, all derived from one per-loan base.
 
-    Within a single query Spark reuses the identical shuffle of that base;
-    callers writing the sections one by one should persist ``facts`` first.
+    Without ``facts`` the base is computed once and checkpointed into the
+    shared folder, so the book is read once for every section and a lost
+    executor does not force the payments to be read again.
     """
-    facts = pf.loan_facts(book, as_of)
+    if facts is None:
+        shared_dir(book.loans.sparkSession)
+        facts = pf.loan_facts(book, as_of).checkpoint(eager=True)
     kpis = pf.portfolio_kpis(book, as_of, facts)
     ranking = pf.branch_ranking(book, as_of, facts)
-    mix = pf.product_mix(book)
+    mix = pf.product_mix(book, facts)
     return {
         "kpis": kpis,
         "branch_ranking": ranking,

@@ -61,7 +61,7 @@ SECTIONS: dict[str, Section] = {
     "region_rollup": lambda c: pf.region_rollup(c.book),
     "product_by_branch": lambda c: pf.product_by_branch(c.book),
     "officer_productivity": lambda c: pf.officer_productivity(c.book, c.as_of),
-    "product_mix": lambda c: pf.product_mix(c.book),
+    "product_mix": lambda c: pf.product_mix(c.book, c.facts),
 }
 
 #: The six catalogue reports and their sections, in order.
@@ -143,7 +143,7 @@ def period_pack(book: Book, folder: str, as_of, period: str = "monthly", fmt: st
     try:
         kpis = pf.portfolio_kpis(book, as_of, ctx.facts)
         ranking = pf.branch_ranking(book, as_of, ctx.facts)
-        mix = pf.product_mix(book)
+        mix = pf.product_mix(book, ctx.facts)
         sections = {"kpis": kpis, "branch_ranking": ranking, "dpd_buckets": pf.dpd_buckets(book, as_of, ctx.facts),
                     "product_mix": mix, "health": sc.health_score(kpis), "insights": sc.insights(kpis, ranking, mix)}
         return write_sections([

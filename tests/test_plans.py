@@ -23,3 +23,11 @@ def test_filters_and_pruning_reach_scan(spark, sf001):
     plan = _plan(portfolio.collections_this_month(spark, sf001))
     assert "PushedFilters: [IsNotNull(paid_date), GreaterThanOrEqual(paid_date" in plan
     assert "ReadSchema: struct<paid_date:date,amount_paid:decimal(18,2)>" in plan
+
+
+def test_brief_reads_the_book_once(spark, sf001):
+    from loanbook.jobs import scorecard
+    df = scorecard.executive_brief(spark, sf001)
+    df.write.format("noop").mode("overwrite").save()
+    plan = _plan(df)
+    assert "payments.parquet" not in plan and "loans.parquet" not in plan
