@@ -89,6 +89,12 @@ def drop_duplicate_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
+def duplicate_rows_removed(df: DataFrame) -> int:
+    """Side output of :func:`drop_duplicate_rows`: rows minus distinct rows, in one aggregation."""
+    groups = df.groupBy(*[F.col(_q(c)) for c in df.columns]).agg(F.count("*").alias("_n"))
+    return int(groups.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0))).first()[0])
+
+
 def date_parse_rates(df: DataFrame, columns: list[str] | None = None) -> dict[str, tuple[int, int]]:
     """Per text column: (values that parse as dates, non-null non-blank values), in one job."""
     cols = columns if columns is not None else string_columns(df)

@@ -60,3 +60,11 @@ def test_diff_cells_trim_and_nulls(spark):
     left = spark.createDataFrame([("1", " a ", None, None)], "id string, v string, w string, z string")
     right = spark.createDataFrame([("1", "a", "", None)], "id string, v string, w string, z string")
     assert [r.column_name for r in diff.diff_cells(left, right, "id").collect()] == ["w"]
+
+
+def test_side_output_counts(spark):
+    df = spark.createDataFrame([("a", None), ("a", None), (None, None), ("b", "x")], "k string, v string")
+    assert cl.duplicate_rows_removed(df) == 1
+    assert cl.blank_row_count(df, ["k", "v"]) == 1
+    assert {r.column_name: r.affected for r in cl.whitespace_changes(
+        spark.createDataFrame([(" a",), ("b",)], "k string")).collect()} == {"k": 1}
