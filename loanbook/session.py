@@ -1,16 +1,13 @@
 """Session helpers: recommended settings and the shared working folder.
 
-Jobs that write (report packs, quarantine tables, stream checkpoints) put
-their output under the cluster's shared checkpoint folder, read from the
-session setting ``spark.checkpoint.dir``. A local session without that
-setting gets a fresh private folder; a cluster session without it is an
-error, because a machine-local folder is not visible to other executors.
+Jobs that write (report packs, quarantine tables, intermediate tables, stream
+checkpoints) put their output under the folder named by the session setting
+``spark.checkpoint.dir``, which every executor must be able to reach. It is set
+when the session is built; no job changes it.
 """
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,42 +25,47 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_local_session(app_name: str = "loanbook", cores: str = "*",
-                        shuffle_partitions: int = 8) -> SparkSession:
-    """A local session with the recommended settings (tests and benchmarks)."""
+def build_local_session(app_name: str = "loanbook", cores: str = "*", shuffle_partitions: int = 8,
+                        checkpoint_dir: str | None = None) -> SparkSession:
+    """A local session with the recommended settings (tests and benchmarks).
+
+    ``checkpoint_dir`` is the working folder; leave it out where Spark's own
+    defaults already name one.
+    """
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app_name)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     builder = builder.config("spark.driver.memory", "8g")
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and written tables.
-
-    Uses ``spark.checkpoint.dir`` when the session names one. Only a local
-    session may fall back to a new private folder, which is then registered
-    as the checkpoint folder.
-    """
+    """The working folder that all executors share, from ``spark.checkpoint.dir``."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
-    folder = tempfile.mkdtemp(prefix="loanbook-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    if not configured:
+        raise RuntimeError("build the session with spark.checkpoint.dir set to a folder that all executors share")
+    return configured.rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared folder for one run of a job."""
-    return os.path.join(shared_dir(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+    return f"{shared_dir(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def save_step(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table to the shared folder and read it from there.
+
+    Later steps start from the files, so a lost executor costs no earlier work
+    and nothing is computed twice. The table stays until its folder is deleted.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def spread(df: DataFrame) -> DataFrame:
