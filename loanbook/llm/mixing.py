@@ -120,7 +120,7 @@ def mix_sources(docs: DataFrame, quotas: Mapping[str | None, int], id_col: str =
         F.coalesce(F.col(size_col), F.lit(0)).cast("long").alias("_size"),
         F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col)), 64 - bits).alias("_place"))
     words = {r["_pattern"]: r["words"] for r in rows.groupBy("_pattern").agg(F.sum("_size").alias("words")).collect()}
-    usable = {p: tuple(s for s in json.loads(p) if s in quotas) for p, n in words.items() if n}
+    usable = {p: tuple(s for s in json.loads(p) if s in quotas) for p, n in sorted(words.items()) if n}
     by_pattern: dict[tuple, int] = {}
     for p, sources in usable.items():
         by_pattern[sources] = by_pattern.get(sources, 0) + words[p]

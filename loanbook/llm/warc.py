@@ -84,7 +84,7 @@ def write_archive(path: str, records: Iterator[bytes], max_bytes: int) -> int:
     compressor = zstandard.ZstdCompressor(dict_data=dictionary)
     store, name = fs.FileSystem.from_uri(path)
     store.create_dir(name.rpartition("/")[0], recursive=True)
-    with store.open_output_stream(name) as out:
+    with store.open_output_stream(name, compression=None) as out:
         out.write(SKIPPABLE + len(content).to_bytes(4, "little") + content)
         for record in first:
             out.write(compressor.compress(record))
@@ -98,7 +98,7 @@ def write_archive(path: str, records: Iterator[bytes], max_bytes: int) -> int:
 def read_archive(path: str) -> Iterator[bytes]:
     """The records of an archive, one after the other."""
     store, name = fs.FileSystem.from_uri(path)
-    with store.open_input_stream(name) as file:
+    with store.open_input_stream(name, compression=None) as file:
         if file.read(4) != SKIPPABLE:
             raise ValueError(f"{path} does not start with a dictionary frame")
         content = file.read(int.from_bytes(file.read(4), "little"))
