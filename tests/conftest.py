@@ -6,7 +6,6 @@ The folder holding sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR.
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
@@ -18,13 +17,8 @@ def data_root() -> str:
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_local_session("loanbook-tests", cores="*", shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="loanbook-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
-    yield session
+def spark(tmp_path_factory):
+    yield build_local_session("loanbook-tests", checkpoint_dir=str(tmp_path_factory.mktemp("shared")))
 
 
 @pytest.fixture(scope="session")
