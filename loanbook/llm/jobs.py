@@ -12,7 +12,7 @@ from loanbook.llm.quality_rules import score_quality
 from loanbook.llm.simhash import near_duplicates
 from loanbook.llm.toxicity import score_toxicity
 from loanbook.llm.warc import read_archives, write_archives
-from loanbook.session import fresh_dir
+from loanbook.session import fresh_dir, save_step
 
 #: Weights that the sources take in turn, the words to take as a share of all, and the most uses of one document.
 MIX_WEIGHTS, MIX_SHARE, MIX_REPEATS = (5, 2, 1), 1.5, 2
@@ -63,22 +63,21 @@ def language_predictions(spark: SparkSession, path: str) -> DataFrame:
     return found.select("doc_id", (fold(4) == 2).alias("held_out"), "lang_pred", "score", "rejected")
 
 
-def mix_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``size``, ``source_size``, ``target`` and ``taken``, mixed to the standing weights."""
-    sized = docs.withColumn("size", word_count(F.col("text")))
+def mix_documents(sized: DataFrame) -> DataFrame:
+    """Documents with their ``size`` in words, mixed to the standing weights: adds ``source_size``, ``target`` and ``taken``."""
     sizes = {r["source"]: r["words"] for r in sized.groupBy("source").agg(F.sum("size").alias("words")).collect()}
     targets = source_targets(sizes, MIX_WEIGHTS, MIX_SHARE, MIX_REPEATS)
     mixed = mix_sources(sized.withColumn("sources", F.array("source")), {s: round(t) for s, t in targets.items()},
                         max_repeats=MIX_REPEATS).drop("sources")
-    known = docs.sparkSession.createDataFrame(
+    known = sized.sparkSession.createDataFrame(
         [(s, sizes[s], targets[s]) for s in sizes], "_source string, source_size long, target double")
     return mixed.join(F.broadcast(known), mixed["source"].eqNullSafe(known["_source"])).drop("_source")
 
 
 def source_mix(spark: SparkSession, path: str) -> DataFrame:
     """How many words of each document a mix at the standing source weights takes."""
-    mixed = mix_documents(load(spark, path, "documents").select("doc_id", "source", "text"))
-    return mixed.select("doc_id", "size", "source_size", "target", "taken")
+    sized = load(spark, path, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    return mix_documents(save_step(sized, "document-sizes")).select("doc_id", "size", "source_size", "target", "taken")
 
 
 def page_archives(spark: SparkSession, path: str) -> DataFrame:

@@ -6,18 +6,24 @@ import json
 from collections import deque
 from collections.abc import Mapping, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanbook.session import save_step
 
 #: Bits of the document order that one pass over the boundary bins resolves, and passes.
-PASS_BITS, PASSES = 12, 5
+PASS_BITS, PASSES = 10, 5
 
 
 def word_count(text: Column) -> Column:
     """Number of runs of characters other than ASCII white space; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+
+    @F.pandas_udf("long")
+    def counted(texts: pd.Series) -> pd.Series:
+        return pd.Series([len((t or "").encode("utf-8", "surrogatepass").split()) for t in texts], dtype="int64")
+
+    return counted(text)
 
 
 def source_targets(sizes: Mapping[str | None, int], weights: Sequence[float], share: float,
@@ -119,7 +125,8 @@ def mix_sources(docs: DataFrame, quotas: Mapping[str | None, int], id_col: str =
         F.struct(*[c for c in docs.columns if c != "taken"]).alias("doc"), F.to_json(sources).alias("_pattern"),
         F.coalesce(F.col(size_col), F.lit(0)).cast("long").alias("_size"),
         F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col)), 64 - bits).alias("_place"))
-    words = {r["_pattern"]: r["words"] for r in rows.groupBy("_pattern").agg(F.sum("_size").alias("words")).collect()}
+    places = save_step(rows.drop("doc"), "mix-places")
+    words = {r["_pattern"]: r["words"] for r in places.groupBy("_pattern").agg(F.sum("_size").alias("words")).collect()}
     usable = {p: tuple(s for s in json.loads(p) if s in quotas) for p, n in sorted(words.items()) if n}
     by_pattern: dict[tuple, int] = {}
     for p, sources in usable.items():
@@ -129,11 +136,12 @@ def mix_sources(docs: DataFrame, quotas: Mapping[str | None, int], id_col: str =
     for p, sources in usable.items():
         share = taken[sources] * words[p] // by_pattern[sources]
         plan.append((p, share // words[p], share % words[p]))
-    wanted = spark.createDataFrame(plan, "_pattern string, _times long, _rest long")
+    # One row for each pattern, all of which the driver has just seen: small enough for every task.
+    wanted = F.broadcast(spark.createDataFrame(plan, "_pattern string, _times long, _rest long"))
     bounds = wanted.filter("_rest > 0").select("_pattern", F.lit(0).cast("long").alias("_prefix"), F.col("_rest").alias("_left"))
     running = Window.partitionBy("_pattern").orderBy("_bin")
     for level in range(1, PASSES + 1):
-        inside = rows.select("_pattern", "_size", "_place").join(bounds, "_pattern").filter(
+        inside = places.join(F.broadcast(bounds), "_pattern").filter(
             F.shiftright("_place", bits - PASS_BITS * (level - 1)) == F.col("_prefix"))
         bins = inside.groupBy("_pattern", F.shiftright("_place", bits - PASS_BITS * level).alias("_bin")).agg(
             F.sum("_size").alias("_words"), F.first("_left").alias("_left"))
@@ -145,6 +153,6 @@ def mix_sources(docs: DataFrame, quotas: Mapping[str | None, int], id_col: str =
     once_more = (F.when(F.col("_place") < F.col("_prefix"), F.col("_size"))
                  .when(F.col("_place") == F.col("_prefix"), F.floor(F.col("_size") * F.col("_left") / F.col("_words")))
                  .otherwise(0))
-    return (rows.join(wanted, "_pattern", "left").join(bounds, "_pattern", "left")
+    return (rows.join(wanted, "_pattern", "left").join(F.broadcast(bounds), "_pattern", "left")
             .withColumn("taken", (F.coalesce(F.col("_times") * F.col("_size"), F.lit(0)) + F.coalesce(once_more, F.lit(0))).cast("long"))
             .select("doc.*", "taken"))

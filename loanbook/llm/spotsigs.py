@@ -2,24 +2,23 @@
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
-#: Words after which a chain starts: articles and forms of "to be" in English, German, French and Spanish.
-ANCHORS = frozenset(("a an the is are was were be der die das ein eine ist sind war le la les un une est sont "
-                     "el los las una es son era").split())
+#: Words after which a chain starts: articles and forms of "to be" in English, German, French and Spanish,
+#: and the mark put where a line starts.
+ANCHORS = frozenset(w.encode() for w in ("a an the is are was were be der die das ein eine ist sind war le la les un une est sont "
+                     "el los las una es son era \x01").split())
 #: Function words of the same languages; with the anchors, they never belong to a chain.
-COMMON = ANCHORS | frozenset((
+COMMON = ANCHORS | frozenset(w.encode() for w in (
     "of and to in that it for on with as by at from or this to not und in zu den mit von dem des im auf für als auch "
     "sich nicht et de des du que en au aux pour par dans sur avec qui pas ce y de del que en se por con para su al no lo").split())
-CHAIN = 2
 
-WORD = re.compile(r"[^\W_]+|\n")
+#: Maps A-Z to a-z and ASCII marks to spaces, byte for byte; line ends stay.
+PLAIN = bytes(b if b > 127 or chr(b).isalnum() or b == 10 else 32 for b in range(256)).lower()
 
 
 def signatures(text: str | None) -> set[int]:
@@ -29,15 +28,16 @@ def signatures(text: str | None) -> set[int]:
     words has signatures. A chain may run past the end of its line. Null, empty
     and wordless texts have none.
     """
-    words = ["\n", *WORD.findall((text or "").lower())]
-    content = np.array([i for i, w in enumerate(words) if w not in COMMON and w != "\n"], dtype=np.int64)
-    starts = [i for i, w in enumerate(words) if w in ANCHORS or w == "\n"]
-    found = set()
-    for start, at in zip(starts, np.searchsorted(content, starts)):
-        chain = content[at:at + CHAIN]
-        if len(chain):
-            found.add(xxh32_intdigest(" ".join([words[start], *(words[i] for i in chain)]).encode("utf-8", "surrogatepass")))
-    return found
+    plain = (text or "").lower().encode("utf-8", "surrogatepass").translate(PLAIN)
+    words = (b"\n" + plain).replace(b"\n", b" \x01 ").split()
+    found: set[bytes] = set()
+    first = second = b""
+    for word in reversed(words):
+        if word not in COMMON:
+            first, second = word, first
+        elif first and word in ANCHORS:
+            found.add(b" ".join((word, first, second)))
+    return set(map(xxh32_intdigest, found))
 
 
 def pack(hashes: set[int]) -> str:

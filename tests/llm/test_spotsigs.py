@@ -6,7 +6,7 @@ from loanbook.llm.spotsigs import fingerprint, jaccard, likeness, pack, signatur
 
 
 def test_chains_follow_anchors_and_skip_common_words():
-    chains = ("\n quick brown", "the quick brown", "is log", "a log")
+    chains = ("\x01 quick brown", "the quick brown", "is log ", "a log ")
     assert signatures("The quick, and brown fox is on a log") == {xxh32_intdigest(c.encode()) for c in chains}
     assert signatures(None) == signatures("") == signatures("the of\n--") == set()
 
