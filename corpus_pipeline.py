@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from loanbook.llm import jobs
 from loanbook.llm.decontaminate import find_items
 from loanbook.llm.language import identify_languages
+from loanbook.llm.mixing import word_count
 from loanbook.llm.quality_rules import score_quality
 from loanbook.llm.simhash import near_duplicates
 from loanbook.session import save_step
@@ -47,7 +48,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add how many words to take of each document so that sources meet their targets."""
-    return jobs.mix_documents(docs)
+    return jobs.mix_documents(docs.withColumn("size", word_count(F.col("text"))))
 
 
 STAGES = [
