@@ -20,7 +20,7 @@ from loanbook.operators import pivot as pv
 from loanbook.operators import portfolio as pf
 from loanbook.operators import templates as tp
 from loanbook.functions.amounts import parse_amount, parse_amount_columns
-from loanbook.session import spread
+from loanbook.session import save_step, spread
 from loanbook.sources.book import load_book
 from loanbook.sources.exports import DATA_COLUMNS, FILE_COLUMNS, MONEY_COLUMNS, extract_of, load_exports
 
@@ -48,7 +48,10 @@ def june_conformed(spark: SparkSession, path: str) -> DataFrame:
 # --- amounts and cleaning ---------------------------------------------------
 
 def normalise_amounts(spark: SparkSession, path: str) -> DataFrame:
-    return parse_amount_columns(exports_for_parsing(spark, path), MONEY_COLUMNS)
+    """The exports with money as numbers; the counts of parsed and rejected values go to a new folder beside it."""
+    exports = exports_for_parsing(spark, path)
+    save_step(amount_parse_counts(exports), "amount-parse-counts")
+    return parse_amount_columns(exports, MONEY_COLUMNS)
 
 
 def amount_parse_counts(exports: DataFrame, columns: list[str] = MONEY_COLUMNS) -> DataFrame:
@@ -145,7 +148,7 @@ def export_portfolio_kpis(spark: SparkSession, path: str) -> DataFrame:
 def export_worst_accounts(spark: SparkSession, path: str) -> DataFrame:
     rows = june_rows(spark, path)
     dpd_col = tp.find_role(rows.columns, tp.TEMPLATE_ROLES["collection_dpd"]["dpd"])
-    dpd = F.coalesce(parse_amount(F.col(dpd_col)), F.lit(0.0)).cast("int")
+    dpd = F.coalesce(parse_amount(F.col(dpd_col)).try_cast("int"), F.lit(0))
     return tp.worst_accounts(rows, dpd)
 
 

@@ -8,6 +8,8 @@ from loanbook.jobs import REPORT_DATE
 from loanbook.jobs.portfolio import PORTFOLIO_KPIS_SQL
 from loanbook.operators import portfolio as pf
 from loanbook.operators import scorecard as sc
+from loanbook.plans.sinks import write_sections
+from loanbook.session import fresh_dir
 from loanbook.sources.book import load_book
 
 
@@ -24,8 +26,13 @@ def branch_health_scores(spark: SparkSession, path: str, as_of=REPORT_DATE) -> D
 
 
 def executive_brief(spark: SparkSession, path: str, as_of=REPORT_DATE) -> DataFrame:
-    """The one-row brief; its sections come from :func:`loanbook.operators.scorecard.executive_sections`."""
-    return sc.brief_summary(sc.executive_sections(load_book(spark, path), as_of), as_of)
+    """Write the brief's six sections to a new folder and return its one-row summary."""
+    sections = sc.executive_sections(load_book(spark, path), as_of)
+    folder = fresh_dir(spark, "executive-brief")
+    write_sections(list(sections.items()), folder)
+    written = {name: spark.read.schema(df.schema).parquet(f"{folder}/{i:02d}_{name}")
+               for i, (name, df) in enumerate(sections.items(), start=1)}
+    return sc.brief_summary(written, as_of)
 
 
 def _health_sql(source: str, extra: str = "") -> str:

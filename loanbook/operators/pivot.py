@@ -64,12 +64,13 @@ def group_summary(df: DataFrame, group_by: str, value: str, aggregates: list[str
             med = prepared.rollup("_g").agg(F.percentile_approx("_v", 0.5, 100000).alias("median"),
                                             F.grouping("_g").alias("_t2"))
             med = med.select(F.when(F.col("_t2") == 1, F.lit(TOTAL)).otherwise(F.col("_g")).alias("_g"),
-                             r2("median").alias("median"))
+                             F.col("_t2").alias("_t"), r2("median").alias("median"))
         else:
-            per_group = exact_quantiles(prepared, ["_g"], "_v", [0.5]).select("_g", F.col("q0").alias("m"))
-            overall = exact_quantiles(prepared, [], "_v", [0.5]).select(F.lit(TOTAL).alias("_g"), F.col("q0").alias("m"))
-            med = per_group.unionByName(overall).select("_g", r2("m").alias("median"))
-        rolled = rolled.join(med, "_g", "left")
+            per_group = exact_quantiles(prepared, ["_g"], "_v", [0.5]).select("_g", F.lit(0).cast("tinyint").alias("_t"), F.col("q0").alias("m"))
+            overall = exact_quantiles(prepared, [], "_v", [0.5]).select(
+                F.lit(TOTAL).alias("_g"), F.lit(1).cast("tinyint").alias("_t"), F.col("q0").alias("m"))
+            med = per_group.unionByName(overall).select("_g", "_t", r2("m").alias("median"))
+        rolled = rolled.join(med, ["_g", "_t"], "left")
     return rolled.select(F.col("_g").alias(group_by), (F.col("_t") == 1).alias("is_total"), *aggregates)
 
 

@@ -128,7 +128,7 @@ def loan_outstanding(book: Book, as_of, facts: DataFrame | None = None) -> DataF
 
 def _micros(c: Column) -> Column:
     """Money as whole millionths, so that sums of doubles do not depend on order."""
-    return F.rint(c * F.lit(1e6)).cast("long")
+    return F.rint(c * F.lit(1e6)).cast("decimal(28,0)")
 
 
 def portfolio_kpis(book: Book, as_of, facts: DataFrame | None = None) -> DataFrame:
@@ -156,10 +156,10 @@ def portfolio_kpis(book: Book, as_of, facts: DataFrame | None = None) -> DataFra
                .select(F.col("target_amount").alias("target")))
     stacked = base.unionByName(targets, allowMissingColumns=True)
     totals = stacked.agg(
-        (F.sum("portfolio_u") / 1e6).alias("portfolio"),
+        (F.sum("portfolio_u").cast("double") / 1e6).alias("portfolio"),
         F.count_if(F.col("is_active")).alias("active_loans"),
         F.count_if(F.col("is_npa")).alias("npa_loans"),
-        (F.sum("npa_u") / 1e6).alias("npa"),
+        (F.sum("npa_u").cast("double") / 1e6).alias("npa"),
         F.sum("disb_now").cast("double").alias("disb_now"),
         F.sum("disb_prev").cast("double").alias("disb_prev"),
         F.sum("due_mtd").cast("double").alias("due"),

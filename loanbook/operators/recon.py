@@ -21,7 +21,7 @@ MATCHED, MISMATCH, ONLY_LEFT, ONLY_RIGHT = "matched", "amount_mismatch", "only_l
 
 
 def _micros(c: Column) -> Column:
-    return F.rint(c * F.lit(1e6)).cast("long")
+    return F.rint(c * F.lit(1e6)).cast("decimal(28,0)")
 
 
 def _from_micros(c: Column) -> Column:

@@ -60,7 +60,7 @@ def branch_health_scores(book: Book, as_of, facts: DataFrame | None = None) -> D
     prev_first, prev_last = previous_month_start(as_of), first - dt.timedelta(days=1)
     per_branch = facts.groupBy("branch_id").agg(
         F.first("branch").alias("branch"),
-        (F.sum(F.when(F.col("status") != "closed", F.rint(F.col("outstanding") * 1e6).cast("long"))) / 1e6)
+        (F.sum(F.when(F.col("status") != "closed", F.rint(F.col("outstanding") * 1e6).cast("decimal(28,0)"))).cast("double") / 1e6)
         .alias("portfolio"),
         F.sum(F.when(between(F.col("disbursed_on"), first, last), F.col("principal"))).cast("double").alias("dn"),
         F.sum(F.when(between(F.col("disbursed_on"), prev_first, prev_last), F.col("principal")))
@@ -99,7 +99,7 @@ def _one_row(kpis: DataFrame, ranking: DataFrame, mix: DataFrame) -> DataFrame:
         F.when(F.col("_ob").isNotNull(), F.struct((-F.col("_ob.o")).alias("o"), F.col("_ob.b").alias("b")))))
     return stacked.agg(
         *[F.first(c, ignorenulls=True).alias(c) for c in kpi_cols],
-        F.concat_ws(", ", F.slice(F.transform(by_overdue, lambda x: x["b"]), 1, 3)).alias("top_overdue"),
+        F.nullif(F.concat_ws(", ", F.slice(F.transform(by_overdue, lambda x: x["b"]), 1, 3)), F.lit("")).alias("top_overdue"),
         F.count("_rb").alias("ranked"),
         (F.max("_eff") - F.min("_eff")).alias("spread"),
         F.min("_rb").alias("first_rb"), F.max("_rb").alias("last_rb"),
@@ -120,8 +120,8 @@ def insights(kpis: DataFrame, ranking: DataFrame, mix: DataFrame) -> DataFrame:
     none = F.lit(None).cast("string")
     rules = [
         rule("par_high", "alert", F.col("par_pct") > PAR_ALERT_PCT, F.col("top_overdue"),
-             F.format_string("Portfolio at risk is %.2f%%, above %.1f%%; most overdue money sits in %s.",
-                             F.col("par_pct"), F.lit(PAR_ALERT_PCT), F.col("top_overdue"))),
+             F.concat(F.format_string("Portfolio at risk is %.2f%%, above %.1f%%", F.col("par_pct"), F.lit(PAR_ALERT_PCT)),
+                      F.coalesce(F.concat(F.lit("; most overdue money sits in "), F.col("top_overdue")), F.lit("")), F.lit("."))),
         rule("efficiency_low", "alert",
              (F.col("efficiency_mtd") < EFFICIENCY_ALERT_PCT) & (F.col("due_mtd") > 0), none,
              F.format_string("Month-to-date collection efficiency is %.1f%%, below %.1f%%.",

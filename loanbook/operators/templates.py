@@ -97,7 +97,7 @@ def conform(df: DataFrame, roles: dict[str, list[str]] | None = None, keep: list
         if role in NUMBER_ROLES:
             value = F.coalesce(F.col(f"__role_{role}"), F.lit(0.0)) if src else F.lit(0.0)
             if role == "dpd":
-                value = value.cast("int")
+                value = F.coalesce(value.try_cast("int"), F.lit(0))
             out.append(value.alias(role))
         elif role == "date":
             out.append((F.col(f"`{src}`").cast("string") if src else F.lit(None).cast("string")).alias("date"))

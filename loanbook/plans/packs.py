@@ -73,7 +73,7 @@ def template_sections(rows: DataFrame, template: str) -> tuple[list[tuple[str, D
         else:
             notes.append("export_collection_efficiency skipped: total due is not positive")
         dpd_col = tp.find_role(rows.columns, tp.TEMPLATE_ROLES[template]["dpd"])
-        dpd = F.coalesce(parse_amount(F.col(f"`{dpd_col}`"), rows.schema[dpd_col].dataType), F.lit(0.0)).cast("int")
+        dpd = F.coalesce(parse_amount(F.col(f"`{dpd_col}`"), rows.schema[dpd_col].dataType).try_cast("int"), F.lit(0))
         sections.append(("export_worst_accounts", tp.worst_accounts(rows, dpd)))
         return sections, notes
     if template == "portfolio_health":

@@ -1,28 +1,34 @@
 """Cleaning steps, the audit, and extract comparison on small tables."""
 
+import datetime as dt
+
 import pytest
 
 from loanbook.operators import cleaning as cl
 from loanbook.operators import diff
 
 
-def test_clean_audit_on_untidy_export(spark):
-    # Made-up export rows for the test: padded id, repeated row, an empty column.
-    df = spark.createDataFrame([("  L1 ", "2026-01-05", None), ("L2", "2026-01-06", None), ("L2", "2026-01-06", None)],
-                               "`Loan ID` string, `Paid On` string, Empty string")
+def test_clean_audit_counts_each_change(spark):
+    # Receipts made up for the test: one padded desk, one receipt listed twice, dates in text.
+    df = spark.createDataFrame(
+        [("R-17", "14-Mar-2025", "North  desk", 3), ("R-18", "02-Apr-2025", "South desk", 4), ("R-19", "30-Apr-2025", "East desk", 4),
+         ("R-18", "02-Apr-2025", "South desk", 4)], "`Receipt No` string, posted string, `DESK` string, copies int")
     result = cl.clean_with_audit(df)
-    rows = result.cleaned.collect()
-    assert result.cleaned.columns == ["loan_id", "paid_on", "empty"]
-    assert len(rows) == 2 and sorted(r.loan_id for r in rows) == ["L1", "L2"]
-    assert str(dict(result.cleaned.dtypes)["paid_on"]) == "timestamp_ntz"
+    rows = {r.receipt_no: r for r in result.cleaned.collect()}
+    assert result.cleaned.columns == ["receipt_no", "posted", "desk", "copies"] and len(rows) == result.cleaned.count() == 3
+    assert rows["R-17"].desk == "North desk" and rows["R-19"].posted == dt.datetime(2025, 4, 30)
     audit = {(r.step, r.column_name): r.affected for r in result.audit.collect()}
-    assert audit[("standardise_headers", "loan_id")] == 1
-    assert audit[("normalise_whitespace", "loan_id")] == 1
-    assert audit[("drop_duplicate_rows", None)] == 1
-    assert audit[("infer_date_columns", "paid_on")] == 2
+    assert audit == {("standardise_headers", "receipt_no"): 1, ("standardise_headers", "desk"): 1, ("normalise_whitespace", "desk"): 1,
+                     ("drop_duplicate_rows", None): 1, ("infer_date_columns", "posted"): 3}
     result.release()
 
 
+@pytest.mark.parametrize("text", ["2025-03-14", "03/14/2025", "14-Mar-2025", "2025-03-14 00:00:00"])
+def test_every_date_layout_is_recognised(spark, text):
+    converted, parsed = cl.infer_date_columns(spark.createDataFrame([(text,), (None,)], "seen string"))
+    assert parsed == {"seen": 1} and converted.first().seen == dt.datetime(2025, 3, 14)
+
+
 def test_no_changes_row(spark):
     df = spark.createDataFrame([("a",), ("b",)], "x string")
     audit = [tuple(r) for r in cl.clean_with_audit(df).audit.collect()]

@@ -9,22 +9,30 @@ def _rows(df, key):
     return {r[key]: r for r in df.collect()}
 
 
+def _repairs(spark):
+    """Workshop repairs made up for the test."""
+    return spark.createDataFrame([("Bay 1", "tyre", 12.5), ("Bay 2", "tyre", 40.0), ("Bay 1", "glass", 7.5), ("Bay 3", "paint", 90.0),
+                                  ("Bay 2", "tyre", 20.0), ("Bay 3", "glass", 10.0)], "bay string, job string, cost double")
+
+
 def test_group_summary_sum_average_count(spark):
-    df = spark.createDataFrame([("Kolkata", "PL", 100.0), ("Kolkata", "EL", 200.0), ("Delhi", "PL", 300.0),
-                                ("Delhi", "PL", 100.0), ("Pune", "EL", 50.0)], "city string, product string, amount double")
-    out = _rows(pv.group_summary(df, "city", "amount"), "city")
-    assert out["Delhi"]["sum"] == 400.0 and out["Kolkata"]["sum"] == 300.0
-    assert out["TOTAL"]["sum"] == 750.0 and out["TOTAL"]["average"] == 150.0 and out["TOTAL"]["count"] == 5
-    assert out["TOTAL"]["is_total"] and not out["Delhi"]["is_total"]
+    out = _rows(pv.group_summary(_repairs(spark), "bay", "cost"), "bay")
+    assert [out[b]["sum"] for b in ("Bay 1", "Bay 2", "Bay 3", "TOTAL")] == [20.0, 60.0, 100.0, 180.0]
+    assert out["TOTAL"]["average"] == 30.0 and out["TOTAL"]["count"] == 6 and out["TOTAL"]["median"] == 16.25
+    assert out["TOTAL"]["is_total"] and not out["Bay 1"]["is_total"]
+
+
+def test_text_money_and_distinct(spark):
+    notes = spark.createDataFrame([("p", "€ 7.50"), ("q", "3 Dr"), ("q", "€ 7.50"), ("p", "void")], "desk string, note string")
+    total = _rows(pv.group_summary(notes, "desk", "note"), "desk")["TOTAL"]
+    assert total["sum"] == 12.0 and total["count"] == 4 and total["count_distinct"] == 3
 
 
-def test_text_money_and_median_and_distinct(spark):
-    text = spark.createDataFrame([("A", "Rs 1,000.00"), ("A", "(250)"), ("B", "INR 2,500")], "city string, amount string")
-    assert _rows(pv.group_summary(text, "city", "amount"), "city")["TOTAL"]["sum"] == 3250.0
-    ints = spark.createDataFrame([("A", 10), ("A", 20), ("B", 30), ("B", 40), ("B", 500)], "city string, amount long")
-    assert _rows(pv.group_summary(ints, "city", "amount"), "city")["TOTAL"]["median"] == 30.0
-    cust = spark.createDataFrame([("A", "x"), ("A", "y"), ("B", "y"), ("B", "z")], "city string, customer string")
-    assert _rows(pv.group_summary(cust, "city", "customer"), "city")["TOTAL"]["count_distinct"] == 3
+def test_a_group_named_total_keeps_its_own_row(spark):
+    df = spark.createDataFrame([("TOTAL", 1.0), ("TOTAL", 3.0), ("rest", 50.0)], "desk string, cost double")
+    found = {(r.desk, r.is_total): (r["sum"], r["median"]) for r in pv.group_summary(df, "desk", "cost").collect()}
+    assert found == {("TOTAL", False): (4.0, 2.0), ("rest", False): (50.0, 50.0), ("TOTAL", True): (54.0, 3.0)}
+    assert pv.group_summary(df, "desk", "cost").count() == 3
 
 
 def test_null_groups_and_errors(spark):
@@ -38,11 +46,9 @@ def test_null_groups_and_errors(spark):
 
 
 def test_crosstab_fills_every_pair(spark):
-    df = spark.createDataFrame([("Kolkata", "PL", 100.0), ("Kolkata", "EL", 200.0), ("Delhi", "PL", 300.0),
-                                ("Delhi", "PL", 100.0), ("Pune", "EL", 50.0)], "city string, product string, amount double")
-    cells = {(r.city, r.product, r.is_total): r.value for r in pv.crosstab(df, "city", "product", "amount").collect()}
-    assert cells[("Delhi", "PL", False)] == 400.0 and cells[("Delhi", "EL", False)] == 0.0
-    assert cells[("TOTAL", "PL", True)] == 500.0 and len(cells) == 3 * 2 + 2
+    cells = {(r.bay, r.job, r.is_total): r.value for r in pv.crosstab(_repairs(spark), "bay", "job", "cost").collect()}
+    assert cells[("Bay 2", "tyre", False)] == 60.0 and cells[("Bay 2", "paint", False)] == 0.0
+    assert cells[("TOTAL", "glass", True)] == 17.5 and len(cells) == 3 * 3 + 3
 
 
 def test_with_total_recomputes_ratio(spark):

@@ -3,37 +3,37 @@
 from loanbook.operators import quality as qa
 
 
-def _messy(spark):
-    rows = [(1, 100.0, "Acme", "Y"), (2, 200.0, "Beta ", "Y"), (2, 200.0, "beta", "Y"), (4, None, "Delta", "Y"),
-            (5, -50.0, "Echo", "Y"), (6, 100000.0, "Acme", "Y")]
-    return spark.createDataFrame(rows, "id long, amount double, name string, flag string")
+def _desk_balances(spark):
+    """Balances made up for the test: a repeated code and row, a missing and a padded office, one odd balance."""
+    rows = [("K1", 40.0, "North", "INR"), ("K2", 42.0, " South", "INR"), ("K3", 44.0, "South", "INR"), ("K3", 45.0, "East", "INR"),
+            ("K3", 47.0, None, "INR"), ("K6", -900.0, "East", "INR"), ("K7", 41.0, "West", "INR"), ("K7", 41.0, "West", "INR")]
+    return spark.createDataFrame(rows, "txn_code string, balance double, office string, unit string")
 
 
 def test_rules_fire_and_score(spark):
-    df = _messy(spark)
+    df = _desk_balances(spark)
     profile, dups, outl = qa.profile_columns(df), qa.duplicate_row_count(df), qa.iqr_outliers(df)
-    issues = qa.quality_issues(df, profile, dups, outl)
-    fired = {(r.rule, r.column_name): r["count"] for r in issues.collect()}
-    assert fired[("duplicate_keys", "id")] == 1
-    assert fired[("constant_column", "flag")] == 6
-    assert fired[("negative_amount", "amount")] == 1
-    assert fired[("whitespace", "name")] == 1
-    assert fired[("outliers", "amount")] == 1
+    issues = qa.quality_issues(df, profile, dups, outl, missing_alert_pct=20.0)
+    assert {(r.rule, r.column_name): r["count"] for r in issues.collect()} == {
+        ("duplicate_keys", "txn_code"): 3, ("constant_column", "unit"): 8, ("negative_amount", "balance"): 1,
+        ("outliers", "balance"): 1, ("whitespace", "office"): 1, ("duplicate_rows", "(row)"): 1}
+    # 31 of 32 cells filled, 7 of 8 rows distinct, validity 1 - 0.10 - 5 * 0.03.
     score = qa.quality_report(df, profile, dups, issues).first()
-    assert (score.alerts, score.watches, score.score, score.grade) == (1, 4, 92.4, "A")
+    assert (score.alerts, score.watches, score.score, score.grade) == (1, 5, 89.1, "B")
 
 
 def test_outliers_and_duplicates(spark):
-    n = spark.createDataFrame([(v,) for v in [10, 11, 12, 10, 11, 9, 10, 5000]], "n long")
-    assert qa.iqr_outliers(n).first().outliers >= 1
-    d = spark.createDataFrame([(1, "x"), (1, "x"), (2, "y")], "a long, b string")
-    assert tuple(qa.duplicate_row_count(d).first()) == (3, 2, 1)
+    fees = spark.createDataFrame([(v,) for v in (3.5, 4.0, -70.0, 4.5, 4.0, 5.0, 3.0)], "fee double")
+    assert qa.iqr_outliers(fees).first().outliers == 1
+    visits = spark.createDataFrame([("mon", 8), ("tue", 8), ("mon", 8), ("mon", 9), ("mon", 8)], "day string, hour int")
+    assert tuple(qa.duplicate_row_count(visits).first()) == (5, 3, 2)
 
 
 def test_composite_score(spark):
-    df = spark.createDataFrame([(1.0, "1"), (1.0, "text"), (None, "2"), (None, "3"), (1.0, "1")], "a double, b string")
+    df = spark.createDataFrame([(7, "12"), (8, "n.a"), (9, None), (9, "31")], "shelf int, stock string")
     r = qa.composite_quality_score(df).first()
-    assert (r.completeness_pct, r.uniqueness_pct, r.consistency_pct, r.score, r.grade) == (80.0, 80.0, 0.0, 64.0, "C")
+    assert (r.completeness_pct, r.uniqueness_pct, r.consistency_pct) == (87.5, 100.0, 0.0)
+    assert (r.score, r.grade) == (74.4, "C")
 
 
 def test_empty_tables(spark):

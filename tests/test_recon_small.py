@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 from loanbook.operators import recon as rc
 from loanbook.operators import typo
 
-# Made-up ledger and statement lines for the test.
-LEDGER = [("T1", 100.0), ("T2", 200.0), ("T3", 300.0), ("T4", 50.0), ("T4", 50.0)]
-BANK = [("T1", 100.0), ("T2", 210.0), ("T5", 75.0)]
+# Ledger and statement lines made up for these tests: two references agree, one differs by 5.50,
+# the ledger alone has two (one of them posted three times) and the statement alone has two.
+LEDGER = [("N-400", 12.0), ("N-401", 640.0), ("N-402", 85.5), ("N-403", 1200.0)] + [("N-404", 30.0)] * 3
+BANK = [("N-402", 80.0), ("N-409", 410.0), ("N-401", 640.0), ("N-410", 15.0), ("N-400", 12.0)]
 
 
 def _sides(spark, rich=False):
-    ledger = LEDGER + ([("UTR-9001", 999.0)] if rich else [])
-    bank = BANK + ([("UTR9001", 999.0)] if rich else [])
+    ledger = LEDGER + ([("REF 7730A", 500.0)] if rich else [])
+    bank = BANK + ([("REF7730A", 500.0)] if rich else [])
     left = spark.createDataFrame(ledger, "utr string, amount double")
     right = spark.createDataFrame(bank, "utr string, amount double")
     return rc.recon_prepare(left, right)
@@ -26,42 +27,42 @@ def _status_counts(reconciled):
 def test_basic_classes(spark):
     p = _sides(spark)
     counts = _status_counts(rc.reconcile(p, 0.0))
-    assert counts == {"matched": 1, "amount_mismatch": 1, "only_left": 2, "only_right": 1}
+    assert counts == {"matched": 2, "amount_mismatch": 1, "only_left": 2, "only_right": 2}
     dups = rc.recon_duplicates(p).collect()
-    assert sorted((r.side, r.key) for r in dups) == [("Ledger", "T4"), ("Ledger", "T4")]
+    assert sorted((r.side, r.key) for r in dups) == [("Ledger", "N-404")] * 3
 
 
 def test_tolerance_absorbs_small_differences(spark):
-    counts = _status_counts(rc.reconcile(_sides(spark), 15.0))
-    assert counts["matched"] == 2 and "amount_mismatch" not in counts
+    counts = _status_counts(rc.reconcile(_sides(spark), 6.0))
+    assert counts["matched"] == 3 and "amount_mismatch" not in counts
 
 
 def test_rich_summary_causes_and_residual(spark):
     p = _sides(spark, rich=True)
     summary = rc.recon_summary(p, rc.reconcile(p, 0.0)).first()
-    assert (summary.left_total, summary.right_total, summary.net_difference) == (1699.0, 1384.0, 315.0)
-    assert summary.match_rate_pct == 50.0
+    assert (summary.left_total, summary.right_total, summary.net_difference) == (2527.5, 1657.0, 870.5)
+    assert summary.match_rate_pct == pytest.approx(200 / 3, abs=0.05)
     causes = {r.cause: r for r in rc.recon_root_causes(p, 0.0).collect()}
-    assert causes["missing_in_statement"].impact == 1399.0
-    assert causes["missing_in_ledger"].impact == -1074.0
-    assert causes["duplicates"].impact == 50.0 and causes["duplicates"].overlapping
-    assert causes["amount_mismatch"].impact == -10.0
+    assert causes["missing_in_statement"].impact == 1790.0
+    assert causes["missing_in_ledger"].impact == -925.0
+    assert causes["duplicates"].impact == 60.0 and causes["duplicates"].overlapping
+    assert causes["amount_mismatch"].impact == 5.5
     assert [causes[c].share_pct for c in ("missing_in_statement", "missing_in_ledger", "duplicates",
-                                           "amount_mismatch")] == [55.2, 42.4, 2.0, 0.4]
+                                           "amount_mismatch")] == [64.4, 33.3, 2.2, 0.2]
     residual = rc.recon_residual(rc.recon_summary(p, rc.reconcile(p, 0.0)), rc.recon_root_causes(p, 0.0)).first()
-    assert (residual.net, residual.explained, residual.unexplained, residual.flagged) == (315.0, 315.0, 0.0, False)
+    assert (residual.net, residual.explained, residual.unexplained, residual.flagged) == (870.5, 870.5, 0.0, False)
 
 
 def test_typo_pair(spark):
     p = _sides(spark, rich=True)
     left, right = rc.unmatched_keys(rc.reconcile(p, 0.0))
     pairs = [tuple(r) for r in typo.typo_pairs(left, right).collect()]
-    assert pairs == [("UTR-9001", "UTR9001", 0.933)]
+    assert pairs == [("REF 7730A", "REF7730A", 0.941)]
 
 
 def test_missing_amount_is_an_error(spark):
-    left = spark.createDataFrame([("T1", None)], "utr string, amount double")
-    right = spark.createDataFrame([("T1", 1.0)], "utr string, amount double")
+    left = spark.createDataFrame([("N-1", None)], "utr string, amount double")
+    right = spark.createDataFrame([("N-1", 1.0)], "utr string, amount double")
     with pytest.raises(ValueError, match="missing or non-numeric"):
         rc.recon_prepare(left, right)
 
@@ -78,8 +79,19 @@ def test_stream_totals_equal_row_reconciliation(spark):
     p = _sides(spark, rich=True)
     left = rc.side_totals(p.filter(F.col("side") == "Ledger").select("key", "amount"))
     right = p.filter(F.col("side") == "Statement").select("key", "amount")
-    first = F.col("key").isin("T1", "T2")
+    first = F.col("key").isin("N-401", "N-402")
     pieces = rc.side_totals(right.filter(first)).unionByName(rc.side_totals(right.filter(~first)))
     a = sorted(tuple(r) for r in rc.reconcile_totals(left, rc.merge_totals(pieces), 0.0).collect())
     b = sorted(tuple(r) for r in rc.reconcile(p, 0.0).collect())
     assert a == b
+
+
+def test_totals_of_a_very_large_book(spark):
+    left = spark.createDataFrame([(f"R{i}", 5e12 + i) for i in range(4)], "utr string, amount double")
+    p = rc.recon_prepare(left, left.filter("utr <> 'R3'"))
+    reconciled = rc.reconcile(p, 0.0)
+    summary = rc.recon_summary(p, reconciled).first()
+    assert (summary.left_total, summary.right_total, summary.net_difference) == (20_000_000_000_006.0, 15_000_000_000_003.0, 5_000_000_000_003.0)
+    causes = rc.recon_root_causes(p, 0.0)
+    assert {r.cause: r.impact for r in causes.collect()}["missing_in_statement"] == 5_000_000_000_003.0
+    assert rc.recon_residual(rc.recon_summary(p, reconciled), causes).first().unexplained == 0.0
