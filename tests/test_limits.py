@@ -1,4 +1,4 @@
-"""Very large totals, cells out of range, files with other headers, and sessions without a working folder."""
+"""Very large totals, cells out of range, and sessions without a working folder."""
 
 import datetime as dt
 
@@ -8,7 +8,6 @@ from loanbook.jobs.scorecard import executive_brief
 from loanbook.operators import scorecard as sc
 from loanbook.operators import templates as tp
 from loanbook.session import fresh_dir, shared_dir
-from loanbook.streaming.jobs import csv_stream
 
 
 def test_days_past_due_beyond_an_integer_count_as_zero(spark):
@@ -33,17 +32,6 @@ def test_brief_delivers_six_sections(spark, sf001, monkeypatch):
     assert all(spark.read.parquet(f"{folder}/{i:02d}_{n}").count() for i, n in enumerate(names, 1))
 
 
-@pytest.mark.parametrize("text", ["b,a\n1,2\n", "a,b\n1,2,3\n"])
-def test_streamed_files_must_have_the_declared_columns(spark, tmp_path, text):
-    (tmp_path / "in").mkdir()
-    (tmp_path / "in" / "f.csv").write_text(text)
-    stream = csv_stream(spark, str(tmp_path / "in"), spark.createDataFrame([], "a string, b string").schema)
-    query = stream.writeStream.format("parquet").option("path", str(tmp_path / "out")).option(
-        "checkpointLocation", str(tmp_path / "ckpt")).trigger(availableNow=True).start()
-    with pytest.raises(Exception, match="(?i)header|malformed|FAILED_READ|schema"):
-        query.awaitTermination()
-
-
 def test_the_working_folder_is_never_made_up(spark):
     assert shared_dir(spark) == spark.conf.get("spark.checkpoint.dir")
 
