@@ -96,10 +96,13 @@ def group_summary(spark: SparkSession, path: str) -> DataFrame:
 
 
 def crosstab(spark: SparkSession, path: str) -> DataFrame:
-    rows = june_rows(spark, path)
-    if rows.isEmpty():
-        raise ValueError("the June extract has no rows")
-    return pv.crosstab(rows, "branch", "product", "outstanding")
+    return pv.crosstab(june_rows(spark, path), "branch", "product", "outstanding").withColumnRenamed("sum", "value")
+
+
+def crosstab_aggregates(spark: SparkSession, path: str) -> DataFrame:
+    """Average, median, extremes and counts of outstanding money for every branch and product."""
+    return pv.crosstab(june_rows(spark, path), "branch", "product", "outstanding",
+                       ["average", "median", "minimum", "maximum", "count", "count_distinct"])
 
 
 def with_total(spark: SparkSession, path: str, as_of=REPORT_DATE, days: int = 30) -> DataFrame:
@@ -318,7 +321,7 @@ WHERE CAST(trunc(coalesce(p_dpd, 0)) AS INTEGER) > 0
 ORDER BY CAST(trunc(coalesce(p_dpd, 0)) AS INTEGER) DESC, loan_id ASC NULLS LAST, source_file LIMIT 50"""
 
 _OUT = f"(SELECT coalesce(branch, '(blank)') AS g, p_outstanding AS v, outstanding AS raw FROM ({amount_sql(_JUNE, ['outstanding'])}) z)"
-_SUMMARY_AGGS = (f"coalesce({_r('sum(v)', 2)}, 0) AS sum, {_r('avg(v)', 2)} AS average, {_r('median(v)', 2)} AS median, "
+_SUMMARY_AGGS = (f"coalesce({_r('sum(v)', 2)}, 0) AS sum, {_r('round(avg(v), 9)', 2)} AS average, {_r('median(v)', 2)} AS median, "
                  f"count(raw) AS count, count(DISTINCT raw) AS count_distinct, {_r('min(v)', 2)} AS minimum, "
                  f"{_r('max(v)', 2)} AS maximum")
 
@@ -326,7 +329,7 @@ GROUP_SUMMARY_SQL = f"""
 SELECT g AS branch, false AS is_total, {_SUMMARY_AGGS} FROM {_OUT} o GROUP BY g
 UNION ALL SELECT 'TOTAL', true, {_SUMMARY_AGGS} FROM {_OUT} o"""
 
-_CT = f"(SELECT coalesce(branch, '(blank)') AS r, coalesce(product, '(blank)') AS c, p_outstanding AS v FROM ({amount_sql(_JUNE, ['outstanding'])}) z)"
+_CT = f"(SELECT coalesce(branch, '(blank)') AS r, coalesce(product, '(blank)') AS c, p_outstanding AS v, outstanding AS raw FROM ({amount_sql(_JUNE, ['outstanding'])}) z)"
 
 CROSSTAB_SQL = f"""
 WITH x AS {_CT}, grid AS (SELECT r, c FROM (SELECT DISTINCT r FROM x) a, (SELECT DISTINCT c FROM x) b)
@@ -335,6 +338,16 @@ SELECT grid.r AS branch, grid.c AS product, false AS is_total,
 FROM grid LEFT JOIN x ON x.r = grid.r AND x.c = grid.c GROUP BY grid.r, grid.c
 UNION ALL SELECT 'TOTAL', c, true, coalesce({_r('sum(v)', 2)}, 0) FROM x GROUP BY c"""
 
+_CT_AGGS = ", ".join([f"coalesce({_r(f, 2)}, 0) AS {name}" for f, name in (
+    ("round(avg(v), 9)", "average"), ("median(v)", "median"), ("min(v)", "minimum"), ("max(v)", "maximum"))]
+    + ["count(raw) AS count", "count(DISTINCT raw) AS count_distinct"])
+
+CROSSTAB_AGGREGATES_SQL = f"""
+WITH x AS {_CT}, grid AS (SELECT r, c FROM (SELECT DISTINCT r FROM x) a, (SELECT DISTINCT c FROM x) b)
+SELECT grid.r AS branch, grid.c AS product, false AS is_total, {_CT_AGGS}
+FROM grid LEFT JOIN x ON x.r = grid.r AND x.c = grid.c GROUP BY grid.r, grid.c
+UNION ALL SELECT 'TOTAL', c, true, {_CT_AGGS} FROM x GROUP BY c"""
+
 _EXTRACT = ("(SELECT DISTINCT " + ", ".join(DATA_COLUMNS) + " FROM loan_exports WHERE extracted_at >= TIMESTAMP '{d} 00:00:00' "
             "AND extracted_at < TIMESTAMP '{d} 00:00:00' + INTERVAL 1 DAY AND loan_id IS NOT NULL)")
 _LEFT = _EXTRACT.format(d="2026-06-01")

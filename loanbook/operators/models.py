@@ -93,15 +93,25 @@ def collection_anomalies(series: DataFrame, z_threshold: float = 2.5, keys: list
             .select(*keys, "date", "collected", "z"))
 
 
-def _past_status(book: Book, as_of) -> DataFrame:
+def _per_loan(book: Book, as_of, *aggregates: Column) -> DataFrame:
+    """``aggregates`` over each loan's instalments due by ``as_of``, with the loan's ``status`` and ``ticket``.
+
+    Instalments are summed per loan before loans are joined, so a loan with very
+    many of them is spread over the tasks that read them. Money is in doubles.
+    """
     as_of = as_date(as_of)
-    return pf.installment_status(book, as_of).filter(F.col("due_date") <= F.lit(as_of))
+    due = book.payments.filter(F.col("due_date") <= F.lit(as_of)).select(
+        "loan_id", "paid_date", F.col("amount_due").cast("double"), F.col("amount_paid").cast("double"),
+        pf.unpaid_expr().cast("double").alias("unpaid"), pf.dpd_expr(as_of).alias("dpd"))
+    loans = pf.enriched_loans(book).select(
+        F.col("id").alias("loan_id"), "status", (F.col("principal").cast("double") / 100000.0).alias("ticket"))
+    return due.groupBy("loan_id").agg(*aggregates).join(loans, "loan_id")
 
 
 def segment_features(book: Book, as_of) -> DataFrame:
     """Per loan over instalments due by ``as_of``: unpaid sum, worst DPD, count, paid ratio in [0, 1.5]."""
-    agg = _past_status(book, as_of).groupBy("loan_id").agg(
-        F.sum("unpaid").alias("outstanding"), F.max("dpd").alias("max_dpd"), F.count("*").alias("installments"),
+    agg = _per_loan(
+        book, as_of, F.sum("unpaid").alias("outstanding"), F.max("dpd").alias("max_dpd"), F.count("*").alias("installments"),
         F.sum("amount_paid").alias("_paid"), F.sum("amount_due").alias("_due"))
     ratio = F.when(F.col("_due") > 0, F.least(F.greatest(F.col("_paid") / F.col("_due"), F.lit(0.0)), F.lit(1.5)))
     return agg.select("loan_id", "outstanding", F.col("max_dpd").cast("int"), "installments",
@@ -138,8 +148,7 @@ def _assign(points: DataFrame, centers: list[list[float]], zcols: list[str]) ->
     return points.withColumn("_seg", best)
 
 
-def customer_segments(features: DataFrame, k: int = 4, starts: int = 10, seed: int = 42,
-                      max_refine: int = 50) -> DataFrame:
+def customer_segments(features: DataFrame, k: int = 4, starts: int = 10, seed: int = 42) -> DataFrame:
     """K-means segments (0..k-1, by centroid outstanding ascending) on standardised features.
 
     MLlib's KMeans runs from ``starts`` seeds and the lowest cost wins; Lloyd
@@ -162,7 +171,7 @@ def customer_segments(features: DataFrame, k: int = 4, starts: int = 10, seed: i
     best_model = min(fits, key=lambda t: (t[0], t[1]))[2]
     centers = [list(map(float, c)) for c in best_model.clusterCenters()]
     assigned = _assign(points, centers, zcols)
-    for _ in range(max_refine):
+    while True:
         means = assigned.groupBy("_seg").agg(*[F.avg(zc).alias(zc) for zc in zcols]).collect()
         new_centers = list(centers)
         for row in means:
@@ -200,12 +209,10 @@ RISK_FEATURES = ["late_ratio", "avg_dpd", "max_dpd", "unpaid_ratio", "ticket"]
 def risk_features(book: Book, as_of) -> DataFrame:
     """Per loan over instalments due by ``as_of``: lateness, DPD, unpaid share, ticket size and the NPA label."""
     late = (F.col("dpd") > 0) | F.col("paid_date").isNull()
-    agg = _past_status(book, as_of).groupBy("loan_id").agg(
-        F.avg(F.when(late, 1.0).otherwise(0.0)).alias("late_ratio"), F.avg("dpd").alias("avg_dpd"),
-        F.max("dpd").alias("max_dpd"), F.sum("unpaid").alias("_unpaid"), F.sum("amount_due").alias("_due"),
-        F.first("status").alias("status"))
-    loans = book.loans.select(F.col("id").alias("loan_id"), (F.col("principal").cast("double") / 100000.0).alias("ticket"))
-    return agg.join(loans, "loan_id").select(
+    agg = _per_loan(
+        book, as_of, F.avg(F.when(late, 1.0).otherwise(0.0)).alias("late_ratio"), F.avg("dpd").alias("avg_dpd"),
+        F.max("dpd").alias("max_dpd"), F.sum("unpaid").alias("_unpaid"), F.sum("amount_due").alias("_due"))
+    return agg.select(
         "loan_id", "late_ratio", "avg_dpd", F.col("max_dpd").cast("int"),
         (F.col("_unpaid") / F.greatest(F.col("_due"), F.lit(1.0))).alias("unpaid_ratio"), "ticket", "status",
         F.when(F.col("status") == "npa", 1).otherwise(0).alias("label"))
@@ -227,6 +234,8 @@ def fit_risk_model(features: DataFrame):
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=1.0 / n, elasticNetParam=0.0,
                             standardization=False, fitIntercept=True, maxIter=200, tol=1e-9)
     model = lr.fit(points.withColumn("label", F.col("label").cast("double")))
+    if model.summary.totalIterations >= lr.getMaxIter():
+        raise RuntimeError(f"the risk model did not converge within {lr.getMaxIter()} iterations")
     return model, points
 
 

@@ -2,9 +2,8 @@
 and TOTAL rows appended to report tables.
 
 Group rows and the TOTAL row come from one ``rollup`` pass, and TOTAL
-aggregates all input rows (not the group results). Crosstab cells for every
-(row, column) pair come from ``pivot``, which discovers the column values in
-one small job, then ``unpivot`` back to long form, so no cross join is built.
+aggregates all input rows (not the group results). Crosstabs stay in long form,
+one row for each pair, so they may have any number of columns.
 """
 
 from __future__ import annotations
@@ -16,85 +15,101 @@ from pyspark.sql import types as T
 from loanbook.functions.amounts import with_amounts
 from loanbook.functions.numeric import r2, ratio, round_half_even
 from loanbook.operators.stats import exact_quantiles
+from loanbook.session import save_step
 
 TOTAL = "TOTAL"
 BLANK = "(blank)"
 AGGREGATES = ["sum", "average", "median", "count", "count_distinct", "minimum", "maximum"]
-#: Above this many distinct column values a crosstab is refused.
-MAX_PIVOT_VALUES = 10_000
+#: Parts into which a crosstab's column groups are dealt to pair them with its row groups.
+PAIR_PARTS = 64
 
 
 def _group_key(c: str) -> Column:
     return F.coalesce(F.col(f"`{c}`").cast("string"), F.lit(BLANK))
 
 
-def group_summary(df: DataFrame, group_by: str, value: str, aggregates: list[str] | None = None,
-                  approx_median: bool = False) -> DataFrame:
-    """Per group (null as ``(blank)``) and for all rows (``TOTAL``): the seven summaries of ``value``.
-
-    Sum, average, median, minimum and maximum run over parsed amounts; count
-    and count_distinct over the non-null raw values. The median is exact
-    (:func:`loanbook.operators.stats.exact_quantiles`, which never gathers a
-    large group in one task); ``approx_median`` uses ``percentile_approx``.
-    """
+def _prepare(df: DataFrame, dims: dict[str, str], value: str, aggregates: list[str]) -> DataFrame:
+    """The dimensions under their new names with ``_raw`` and its parsed amount ``_v``, each cell parsed once."""
     if df.isEmpty():
         raise ValueError("no rows to summarise")
-    for c in (group_by, value):
+    for c in (*dims.values(), value):
         if c not in df.columns:
             raise ValueError(f"unknown column {c!r}")
-    aggregates = aggregates or AGGREGATES
     unknown = [a for a in aggregates if a not in AGGREGATES]
     if unknown:
         raise ValueError(f"unknown aggregates {unknown}")
-    prepared = with_amounts(df.select(_group_key(group_by).alias("_g"), F.col(f"`{value}`").alias("_raw")),
-                            {"_v": "_raw"})
+    cells = df.select(*[_group_key(c).alias(name) for name, c in dims.items()], F.col(f"`{value}`").alias("_raw"))
+    return save_step(with_amounts(cells, {"_v": "_raw"}), "pivot-cells")
+
+
+def _plain(aggregates: list[str]) -> list[Column]:
+    """Every one of ``aggregates`` but the median, over the columns of ``_prepare``."""
     exprs = {
         "sum": F.coalesce(r2(F.sum("_v")), F.lit(0.0)),
-        "average": r2(F.avg("_v")),
+        # Summing in another order moves the last digits of a mean; half a cent must round alike all the same.
+        "average": r2(F.round(F.avg("_v"), 9)),
         "count": F.count("_raw"),
         "count_distinct": F.countDistinct("_raw"),
         "minimum": r2(F.min("_v")),
         "maximum": r2(F.max("_v")),
     }
-    plain = [a for a in aggregates if a != "median"]
-    rolled = prepared.rollup("_g").agg(*[exprs[a].alias(a) for a in plain], F.grouping("_g").alias("_t"))
-    rolled = rolled.withColumn("_g", F.when(F.col("_t") == 1, F.lit(TOTAL)).otherwise(F.col("_g")))
+    return [exprs[a].alias(a) for a in aggregates if a != "median"]
+
+
+def group_summary(df: DataFrame, group_by: str, value: str, aggregates: list[str] | None = None,
+                  approx_median: bool = False) -> DataFrame:
+    """Per group (null as ``(blank)``) and for all rows (``TOTAL``): the seven summaries of ``value``.
+
+    Sum, average, median, minimum and maximum run over parsed amounts; count
+    and count_distinct over the non-null raw values. The median is exact
+    (:func:`loanbook.operators.stats.exact_quantiles`, which never gathers a
+    large group in one task); ``approx_median`` uses ``percentile_approx``.
+    """
+    aggregates = aggregates or AGGREGATES
+    prepared = _prepare(df, {"_g": group_by}, value, aggregates)
+    # The grouping mark tells the row of all groups from a group that is itself named TOTAL.
+    label = F.when(F.col("_t") == 1, F.lit(TOTAL)).otherwise(F.col("_g")).alias("_g")
+    rolled = prepared.rollup("_g").agg(F.grouping("_g").alias("_t"), *_plain(aggregates)).withColumn("_g", label)
     if "median" in aggregates:
         if approx_median:
-            med = prepared.rollup("_g").agg(F.percentile_approx("_v", 0.5, 100000).alias("median"),
-                                            F.grouping("_g").alias("_t2"))
-            med = med.select(F.when(F.col("_t2") == 1, F.lit(TOTAL)).otherwise(F.col("_g")).alias("_g"),
-                             F.col("_t2").alias("_t"), r2("median").alias("median"))
+            med = prepared.rollup("_g").agg(F.percentile_approx("_v", 0.5, 100000).alias("m"), F.grouping("_g").alias("_t"))
+            med = med.select(label, "_t", "m")
         else:
-            per_group = exact_quantiles(prepared, ["_g"], "_v", [0.5]).select("_g", F.lit(0).cast("tinyint").alias("_t"), F.col("q0").alias("m"))
-            overall = exact_quantiles(prepared, [], "_v", [0.5]).select(
-                F.lit(TOTAL).alias("_g"), F.lit(1).cast("tinyint").alias("_t"), F.col("q0").alias("m"))
-            med = per_group.unionByName(overall).select("_g", "_t", r2("m").alias("median"))
-        rolled = rolled.join(med, ["_g", "_t"], "left")
+            mark = F.lit(0).cast("tinyint")
+            med = exact_quantiles(prepared, ["_g"], "_v", [0.5]).select("_g", mark.alias("_t"), F.col("q0").alias("m")).unionByName(
+                exact_quantiles(prepared, [], "_v", [0.5]).select(F.lit(TOTAL).alias("_g"), (mark + 1).cast("tinyint").alias("_t"), F.col("q0").alias("m")))
+        rolled = rolled.join(med.select("_g", "_t", r2("m").alias("median")), ["_g", "_t"], "left")
     return rolled.select(F.col("_g").alias(group_by), (F.col("_t") == 1).alias("is_total"), *aggregates)
 
 
-def crosstab(df: DataFrame, row_dim: str, col_dim: str, value: str) -> DataFrame:
-    """Sum of ``value`` for every (row group, column group) pair, zero-filled, plus a
-    TOTAL row per column group: (row_dim, col_dim, is_total, value)."""
+def crosstab(df: DataFrame, row_dim: str, col_dim: str, value: str, aggregates: list[str] | None = None) -> DataFrame:
+    """``aggregates`` of ``value`` (the sum unless given) for every pair of a row group and a column
+    group, plus a TOTAL row per column group: (row_dim, col_dim, is_total, aggregates...).
+
+    TOTAL rows aggregate the column's input rows, not its cells. Pairs without
+    rows, and cells without a value to aggregate, hold 0. Aggregates are defined
+    as in :func:`group_summary`.
+    """
     if row_dim == col_dim:
         raise ValueError("the two dimensions must differ")
-    prepared = with_amounts(df.select(_group_key(row_dim).alias("_r"), _group_key(col_dim).alias("_c"),
-                                      F.col(f"`{value}`").alias("_raw")), {"_v": "_raw"}).drop("_raw")
-    values = [r[0] for r in prepared.select("_c").distinct().limit(MAX_PIVOT_VALUES + 1).collect()]
-    if len(values) > MAX_PIVOT_VALUES:
-        raise ValueError(f"more than {MAX_PIVOT_VALUES} values in {col_dim!r}")
-    values.sort()
-    names = [f"v{i}" for i in range(len(values))]
-    matrix = prepared.groupBy("_r").pivot("_c", values).agg(F.sum("_v"))
-    matrix = matrix.toDF("_r", *names)
-    cells = matrix.select("_r", F.inline(F.array(*[
-        F.struct(F.lit(v).alias("_c"), r2(F.coalesce(F.col(n), F.lit(0.0))).alias("value"))
-        for v, n in zip(values, names)])))
-    totals = prepared.groupBy("_c").agg(r2(F.coalesce(F.sum("_v"), F.lit(0.0))).alias("value"))
-    out = cells.select(F.col("_r").alias(row_dim), F.col("_c").alias(col_dim), F.lit(False).alias("is_total"), "value")
-    return out.unionByName(totals.select(F.lit(TOTAL).alias(row_dim), F.col("_c").alias(col_dim),
-                                         F.lit(True).alias("is_total"), "value"))
+    aggregates = aggregates or ["sum"]
+    prepared = _prepare(df, {"_r": row_dim, "_c": col_dim}, value, aggregates)
+
+    def summarised(keys: list[str]) -> DataFrame:
+        found = prepared.groupBy(*keys).agg(F.count("*").alias("_rows"), *_plain(aggregates))
+        if "median" in aggregates:
+            medians = exact_quantiles(prepared, keys, "_v", [0.5])
+            found = found.join(medians.select(*keys, r2("q0").alias("median")), keys, "left")
+        return found
+
+    # Every row group meets each part of the column groups once, which makes all pairs.
+    rows = prepared.select("_r").distinct().withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(PAIR_PARTS - 1))))
+    columns = prepared.select("_c").distinct().withColumn("_part", F.pmod(F.hash("_c"), F.lit(PAIR_PARTS)))
+    cells = rows.join(columns, "_part").join(summarised(["_r", "_c"]), ["_r", "_c"], "left").withColumn("_total", F.lit(False))
+    totals = summarised(["_c"]).withColumns({"_r": F.lit(TOTAL), "_total": F.lit(True)})
+    shown = [F.col("_r").alias(row_dim), F.col("_c").alias(col_dim), F.col("_total").alias("is_total"),
+             *[F.coalesce(F.col(a), F.lit(0)).alias(a) for a in aggregates]]
+    return cells.select(*shown).unionByName(totals.select(*shown))
 
 
 def with_total(df: DataFrame, label_col: str, sum_cols: list[str],

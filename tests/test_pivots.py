@@ -46,11 +46,35 @@ def test_null_groups_and_errors(spark):
 
 
 def test_crosstab_fills_every_pair(spark):
-    cells = {(r.bay, r.job, r.is_total): r.value for r in pv.crosstab(_repairs(spark), "bay", "job", "cost").collect()}
+    cells = {(r.bay, r.job, r.is_total): r["sum"] for r in pv.crosstab(_repairs(spark), "bay", "job", "cost").collect()}
     assert cells[("Bay 2", "tyre", False)] == 60.0 and cells[("Bay 2", "paint", False)] == 0.0
     assert cells[("TOTAL", "glass", True)] == 17.5 and len(cells) == 3 * 3 + 3
 
 
+def test_crosstab_totals_use_rows_not_cells(spark):
+    """A branch named TOTAL keeps its row; zeros that fill empty pairs enter no total."""
+    df = spark.createDataFrame([("TOTAL", "pen", "4"), ("TOTAL", "pen", "10"), ("east", "pen", "10"), ("east", "ink", "lost"), (None, "ink", None)],
+                               "desk string, item string, cost string")
+    found = {(r[0], r[1], r[2]): tuple(r)[3:] for r in
+             pv.crosstab(df, "desk", "item", "cost", ["median", "minimum", "count", "count_distinct"]).collect()}
+    assert found == {
+        ("TOTAL", "pen", False): (7.0, 4.0, 2, 2), ("TOTAL", "ink", False): (0.0, 0.0, 0, 0),
+        ("east", "pen", False): (10.0, 10.0, 1, 1), ("east", "ink", False): (0.0, 0.0, 1, 1),
+        ("(blank)", "pen", False): (0.0, 0.0, 0, 0), ("(blank)", "ink", False): (0.0, 0.0, 0, 0),
+        ("TOTAL", "pen", True): (10.0, 4.0, 3, 2), ("TOTAL", "ink", True): (0.0, 0.0, 1, 1)}
+
+
+@pytest.mark.parametrize("dims,aggregates", [(("bay", "bay"), ["sum"]), (("bay", "shift"), ["sum"]), (("bay", "job"), ["mode"])])
+def test_crosstab_refuses_wrong_columns_and_aggregates(spark, dims, aggregates):
+    with pytest.raises(ValueError):
+        pv.crosstab(_repairs(spark), *dims, "cost", aggregates)
+
+
+def test_crosstab_has_no_limit_on_columns(spark):
+    df = spark.range(12_000).selectExpr("'one' AS r", "cast(id AS string) AS c", "1.0D AS v")
+    assert pv.crosstab(df, "r", "c", "v").agg({"sum": "sum"}).first()[0] == 24_000
+
+
 def test_with_total_recomputes_ratio(spark):
     df = spark.createDataFrame([("A", 100.0, 2, 50.0), ("B", 50.0, 3, 16.67)],
                                "branch string, disbursed double, loans long, avg_ticket double")

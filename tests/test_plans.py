@@ -12,6 +12,7 @@ def _plan(df) -> str:
 
 @pytest.mark.parametrize("job", [portfolio.portfolio_kpis, portfolio.branch_ranking, portfolio.dpd_buckets,
                                  portfolio.daily_collections, recon.reconcile, exports.export_dpd_matrix,
+                                 exports.group_summary, exports.crosstab_aggregates, quality.iqr_outliers,
                                  quality.profile_columns])
 def test_no_python_or_cartesian(spark, sf001, job):
     plan = _plan(job(spark, sf001))
