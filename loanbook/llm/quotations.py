@@ -52,7 +52,8 @@ def reply_links(messages: DataFrame) -> DataFrame:
     to the latest.
     """
     found = save_step(passages(messages), "passages")
-    originals = found.filter("level = 0").groupBy("hash").agg(F.min("id").alias("parent"))
+    # Read back from files, both sides of the join are shuffled, so a very common passage can be split over tasks.
+    originals = save_step(found.filter("level = 0").groupBy("hash").agg(F.min("id").alias("parent")), "original-passages")
     quoted = found.filter("level > 0").join(originals, "hash").filter("parent < id")
     weighed = quoted.groupBy("id", "level", "parent").agg(F.sum("words").alias("words"))
     best = weighed.groupBy("id").agg(F.max(F.struct(-F.col("level"), F.col("words"), F.col("parent"))).alias("best"))
