@@ -414,7 +414,7 @@ def daily_collections_by_branch(book: Book, days: int, as_of) -> DataFrame:
     per_loan_day = (_paid_between(book, first, last).groupBy("loan_id", "paid_date")
                     .agg(F.sum("amount_paid").alias("amt")))
     loans = enriched_loans(book).select(F.col("id").alias("_lid"), "branch")
-    branches = (loans.join(book.payments.select("loan_id"), F.col("_lid") == F.col("loan_id"), "left_semi")
+    branches = (loans.join(book.payments.select("loan_id").distinct(), F.col("_lid") == F.col("loan_id"), "left_semi")
                 .select("branch").distinct())
     per_branch_day = (per_loan_day.join(loans, F.col("loan_id") == F.col("_lid"), "inner")
                       .groupBy("branch", "paid_date").agg(F.sum("amt").cast("double").alias("c")))

@@ -9,6 +9,8 @@ over whole millionths so they do not depend on the order rows arrive in.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -65,15 +67,15 @@ def key_totals(prepared: DataFrame, left_name: str = LEFT) -> DataFrame:
                 F.sum(F.when(~is_left, _micros(F.col("amount"))).otherwise(F.lit(0))).alias("_ru")))
 
 
-def _classify(base: DataFrame, tolerance: float) -> DataFrame:
-    """Status and rounded amounts from (key, left_rows, right_rows, _lu, _ru)."""
+def _classify(base: DataFrame, tolerance: float, keep: Sequence[str] = ()) -> DataFrame:
+    """Status and rounded amounts from (key, left_rows, right_rows, _lu, _ru), after the columns to ``keep``."""
     diff = r2(_from_micros(F.col("_lu") - F.col("_ru")))
     both = (F.col("left_rows") > 0) & (F.col("right_rows") > 0)
     status = (F.when(both & (F.abs(diff) <= F.lit(float(tolerance))), MATCHED)
               .when(both, MISMATCH)
               .when(F.col("left_rows") > 0, ONLY_LEFT)
               .otherwise(ONLY_RIGHT))
-    return base.select("key", F.col("left_rows").cast("long"), F.col("right_rows").cast("long"),
+    return base.select(*keep, "key", F.col("left_rows").cast("long"), F.col("right_rows").cast("long"),
                        r2(_from_micros(F.col("_lu"))).alias("left_amount"),
                        r2(_from_micros(F.col("_ru"))).alias("right_amount"),
                        diff.alias("difference"), status.alias("status"), "_lu", "_ru")
@@ -96,15 +98,16 @@ def key_expr(c: Column) -> Column:
     return F.when(k != "", k)
 
 
-def side_totals(side: DataFrame) -> DataFrame:
+def side_totals(side: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One side's (key, rows, sum_u) per non-null key, plus one row per null-key row.
 
     These totals merge by addition, so they can be kept per batch of a stream.
+    With ``within``, each combination of those columns has totals of its own.
     """
-    nonnull = (side.filter(F.col("key").isNotNull()).groupBy("key")
+    nonnull = (side.filter(F.col("key").isNotNull()).groupBy(*within, "key")
                .agg(F.count("*").alias("rows"), F.sum(_micros(F.col("amount"))).alias("sum_u")))
     nulls = side.filter(F.col("key").isNull()).select(
-        "key", F.lit(1).cast("long").alias("rows"), _micros(F.col("amount")).alias("sum_u"))
+        *within, "key", F.lit(1).cast("long").alias("rows"), _micros(F.col("amount")).alias("sum_u"))
     return nonnull.unionByName(nulls)
 
 
@@ -128,6 +131,33 @@ def reconcile_totals(left: DataFrame, right: DataFrame, tolerance: float = 1.0)
     return _classify(base, tolerance).drop("_lu", "_ru")
 
 
+def refreshed_by_file(left: DataFrame, earlier: DataFrame, arrived: DataFrame, tolerance: float = 1.0) -> DataFrame:
+    """The reconciliation rows that each newly arrived file changes, as they stand once that file is in.
+
+    ``left`` and ``earlier`` are side totals: of the other side, and of the files
+    before these. ``arrived`` has side totals per ``file`` and its time ``landed``;
+    files count in order of time and name. All files are handled at once: a key
+    adds up its own files, so keys that no new file names cost nothing.
+    """
+    order = ["landed", "file"]
+    so_far = Window.partitionBy("key").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    named = arrived.filter(F.col("key").isNotNull())
+    known = earlier.filter(F.col("key").isNotNull()).join(named.select("key").distinct(), "key", "left_semi")
+    before = known.groupBy("key").agg(F.sum("rows").alias("_rows"), F.sum("sum_u").alias("_sum"))
+    other = left.filter(F.col("key").isNotNull()).select("key", F.col("rows").alias("_left"), F.col("sum_u").alias("_left_sum"))
+
+    def plus(a: str, b: Column) -> Column:
+        return F.coalesce(F.col(a), F.lit(0)) + b
+
+    current = (named.join(before, "key", "left").join(other, "key", "left")
+               .select(*order, "key", plus("_left", F.lit(0)).alias("left_rows"),
+                       plus("_rows", F.sum("rows").over(so_far)).alias("right_rows"),
+                       plus("_left_sum", F.lit(0)).alias("_lu"), plus("_sum", F.sum("sum_u").over(so_far)).alias("_ru")))
+    nameless = arrived.filter(F.col("key").isNull()).select(
+        *order, "key", F.lit(0).alias("left_rows"), F.col("rows").alias("right_rows"), F.lit(0).alias("_lu"), F.col("sum_u").alias("_ru"))
+    return _classify(current.unionByName(nameless), tolerance, order).drop("_lu", "_ru")
+
+
 def reconcile(prepared: DataFrame, tolerance: float = 1.0, left_name: str = LEFT) -> DataFrame:
     """One row per key on either side (and per null-key row) with counts, sums and status."""
     return _reconcile_base(prepared, tolerance, left_name).drop("_lu", "_ru")

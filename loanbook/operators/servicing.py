@@ -46,18 +46,19 @@ def derive_loan_status(loans: DataFrame, payments: DataFrame, as_of) -> DataFram
     npa after three misses since the last full payment, otherwise active.
 
     A full payment covers the amount due; a miss pays nothing; part payments
-    neither count nor reset. The last full payment per loan comes from one
-    aggregation; only the missed instalments are joined back to it.
+    neither count nor reset. Full payments and misses are both summed up per loan
+    (misses per due date) before they meet, so a loan with very many instalments
+    is counted in many tasks.
     """
     as_of = as_date(as_of)
     past = payments.filter(F.col("due_date") <= F.lit(as_of))
     per_loan = payments.groupBy("loan_id").agg(F.count_if(F.col("amount_paid") > 0).alias("paid_installments"))
     last_full = (past.filter(F.col("amount_paid") >= F.col("amount_due"))
                  .groupBy("loan_id").agg(F.max("due_date").alias("last_full")))
-    misses = (past.filter(F.col("amount_paid") == 0).select("loan_id", "due_date")
+    misses = (past.filter(F.col("amount_paid") == 0).groupBy("loan_id", "due_date").agg(F.count("*").alias("missed"))
               .join(last_full, "loan_id", "left")
               .filter(F.col("last_full").isNull() | (F.col("due_date") > F.col("last_full")))
-              .groupBy("loan_id").agg(F.count("*").alias("misses")))
+              .groupBy("loan_id").agg(F.sum("missed").alias("misses")))
     joined = (loans.select(F.col("id").alias("loan_id"), "tenure_months", F.col("status").alias("stored_status"))
               .join(per_loan, "loan_id", "left").join(misses, "loan_id", "left"))
     paid = F.coalesce(F.col("paid_installments"), F.lit(0)).cast("long")
