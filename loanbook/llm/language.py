@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -19,6 +20,8 @@ from loanbook.session import save_step
 BUCKETS = 4096
 #: Characters read at once, so that a very long text needs no more memory than this.
 CHUNK = 1 << 20
+#: Fewest learnt texts from which a limit for texts of one length is taken.
+BAND_TEXTS = 30
 
 
 def gram_counts(text: str | None) -> np.ndarray | None:
@@ -45,49 +48,77 @@ def gram_counts(text: str | None) -> np.ndarray | None:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Inverse document frequencies, unit centroids with their languages, and how far a text may be."""
+    """Inverse document frequencies, unit centroids with their languages, and how far a text may be.
+
+    ``max_distances`` has a limit for each number of binary digits in a text's
+    count of n-grams; the last one holds for all longer texts.
+    """
 
     idf: np.ndarray
     centroids: np.ndarray
     languages: tuple[str, ...]
-    max_distance: float
+    max_distances: np.ndarray
 
     def vectors(self, counts: list[np.ndarray]) -> np.ndarray:
         """Unit TF-IDF vectors, term frequencies damped by a logarithm."""
         weighted = np.log1p(np.stack(counts)) * self.idf
         return weighted / np.maximum(np.linalg.norm(weighted, axis=1, keepdims=True), 1e-12)
 
-    def nearest(self, text: str | None) -> tuple[str, float, bool]:
-        """Language, cosine with its nearest centroid, and whether that is too far away."""
+    def nearest(self, text: str | None) -> tuple[str, float, int, bool]:
+        """Language, cosine with its nearest centroid, length band, and whether the text is too far away for its length."""
         counts = gram_counts(text)
         if counts is None or not self.languages:
-            return "und", 0.0, True
+            return "und", 0.0, 0, True
         cosines = self.centroids @ self.vectors([counts])[0]
         best = int(np.argmax(cosines))
         score = float(min(max(cosines[best], 0.0), 1.0))
-        return self.languages[best], score, 1 - score > self.max_distance
+        band = int(counts.sum()).bit_length()
+        return self.languages[best], score, band, 1 - score > self.max_distances[min(band, len(self.max_distances) - 1)] + 1e-9
 
 
 def _nearest(model: LanguageModel, text_col: str, rows: DataFrame):
     """``LanguageModel.nearest`` of a text column, as a struct column."""
     shared = rows.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang string, score double, rejected boolean")
+    @F.pandas_udf("lang string, score double, band int, rejected boolean")
     def named(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([shared.value.nearest(t) for t in texts], columns=["lang", "score", "rejected"])
+        return pd.DataFrame([shared.value.nearest(t) for t in texts], columns=["lang", "score", "band", "rejected"])
 
     return named(F.col(text_col))
 
 
-def fit_languages(labelled: DataFrame, clusters: int = 4, rows_per_language: int = 1000,
-                  margin: float = 1.25) -> LanguageModel:
+def length_limits(learnt: Iterable[tuple[int, int, float]]) -> np.ndarray:
+    """How far a text of each length band may be, from the ``band, texts, distance`` of the texts learnt from.
+
+    Short texts are far from every centroid even in a known language, so each
+    band has its own limit. Bands of fewer than ``BAND_TEXTS`` texts share one
+    with the next longer band, the longest with the one before. Texts shorter
+    than all learnt ones have no limit.
+    """
+    groups: list[tuple[int, int, float]] = []
+    for band, texts, distance in sorted(learnt):
+        if groups and groups[-1][1] < BAND_TEXTS:
+            start, held, far = groups.pop()
+            groups.append((start, held + texts, max(far, distance)))
+        else:
+            groups.append((band, texts, distance))
+    if len(groups) > 1 and groups[-1][1] < BAND_TEXTS:
+        (_, texts, distance), (start, held, far) = groups.pop(), groups.pop()
+        groups.append((start, held + texts, max(far, distance)))
+    limits = np.full(groups[-1][0] + 1, np.inf)
+    for start, _, far in groups:
+        limits[start:] = far
+    return limits
+
+
+def fit_languages(labelled: DataFrame, clusters: int = 4, rows_per_language: int = 1000) -> LanguageModel:
     """Learn a model from ``text`` and ``lang``; rows with a null language or no letters are skipped.
 
     About ``rows_per_language`` texts of each language are used. Their vectors are
     clustered by cosine into up to ``clusters`` centroids a language. A text is
-    rejected when it is over ``margin`` times as far from its nearest centroid as
-    99.9% of the texts learnt from. Without any usable row the model knows no
-    language and rejects every text.
+    rejected when it is farther from its nearest centroid than 99.9% of the texts
+    of its length that were learnt from (see ``length_limits``). Without any
+    usable row the model knows no language and rejects every text.
     """
     known = labelled.filter("lang is not null and text is not null").select("lang", "text")
     totals = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
@@ -104,7 +135,7 @@ def fit_languages(labelled: DataFrame, clusters: int = 4, rows_per_language: int
     vectors = sample.select("lang", array_to_vector("frequencies").alias("counts"))
     languages = sorted(r.lang for r in sample.select("lang").distinct().collect())
     if not languages:
-        return LanguageModel(np.ones(BUCKETS), np.zeros((0, BUCKETS)), (), 0.0)
+        return LanguageModel(np.ones(BUCKETS), np.zeros((0, BUCKETS)), (), np.zeros(1))
     idf = IDF(inputCol="counts").fit(vectors).idf.toArray() + 1.0
     weighted = ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol="counts", outputCol="features").transform(vectors)
     centroids, owners = [], []
@@ -116,9 +147,10 @@ def fit_languages(labelled: DataFrame, clusters: int = 4, rows_per_language: int
             found = [r.features.toArray() for r in own.collect()]
         centroids += [c / max(np.linalg.norm(c), 1e-12) for c in found]
         owners += [lang] * len(found)
-    model = LanguageModel(idf, np.stack(centroids), tuple(owners), 1.0)
-    distances = sample.select((1 - _nearest(model, "text", sample)["score"]).alias("distance"))
-    return replace(model, max_distance=margin * distances.agg(F.percentile("distance", F.lit(0.999))).first()[0])
+    model = LanguageModel(idf, np.stack(centroids), tuple(owners), np.ones(1))
+    found = sample.select(_nearest(model, "text", sample).alias("found")).select("found.band", (1 - F.col("found.score")).alias("distance"))
+    learnt = found.groupBy("band").agg(F.count("*"), F.expr("percentile_disc(0.999) WITHIN GROUP (ORDER BY distance)"))
+    return replace(model, max_distances=length_limits(map(tuple, learnt.collect())))
 
 
 def identify_languages(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -126,8 +158,8 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_
     """One row per document: id, ``lang_pred``, ``score`` (cosine, 0 to 1) and ``rejected``.
 
     ``labelled`` has the ``text`` and ``lang`` to learn from. ``und`` stands for
-    null texts and texts without letters, which are rejected along with texts
-    too far from every centroid; the latter still name the nearest language. Ties
+    null texts and texts without letters, which are rejected along with texts too
+    far from every centroid for their length; the latter still name the nearest language. Ties
     go to the first language in alphabetical order. Repeated rows stay repeated;
     other columns are ignored.
     """

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanbook.llm import jobs
-from loanbook.llm.language import identify_languages
+from loanbook.llm.language import identify_languages, length_limits
 from loanbook.llm.quality_rules import STATISTICS, Rule, score_quality, text_statistics, tree_rules
 from loanbook.llm.toxicity import Lexicon, score_toxicity, text_features
 
@@ -16,6 +16,26 @@ def test_languages_of_documents_not_learnt_from(spark, sf001):
     assert found.filter("held_out").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
 
 
+def test_long_texts_in_unlearnt_languages_are_rejected_and_short_known_ones_stay(spark, sf001):
+    unlearnt = [
+        "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. Są oni obdarzeni rozumem i sumieniem. ",
+        "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Heille on annettu järki ja omatunto. ",
+        "Все люди рождаются свободными и равными в своем достоинстве и правах. Они наделены разумом и совестью. ",
+        "人人生而自由,在尊严和权利上一律平等。他们赋有理性和良心,并应以兄弟关系的精神相对待。"]
+    docs = jobs.load(spark, sf001, "documents").select("doc_id", "text", "lang")
+    others = spark.createDataFrame([(-1 - i, text * 6, None) for i, text in enumerate(unlearnt)], docs.schema)
+    found = identify_languages(docs.unionByName(others), docs).join(docs.select("doc_id", F.length("text").alias("size")), "doc_id", "left").collect()
+    assert [r.rejected for r in found if r.doc_id < 0] == [True] * len(unlearnt)
+    short = [r.rejected for r in found if r.doc_id >= 0 and r.size < 100]
+    assert short and sum(short) <= 0.1 * len(short)
+    assert sum(r.rejected for r in found if r.doc_id >= 0) < 0.01 * len(found)
+
+
+def test_each_length_has_its_own_limit():
+    limits = length_limits([(9, 500, 0.3), (3, 10, 0.9), (5, 25, 0.8), (7, 40, 0.5), (12, 2, 0.1)])
+    assert limits.tolist() == [float("inf")] * 3 + [0.9] * 4 + [0.5] * 2 + [0.3]
+
+
 def test_quality_and_toxicity_of_documents_not_learnt_from(spark, sf001):
     labels = jobs.load(spark, sf001, "labels")
     for scores, label, least in ((jobs.quality_scores, "quality", 0.95), (jobs.toxicity_scores, "toxic", 0.85)):
