@@ -64,13 +64,14 @@ def _shrunk(counts: DataFrame) -> DataFrame:
 
 
 def host_reputation(outcomes: DataFrame, hosts: DataFrame, z: float = 1.645) -> DataFrame:
-    """``host, n, bad, rate, lower``: how often pages of each host are bad.
+    """``host, n, bad, rate, lower, overall``: how often pages of each host are bad.
 
     ``outcomes`` has ``host`` and ``bad`` (true or false; null rows are skipped).
     ``hosts`` lists the hosts to judge; those without labelled pages get their
     domain's rate, or their suffix's. ``lower`` is the bound that the true rate
     exceeds with a probability of about 95% (normal approximation of the beta
-    posterior; ``z`` sets the level). Without any outcome all rates are one half.
+    posterior; ``z`` sets the level), ``overall`` the rate of all pages together.
+    Without any outcome all rates are one half.
     """
     pages = outcomes.filter(F.col("bad").isNotNull()).groupBy("host").agg(
         F.count("*").alias("n"), F.count_if("bad").alias("bad"))
@@ -82,12 +83,14 @@ def host_reputation(outcomes: DataFrame, hosts: DataFrame, z: float = 1.645) ->
     domains = known.groupBy("suffix", "domain").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     suffixes = domains.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     n, bad = known.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("bad"), F.lit(0))).first()
-    suffix_rates = _shrunk(suffixes.withColumn("prior", F.lit((bad + 0.5) / (n + 1))))
+    overall = F.lit((bad + 0.5) / (n + 1))
+    suffix_rates = _shrunk(suffixes.withColumn("prior", overall))
     domain_rates = _shrunk(domains.join(suffix_rates.select("suffix", F.col("rate").alias("prior")), "suffix"))
     rated = _shrunk(known.join(domain_rates.select("domain", F.col("rate").alias("prior")), "domain"))
     total = F.col("alpha") + F.col("beta")
     deviation = F.sqrt(F.col("alpha") * F.col("beta") / (total * total * (total + 1)))
-    return rated.select("host", "n", "bad", "rate", F.greatest(F.col("rate") - z * deviation, F.lit(0.0)).alias("lower"))
+    return rated.select("host", "n", "bad", "rate", F.greatest(F.col("rate") - z * deviation, F.lit(0.0)).alias("lower"),
+                        overall.alias("overall"))
 
 
 def matching_rule(host: Column, path: Column, rules: Mapping[str, str]) -> Column:
@@ -104,11 +107,13 @@ def matching_rule(host: Column, path: Column, rules: Mapping[str, str]) -> Colum
 
 
 def filter_urls(pages: DataFrame, outcomes: DataFrame, rules: Mapping[str, str], id_col: str = "page_id",
-                url_col: str = "url", max_bad_rate: float = 0.5, z: float = 1.645) -> DataFrame:
+                url_col: str = "url", max_bad_rate: float = 0.5, max_lift: float = 2.0,
+                z: float = 1.645) -> DataFrame:
     """One row per page: id, ``host``, ``path``, ``rule``, ``verdict``, ``bad_rate`` and ``bad_rate_lower``.
 
     A fitting rule decides; otherwise a page is blocked when its host's rate of
-    bad pages is above ``max_bad_rate`` even at the lower posterior bound.
+    bad pages is, even at the lower posterior bound, above ``max_bad_rate`` or
+    above ``max_lift`` times the rate of all pages.
     ``outcomes`` has ``url`` and ``bad``. Null urls and urls without ``://`` have
     an empty host and path and are judged by that host's record. Repeated pages
     stay repeated; columns other than the id and the url are ignored.
@@ -116,12 +121,13 @@ def filter_urls(pages: DataFrame, outcomes: DataFrame, rules: Mapping[str, str],
     located = pages.select(F.col(id_col), url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"))
     labelled = outcomes.select(url_host(F.col("url")).alias("host"), "bad")
     rated = host_reputation(labelled, located, z).select(
-        "host", F.col("rate").alias("bad_rate"), F.col("lower").alias("bad_rate_lower"))
+        "host", F.col("rate").alias("bad_rate"), F.col("lower").alias("bad_rate_lower"), "overall")
     rule = matching_rule(F.col("host"), F.col("path"), rules)
     by_rule = F.lit(None).cast("string")
     for name, verdict in rules.items():
         by_rule = F.when(F.col("rule") == name, F.lit(verdict)).otherwise(by_rule)
-    by_rate = F.when(F.col("bad_rate_lower") > max_bad_rate, "block").otherwise("allow")
+    limit = F.least(F.lit(max_bad_rate), max_lift * F.col("overall"))
+    by_rate = F.when(F.col("bad_rate_lower") > limit, "block").otherwise("allow")
     return (located.join(rated, "host").withColumn("rule", rule)
             .withColumn("verdict", F.coalesce(by_rule, by_rate))
             .select(id_col, "host", "path", "rule", "verdict", "bad_rate", "bad_rate_lower"))

@@ -47,3 +47,10 @@ def test_verdicts_of_odd_rows(spark):
     assert found == [("1", "block"), ("1", "block"), ("2", "allow"), ("None", "block")]
     assert {r.verdict for r in filter_urls(pages, outcomes.limit(0), {}).collect()} == {"allow"}
     assert filter_urls(pages.limit(0), outcomes, RULES).count() == 0
+
+
+def test_hosts_far_above_the_overall_rate_are_blocked(spark):
+    outcomes = [(f"http://h{host}.example/{i}", i < (80 if host == 0 else 2)) for host in range(20) for i in range(200)]
+    pages = spark.createDataFrame([(host, f"http://h{host}.example/x") for host in range(20)], "page_id long, url string")
+    found = filter_urls(pages, spark.createDataFrame(outcomes, "url string, bad boolean"), {})
+    assert [r.page_id for r in found.filter("verdict = 'block'").collect()] == [0]
