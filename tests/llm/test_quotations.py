@@ -26,3 +26,13 @@ def test_a_long_chain_has_one_conversation(spark):
     rows = [(i, (f"> message number {i - 1}\n" if i else "") + f"message number {i}") for i in range(70)]
     found = link_conversations(spark.createDataFrame(rows, "message_id long, text string")).collect()
     assert [(r.message_id, r.conversation_id, r.level) for r in found] == [(i, 0, i) for i in range(70)]
+
+
+def test_replies_to_a_common_text_stay_in_their_conversation(spark):
+    rows = [(1, "First topic"), (2, "> First topic\nThanks"), (3, "Second topic"), (4, "> Second topic\nThanks"), (5, "> > First topic\n> Thanks\nWelcome"),
+            (6, "> > Second topic\n> Thanks\nAny time"), (7, "> Thanks\nNo problem")]
+    rows += [row for i in range(100, 700, 2) for row in ((i, "Hello"), (i + 1, f"> Hello\nanswer {i}"))]
+    found = {r.message_id: (r.conversation_id, r.parent_id) for r in
+             link_conversations(spark.createDataFrame(rows, "message_id long, text string")).collect()}
+    assert [found[i] for i in range(1, 8)] == [(1, None), (1, 1), (3, None), (3, 3), (1, 2), (3, 4), (3, 4)]
+    assert all(found[i + 1] == (i, i) for i in range(100, 700, 2))
