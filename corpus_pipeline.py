@@ -3,6 +3,9 @@
 Five stages run one after the other; each writes its result to the shared
 folder, from which the next one reads. The first four remove documents and keep
 the table's columns; the last says how many words of each document to use.
+
+Every row is a document of its own, also when its ``doc_id`` is null or
+repeated: the first stage numbers the rows, and later ones decide by that number.
 """
 
 from __future__ import annotations
@@ -12,32 +15,40 @@ from pyspark.sql import functions as F
 
 from loanbook.llm import jobs
 from loanbook.llm.decontaminate import find_items
-from loanbook.llm.language import identify_languages
+from loanbook.llm.language import fit_languages, nearest_language
 from loanbook.llm.mixing import word_count
 from loanbook.llm.quality_rules import score_quality
 from loanbook.llm.simhash import near_duplicates
 from loanbook.session import save_step
 
 
-def _keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is in ``ids``, with their columns as they were."""
-    return docs.join(ids.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+#: The column that numbers the rows between the first stage and the last.
+ROW = "row_key"
+
+
+def _keep(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The documents whose row number is in ``rows``, with their columns as they were."""
+    return docs.join(rows.select(ROW), ROW, "left_semi").select(docs.columns)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove documents without letters and those far from every known language."""
-    return _keep(docs, identify_languages(docs, docs).filter("not rejected"))
+    """Remove documents without letters and those far from every known language, and number the others."""
+    found = nearest_language(fit_languages(docs), "text", docs)
+    return docs.filter(~found["rejected"]).withColumn(ROW, F.monotonically_increasing_id())
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove documents whose quality score is below the threshold."""
     labels = jobs.load(spark, sf_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    return _keep(docs, score_quality(docs, labels).filter(F.col("score") >= jobs.GOOD_SCORE))
+    labels = docs.select(ROW, "doc_id").join(labels, "doc_id").select(ROW, "label")
+    return _keep(docs, score_quality(docs, labels, id_col=ROW).filter(F.col("score") >= jobs.GOOD_SCORE))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    return _keep(docs, near_duplicates(docs, shingle_words=3, max_bits=2).filter("doc_id = component_id"))
+    """Keep one document of each group of near duplicates: the smallest id, or the first row without ids or among equal ones."""
+    placed = docs.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW).alias("place"), "text")
+    groups = near_duplicates(placed, id_col="place", shingle_words=3, max_bits=2)
+    return _keep(docs, groups.filter(f"place.{ROW} = component_id.{ROW}").select(f"place.{ROW}"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,7 +59,8 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add how many words to take of each document so that sources meet their targets."""
-    return jobs.mix_documents(docs.withColumn("size", word_count(F.col("text"))))
+    sized = docs.withColumn("size", word_count(F.col("text"))).withColumn(ROW, F.xxhash64("doc_id", "text"))
+    return jobs.mix_documents(sized, id_col=ROW).drop(ROW)
 
 
 STAGES = [

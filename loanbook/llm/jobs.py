@@ -63,12 +63,12 @@ def language_predictions(spark: SparkSession, path: str) -> DataFrame:
     return found.select("doc_id", (fold(4) == 2).alias("held_out"), "lang_pred", "score", "rejected")
 
 
-def mix_documents(sized: DataFrame) -> DataFrame:
+def mix_documents(sized: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """Documents with their ``size`` in words, mixed to the standing weights: adds ``source_size``, ``target`` and ``taken``."""
     sizes = {r["source"]: r["words"] for r in sized.groupBy("source").agg(F.sum("size").alias("words")).collect()}
     targets = source_targets(sizes, MIX_WEIGHTS, MIX_SHARE, MIX_REPEATS)
     mixed = mix_sources(sized.withColumn("sources", F.array("source")), {s: round(t) for s, t in targets.items()},
-                        max_repeats=MIX_REPEATS).drop("sources")
+                        id_col=id_col, max_repeats=MIX_REPEATS).drop("sources")
     known = sized.sparkSession.createDataFrame(
         [(s, sizes[s], targets[s]) for s in sizes], "_source string, source_size long, target double")
     return mixed.join(F.broadcast(known), mixed["source"].eqNullSafe(known["_source"])).drop("_source")

@@ -76,7 +76,7 @@ class LanguageModel:
         return self.languages[best], score, band, 1 - score > self.max_distances[min(band, len(self.max_distances) - 1)] + 1e-9
 
 
-def _nearest(model: LanguageModel, text_col: str, rows: DataFrame):
+def nearest_language(model: LanguageModel, text_col: str, rows: DataFrame):
     """``LanguageModel.nearest`` of a text column, as a struct column."""
     shared = rows.sparkSession.sparkContext.broadcast(model)
 
@@ -148,7 +148,7 @@ def fit_languages(labelled: DataFrame, clusters: int = 4, rows_per_language: int
         centroids += [c / max(np.linalg.norm(c), 1e-12) for c in found]
         owners += [lang] * len(found)
     model = LanguageModel(idf, np.stack(centroids), tuple(owners), np.ones(1))
-    found = sample.select(_nearest(model, "text", sample).alias("found")).select("found.band", (1 - F.col("found.score")).alias("distance"))
+    found = sample.select(nearest_language(model, "text", sample).alias("found")).select("found.band", (1 - F.col("found.score")).alias("distance"))
     learnt = found.groupBy("band").agg(F.count("*"), F.expr("percentile_disc(0.999) WITHIN GROUP (ORDER BY distance)"))
     return replace(model, max_distances=length_limits(map(tuple, learnt.collect())))
 
@@ -164,5 +164,5 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_
     other columns are ignored.
     """
     model = fit_languages(labelled, clusters, rows_per_language)
-    found = docs.select(F.col(id_col), _nearest(model, text_col, docs).alias("found"))
+    found = docs.select(F.col(id_col), nearest_language(model, text_col, docs).alias("found"))
     return found.select(id_col, F.col("found.lang").alias("lang_pred"), "found.score", "found.rejected")
