@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from loanbook.llm.decontaminate import find_items
 from loanbook.llm.language import identify_languages
 from loanbook.llm.mixing import mix_sources, source_targets, word_count
+from loanbook.llm.phrases import mine_collocations
 from loanbook.llm.quality_rules import score_quality
+from loanbook.llm.repeats import remove_repeats
 from loanbook.llm.simhash import near_duplicates
 from loanbook.llm.toxicity import score_toxicity
 from loanbook.llm.warc import read_archives, write_archives
@@ -86,3 +88,14 @@ def page_archives(spark: SparkSession, path: str) -> DataFrame:
     return read_archives(archives).select(
         F.col("id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def collocations(spark: SparkSession, path: str) -> DataFrame:
+    """The strongest 2000 word collocations of each language."""
+    return mine_collocations(load(spark, path, "documents"), min_count=100, max_words=5, covered_percent=100, top=2000)
+
+
+def unrepeated_texts(spark: SparkSession, path: str) -> DataFrame:
+    """How much of each document repeats 50 or more words of an earlier one, and a digest of the rest."""
+    left = remove_repeats(load(spark, path, "documents"), window_words=50)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"), "passages")
