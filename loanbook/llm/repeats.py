@@ -75,7 +75,7 @@ def _paths(window: int, repeated):
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, firsts, sizes, keys, edges = [], [], [], [], []
+            rows, shared, firsts, sizes, keys, edges = [], [], [], [], [], []
             for row, runs, marks in _read(batch, window):
                 known = may_contain(repeated.value, marks)
                 if not known.any():
@@ -88,6 +88,7 @@ def _paths(window: int, repeated):
                 offsets = np.append(0, np.cumsum(ends - cuts)) * 16
                 whole = runs.hashes(cuts, ends + window - 1).T.tobytes()
                 rows += [row] * len(cuts)
+                shared.append(marks[cuts])
                 firsts.append(cuts)
                 sizes.append(ends - cuts)
                 keys += [whole[i:i + 16] for i in range(0, len(whole), 16)]
@@ -95,43 +96,66 @@ def _paths(window: int, repeated):
             if rows:
                 taken = batch.select(["place", "digest"]).take(pa.array(rows))
                 yield pa.RecordBatch.from_arrays(
-                    [*taken.columns, pa.array(np.concatenate(firsts), pa.int32()), pa.array(np.concatenate(sizes), pa.int32()),
-                     pa.array(keys, pa.binary()), pa.array(edges, pa.binary())],
-                    names=["place", "digest", "first", "windows", "path", "edges"])
+                    [*taken.columns, pa.array(np.concatenate(shared)), pa.array(np.concatenate(firsts), pa.int32()),
+                     pa.array(np.concatenate(sizes), pa.int32()), pa.array(keys, pa.binary()), pa.array(edges, pa.binary())],
+                    names=["place", "digest", "mark", "first", "windows", "path", "edges"])
 
     return found
 
 
+def _open(chosen):
+    """The single windows of the chosen paths."""
+
+    def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(pa.array(may_contain(chosen.value, batch.column("key").to_numpy())))
+            edges = batch.column("edges").to_pylist()
+            sizes = np.array([len(e) // 16 for e in edges], np.int64)
+            rows = np.repeat(np.arange(len(edges)), sizes)
+            steps = np.arange(len(rows)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            taken = batch.select(["place", "digest"]).take(pa.array(rows))
+            halves = np.frombuffer(b"".join(edges), np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays(
+                [*taken.columns, pa.array(batch.column("first").to_numpy()[rows] + steps, pa.int32()),
+                 pa.array(halves[:, 0].copy()), pa.array(halves[:, 1].copy())], names=["place", "digest", "first", "high", "low"])
+
+    return opened
+
+
 def repeated_runs(texts: DataFrame, window: int) -> DataFrame:
     """Runs of words that also start in an earlier place: ``place, digest, first, n, source``.
 
     ``texts`` has ``place``, which orders documents, ``digest`` and ``text``.
     Every window of words is an edge of a De Bruijn graph. Neighbouring windows
-    that share a mark form a path. Windows that no other document can have are
-    left out first, by a filter over the repeated marks. Equal paths are then
-    joined, and only those of the first document are opened to compare single
-    windows, so many copies of a text cost one. ``source`` tells the first place and the
-    word where the same words start.
+    that share a mark form a path; those whose mark no other document has are
+    left out by a filter. Equal paths are then joined as wholes. Only where a
+    mark leads to different paths does the graph branch; there the first document
+    of each path is opened and its single windows are joined. So many copies of
+    a text cost one, and text without branches is never opened. ``source`` tells
+    the first place and the word where the same words start.
     """
     spark = texts.sparkSession
     place = texts.schema["place"].dataType.simpleString()
     marks = texts.select("text").mapInArrow(_marks(window), "mark long").groupBy("mark").count().filter("count > 1")
     repeated = spark.sparkContext.broadcast(fit_filter(marks.select("mark")))
-    paths = save_step(texts.mapInArrow(_paths(window, repeated),
-                                       f"place {place}, digest long, first int, windows int, path binary, edges binary"), "paths")
+    paths = save_step(
+        texts.mapInArrow(_paths(window, repeated),
+                         f"place {place}, digest long, mark long, first int, windows int, path binary, edges binary")
+        .withColumn("key", F.xxhash64(F.monotonically_increasing_id())), "paths")
     source = F.struct("place", "first")
-    origins = save_step(paths.groupBy("path").agg(F.min(source).alias("source")), "path-origins")
-    traced = paths.join(origins, "path")
+    origins = save_step(paths.groupBy("path", "mark").agg(F.min(source).alias("source")), "path-origins")
+    traced = paths.drop("edges", "mark").join(origins, "path")
     whole = traced.filter(F.col("source.place") < F.col("place")).select(
         "place", "digest", "first", (F.col("windows") + window - 1).alias("n"), "source")
-    opened = save_step(
-        traced.filter(F.col("source.place") == F.col("place"))
-        .select("place", "digest", "first", "edges", F.explode(F.sequence(F.lit(0), F.col("windows") - 1)).alias("step"))
-        .select("place", "digest", (F.col("first") + F.col("step")).alias("first"),
-                F.substring("edges", F.col("step") * 16 + 1, F.lit(16)).alias("edge")), "edges")
-    origins = save_step(opened.groupBy("edge").agg(F.min(source).alias("source"), F.max("place").alias("latest"))
+
+    branches = origins.groupBy("mark").count().filter("count > 1")
+    chosen = traced.filter(F.col("source.place") == F.col("place")).join(branches, "mark", "left_semi").select("key")
+    edges = save_step(paths.select("place", "digest", "first", "edges", "key").mapInArrow(
+        _open(spark.sparkContext.broadcast(fit_filter(chosen))),
+        f"place {place}, digest long, first int, high long, low long"), "edges")
+    origins = save_step(edges.groupBy("high", "low").agg(F.min(source).alias("source"), F.max("place").alias("latest"))
                         .filter(F.col("source.place") < F.col("latest")).drop("latest"), "edge-origins")
-    single = opened.join(origins, "edge").filter(F.col("source.place") < F.col("place"))
+    single = edges.join(origins, ["high", "low"]).filter(F.col("source.place") < F.col("place"))
     return whole.unionByName(single.select("place", "digest", "first", F.lit(window).alias("n"), "source"))
 
 
