@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import pandas as pd
 import zstandard
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.session import save_step
@@ -30,11 +30,12 @@ RECORDS = ("id string, url string, record_type string, payload binary, payload_b
            "payload_digest string, refers_to string")
 
 
-def format_record(id: str, url: str | None, payload: bytes, digest: str, refers_to: str | None, date: str) -> bytes:
+def format_record(id: str | None, url: str | None, payload: bytes, digest: str, refers_to: str | None, date: str) -> bytes:
     """One WARC record: a response with its payload, or a revisit that names the record having it."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=UTF-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     body = http if refers_to is not None else http + payload
-    header = [("WARC-Type", "response" if refers_to is None else "revisit"), ("WARC-Record-ID", f"<urn:page:{id}>"),
+    name = f"<urn:sha256:{digest}>" if id is None else f"<urn:page:{id}>"
+    header = [("WARC-Type", "response" if refers_to is None else "revisit"), ("WARC-Record-ID", name),
               ("WARC-Date", date), ("WARC-Payload-Digest", f"sha256:{digest}"),
               ("Content-Type", "application/http; msgtype=response"), ("Content-Length", str(len(body)))]
     if url is not None:
@@ -54,7 +55,7 @@ def parse_record(record: bytes) -> dict:
         raise ValueError(f"damaged payload in record {fields['WARC-Record-ID']}")
 
     def page(name: str) -> str | None:
-        return fields[name][len("<urn:page:"):-1] if name in fields else None
+        return fields[name][len("<urn:page:"):-1] if fields.get(name, "").startswith("<urn:page:") else None
 
     return {"id": page("WARC-Record-ID"), "url": fields.get("WARC-Target-URI"), "record_type": fields["WARC-Type"],
             "payload": None if revisit else payload, "payload_bytes": int(re.search(rb"Content-Length: (\d+)", http)[1]),
@@ -118,14 +119,22 @@ def read_archive(path: str) -> Iterator[bytes]:
             yield b"".join(parts)
 
 
+def qualified(spark: SparkSession, folder: str) -> str:
+    """``folder`` as a URI: a path without a scheme lies in the session's default file system, as for Spark's own readers."""
+    if re.match(r"[a-z][a-z0-9+.-]*:", folder):
+        return folder
+    store = spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS").rstrip("/")
+    return f"{'file://' if store == 'file:' else store}{folder}"
+
+
 def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url", payload_col: str = "html",
                    date: str = "1970-01-01T00:00:00Z", min_revisit_bytes: int = 100, max_bytes: int = 1 << 30) -> DataFrame:
-    """Write every page to archives in ``folder``, a URI that executors can reach; returns ``path, records``.
+    """Write every page to archives in ``folder``, which executors can reach; returns ``path, records``.
 
     Of pages with equal payloads of ``min_revisit_bytes`` or more, the one with the
     smallest id is stored whole and the others refer to it. Payloads are text in
-    UTF-8; null counts as empty. A null url is left out. Rows that repeat an id
-    are each written. Other columns are ignored; no rows, no archives.
+    UTF-8; null counts as empty. A null url is left out, and a record without an
+    id is named by its payload's digest. Rows that repeat an id are each written. Other columns are ignored; no rows, no archives.
 
     Each task streams its rows into archives of up to ``max_bytes``. Only archives
     of tasks that finished are listed, so a file left by a lost executor is never read.
@@ -133,17 +142,18 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     payload = F.coalesce(F.col(payload_col), F.lit("")).cast("binary")
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), payload.alias("payload")).withColumn(
         "digest", F.sha2("payload", 256))
-    repeated = (rows.filter(F.octet_length("payload") >= min_revisit_bytes).groupBy("digest")
-                .agg(F.min("id").alias("first"), F.count("*").alias("n")).filter("n > 1").select("digest", "first"))
+    repeated = save_step(rows.filter(F.octet_length("payload") >= min_revisit_bytes).groupBy("digest")
+                .agg(F.min("id").alias("first"), F.count("*").alias("n")).filter("n > 1").select("digest", "first"), "repeated-payloads")
     records = rows.join(repeated, "digest", "left").select(
         F.col("id").cast("string"), "url", "payload", "digest",
-        F.when(F.col("first") != F.col("id"), F.col("first").cast("string")).alias("refers_to"))
+        F.when(F.col("first").isNotNull() & ~F.col("first").eqNullSafe(F.col("id")), F.col("first").cast("string")).alias("refers_to"))
+    target = qualified(pages.sparkSession, folder.rstrip("/"))
 
     def written(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         lines = (format_record(*row, date) for rows in batches
                  for row in rows.astype(object).where(rows.notna(), None).itertuples(index=False, name=None))
         while True:
-            path = f"{folder.rstrip('/')}/{uuid.uuid4().hex}.warc.zst"
+            path = f"{target}/{uuid.uuid4().hex}.warc.zst"
             count = write_archive(path, lines, max_bytes)
             if not count:
                 return
@@ -155,7 +165,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
 def read_archives(archives: DataFrame) -> DataFrame:
     """All records of the archives named in ``path``; see ``RECORDS``.
 
-    Ids are strings. A revisit has no payload but the size and digest of the one
+    Ids are strings, null where a page had none. A revisit has no payload but the size and digest of the one
     it refers to. Payloads are checked against their digests.
     """
 
