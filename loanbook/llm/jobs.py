@@ -7,17 +7,21 @@ from pyspark.sql import functions as F
 
 from loanbook.llm.decontaminate import find_items
 from loanbook.llm.language import identify_languages
-from loanbook.llm.mixing import mix_sources, source_targets, word_count
+from loanbook.llm.mixing import bounded_rows, mix_sources, source_targets, word_count
 from loanbook.llm.phrases import mine_collocations
 from loanbook.llm.quality_rules import score_quality
 from loanbook.llm.repeats import remove_repeats
 from loanbook.llm.simhash import near_duplicates
 from loanbook.llm.toxicity import score_toxicity
+from loanbook.llm.url_reputation import filter_urls
 from loanbook.llm.warc import read_archives, write_archives
 from loanbook.session import fresh_dir, save_step
 
 #: Weights that the sources take in turn, the words to take as a share of all, and the most uses of one document.
 MIX_WEIGHTS, MIX_SHARE, MIX_REPEATS = (5, 2, 1), 1.5, 2
+#: Standing rules for hosts and paths, and the share of marks in a page's visible text above which it is bad.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+BAD_MARKS = 0.03
 #: Scores from which a document counts as good, and as toxic.
 GOOD_SCORE, TOXIC_SCORE = 0.3, 0.5
 
@@ -44,6 +48,22 @@ def benchmark_overlap(spark: SparkSession, path: str) -> DataFrame:
                         (F.col("found.n_hit") > 0).alias("contaminated"), "found.passages")
 
 
+def page_outcomes(pages: DataFrame) -> DataFrame:
+    """``url, bad``: whether a page's visible text is full of marks, as low-quality documents are.
+
+    Only what a page shows counts, never its url, so that hosts are judged by their pages.
+    """
+    text = F.regexp_replace(F.regexp_replace("html", r"(?s)<(script|style)\b.*?</\1>", ""), "<[^>]*>|&[a-z]+;", "")
+    marks = F.length(text) - F.length(F.translate(text, "#$%&*!|", ""))
+    return pages.select("url", (marks > BAD_MARKS * F.length(text)).alias("bad"))
+
+
+def url_verdicts(spark: SparkSession, path: str) -> DataFrame:
+    """Every page's verdict: by the standing rules, else by how often its host's pages are bad."""
+    pages = load(spark, path, "pages")
+    return filter_urls(pages, page_outcomes(pages), URL_RULES)
+
+
 def quality_scores(spark: SparkSession, path: str) -> DataFrame:
     """Quality of every document, learnt from four fifths of the labelled ones."""
     labels = load(spark, path, "labels").filter(fold(5) != 0).select("doc_id", F.col("quality").alias("label"))
@@ -67,7 +87,7 @@ def language_predictions(spark: SparkSession, path: str) -> DataFrame:
 
 def mix_documents(sized: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """Documents with their ``size`` in words, mixed to the standing weights: adds ``source_size``, ``target`` and ``taken``."""
-    sizes = {r["source"]: r["words"] for r in sized.groupBy("source").agg(F.sum("size").alias("words")).collect()}
+    sizes = {r["source"]: r["words"] for r in bounded_rows(sized.groupBy("source").agg(F.sum("size").alias("words")))}
     targets = source_targets(sizes, MIX_WEIGHTS, MIX_SHARE, MIX_REPEATS)
     mixed = mix_sources(sized.withColumn("sources", F.array("source")), {s: round(t) for s, t in targets.items()},
                         id_col=id_col, max_repeats=MIX_REPEATS).drop("sources")

@@ -103,6 +103,14 @@ def cheapest_flow(patterns: Mapping[tuple, int], quotas: Mapping[str | None, int
     return taken
 
 
+def bounded_rows(rows: DataFrame, most: int = 100_000) -> list:
+    """All ``rows``; more than ``most`` are an error, since the flow is planned in one place."""
+    found = rows.limit(most + 1).collect()
+    if len(found) > most:
+        raise ValueError(f"more than {most} different sources or sets of sources: group them before mixing")
+    return found
+
+
 def mix_sources(docs: DataFrame, quotas: Mapping[str | None, int], id_col: str = "doc_id", size_col: str = "size",
                 sources_col: str = "sources", max_repeats: int = 2, seed: int = 0) -> DataFrame:
     """``docs`` with ``taken``: how many of a document's words the mix uses, repeats counted.
@@ -126,7 +134,7 @@ def mix_sources(docs: DataFrame, quotas: Mapping[str | None, int], id_col: str =
         F.coalesce(F.col(size_col), F.lit(0)).cast("long").alias("_size"),
         F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col)), 64 - bits).alias("_place"))
     places = save_step(rows.drop("doc"), "mix-places")
-    words = {r["_pattern"]: r["words"] for r in places.groupBy("_pattern").agg(F.sum("_size").alias("words")).collect()}
+    words = {r["_pattern"]: r["words"] for r in bounded_rows(places.groupBy("_pattern").agg(F.sum("_size").alias("words")))}
     usable = {p: tuple(s for s in json.loads(p) if s in quotas) for p, n in sorted(words.items()) if n}
     by_pattern: dict[tuple, int] = {}
     for p, sources in usable.items():

@@ -15,6 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from loanbook.llm.sampling import bounded_sample
 from loanbook.session import save_step
@@ -65,22 +66,21 @@ def _count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def hash_of(word: bytes) -> int:
-    """A small stable number for a word."""
-    return int.from_bytes(word[:7], "little")
+    """A stable number for a word."""
+    return xxh64_intdigest(word) >> 1
 
 
-def mine_lexicon(labelled: DataFrame, min_contexts: int = 4, max_clean: float = 0.02, size: int = 20_000) -> list[bytes]:
+def mine_lexicon(labelled: DataFrame, min_contexts: int = 4, max_clean: float = 0.02) -> list[bytes]:
     """Words and word beginnings that mark toxic texts.
 
     ``labelled`` has ``text`` and ``label`` (1 toxic, 0 clean). A term qualifies
     by standing after at least ``min_contexts`` different words in toxic texts, so
     copies of one text count once, and in at most ``max_clean`` times as many
-    clean texts. The ``size`` terms with the most contexts are kept.
+    clean texts. ``labelled`` is a bounded sample, which also bounds the lexicon.
     """
     counted = (labelled.mapInPandas(_count_terms, "term binary, context long, clean long").groupBy("term")
                .agg(F.count_distinct("context").alias("contexts"), F.sum("clean").alias("clean"))
-               .filter((F.col("contexts") >= min_contexts) & (F.col("clean") <= max_clean * F.col("contexts")))
-               .orderBy(F.desc("contexts"), "term").limit(size))
+               .filter((F.col("contexts") >= min_contexts) & (F.col("clean") <= max_clean * F.col("contexts"))))
     return [bytes(row.term) for row in counted.collect()]
 
 
@@ -148,7 +148,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
 
     ``labels`` has the id and ``label`` (1 toxic, 0 clean; others are skipped) of
     the documents to learn from, of which about ``fit_rows`` are used. A quarter
-    of them calibrates the trees fitted to the rest. Only the text enters the
+    of them calibrates the trees; the rest give the lexicon and fit the trees. Only the text enters the
     score. Null and empty texts have features of zero and are scored like any
     other; with labels of one kind only, every score is their share (one half
     without labels). Repeated rows stay repeated; other columns are ignored.
@@ -156,10 +156,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     known = labels.filter("label in (0, 1)").select(F.col(id_col).alias("id"), F.col("label").cast("double").alias("label"))
     learnt = save_step(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
                        .join(bounded_sample(known, F.col("id"), fit_rows), "id"), "labelled-texts")
-    lexicon = mine_lexicon(learnt)
+    calibrates = F.pmod(F.xxhash64("id"), F.lit(4)) == 0
+    lexicon = mine_lexicon(learnt.filter(~calibrates))
     measured = save_step(measure_texts(docs, id_col, text_col, lexicon), "toxicity-features")
     examples = measured.join(learnt.select("id", "label"), "id").select(
-        "label", (F.pmod(F.xxhash64("id"), F.lit(4)) == 0).alias("calibrates"), *[F.col("features")[i].alias(n) for i, n in enumerate(FEATURES)])
+        "label", calibrates.alias("calibrates"), *[F.col("features")[i].alias(n) for i, n in enumerate(FEATURES)])
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="vector")
     examples = save_step(examples, "toxicity-examples")
     kinds = {(r.calibrates, r.label) for r in examples.select("calibrates", "label").distinct().collect()}

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from loanbook.llm import jobs
 from loanbook.llm.url_reputation import (domain_suffix, filter_urls, host_reputation, matching_rule, registered_domain,
                                          url_host, url_path)
 
@@ -54,3 +55,50 @@ def test_hosts_far_above_the_overall_rate_are_blocked(spark):
     pages = spark.createDataFrame([(host, f"http://h{host}.example/x") for host in range(20)], "page_id long, url string")
     found = filter_urls(pages, spark.createDataFrame(outcomes, "url string, bad boolean"), {})
     assert [r.page_id for r in found.filter("verdict = 'block'").collect()] == [0]
+
+
+def plain_posteriors(counts: dict[str, tuple[int, int]], parents: dict[str, float]) -> dict[str, tuple[float, float]]:
+    """Posterior rate and lower bound of each name from its ``(pages, bad pages)`` and its parent's rate."""
+    seen = {k: (n, bad, parents[k]) for k, (n, bad) in counts.items()}
+    spread = sum(n * (bad / n - p) ** 2 for n, bad, p in seen.values() if n)
+    sampling = sum(p * (1 - p) for n, _, p in seen.values() if n)
+    repeated = sum((n - 1) * p * (1 - p) for n, _, p in seen.values() if n)
+    alike = min(max((spread - sampling) / repeated if repeated else 1.0, 1e-4), 1.0)
+    weight = max(1 / alike - 1, 1.0)
+    result = {}
+    for name, (n, bad, p) in seen.items():
+        a, b = bad + weight * p, n - bad + weight * (1 - p)
+        result[name] = a / (a + b), max(a / (a + b) - 1.645 * (a * b / ((a + b) ** 2 * (a + b + 1))) ** 0.5, 0.0)
+    return result
+
+
+def test_given_hosts_are_judged_by_their_pages_alone(spark, sf001):
+    outcomes = jobs.page_outcomes(jobs.load(spark, sf001, "pages")).select(url_host(F.col("url")).alias("host"), "bad").collect()
+    hosts = {}
+    for r in outcomes:
+        n, bad = hosts.get(r.host, (0, 0))
+        hosts[r.host] = n + (r.bad is not None), bad + bool(r.bad)
+
+    def joined(counts, parent):
+        total = {}
+        for name, (n, bad) in counts.items():
+            a, b = total.get(parent[name], (0, 0))
+            total[parent[name]] = a + n, b + bad
+        return total
+
+    names = spark.createDataFrame([(h,) for h in hosts], "h string").select("h", registered_domain(F.col("h")).alias("d"))
+    of_host = {r.h: r.d for r in names.collect()}
+    of_domain = {r.d: r.s for r in names.select("d", domain_suffix(F.col("d")).alias("s")).collect()}
+    domains = joined(hosts, of_host)
+    suffixes = joined(domains, of_domain)
+    overall = (sum(bad for _, bad in hosts.values()) + 0.5) / (sum(n for n, _ in hosts.values()) + 1)
+    by_suffix = plain_posteriors(suffixes, dict.fromkeys(suffixes, overall))
+    by_domain = plain_posteriors(domains, {d: by_suffix[of_domain[d]][0] for d in domains})
+    expected = plain_posteriors(hosts, {h: by_domain[of_host[h]][0] for h in hosts})
+    found = jobs.url_verdicts(spark, sf001).collect()
+    assert len(found) == len(outcomes)
+    for r in found:
+        rate, lower = expected[r.host]
+        assert abs(r.bad_rate - rate) < 1e-9 and abs(r.bad_rate_lower - lower) < 1e-9
+        blocked = r.bad_rate_lower > min(0.5, 2 * overall)
+        assert r.verdict == (jobs.URL_RULES[r.rule] if r.rule else "block" if blocked else "allow")
