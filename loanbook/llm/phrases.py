@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
-from itertools import count
+from collections.abc import Iterable, Iterator
+from itertools import count, repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh32_intdigest, xxh64_intdigest
 
 from loanbook.llm.keyfilter import fit_filter, may_contain
 from loanbook.session import save_step
@@ -20,9 +21,9 @@ END = b"\xff"
 #: Maps A-Z to a-z, the marks that end a piece to ``END``, and a tab to a space.
 PIECES = bytes(255 if b in b".,;:!?\n\x0b\x0c\r" else 32 if b == 9 else b for b in range(256)).lower()
 #: Text in one block of the occurrence relation, and text split into words at once.
-BLOCK_BYTES, SPLIT_BYTES = 32 << 20, 2 << 20
+BLOCK_BYTES, SPLIT_BYTES = 8 << 20, 2 << 20
 
-RELATION = "lang string, phrases array<binary>, counts array<long>, places binary"
+RELATION = "lang string, total long, phrases array<binary>, places binary"
 
 
 def _blocks(texts: pa.Array, size: int) -> Iterator[pa.Array]:
@@ -36,11 +37,34 @@ def _blocks(texts: pa.Array, size: int) -> Iterator[pa.Array]:
         start = stop
 
 
-def _row(lang: str, phrases: list[bytes], counts: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
+def _row(lang: str, phrases: list[bytes], places: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([
-        pa.array([lang]), pa.ListArray.from_arrays([0, len(phrases)], pa.array(phrases, pa.binary())),
-        pa.ListArray.from_arrays([0, len(phrases)], pa.array(counts, pa.int64())),
-        pa.array([places.astype(np.int32).tobytes()], pa.binary())], names=["lang", "phrases", "counts", "places"])
+        pa.array([lang]), pa.array([int((places >= 0).sum())]), pa.ListArray.from_arrays([0, len(phrases)], pa.array(phrases, pa.binary())),
+        pa.array([places.astype(np.int32).tobytes()], pa.binary())], names=["lang", "total", "phrases", "places"])
+
+
+def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each phrase stands in each block."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            phrases = batch.column("phrases")[i].values
+            places = np.frombuffer(batch.column("places")[i].as_buffer(), np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("lang").take(pa.array(np.full(len(phrases), i))), phrases,
+                 pa.array(np.bincount(places[places >= 0], minlength=len(phrases)))], names=["lang", "phrase", "n"])
+
+
+def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keys = phrase_keys(batch.column("lang").to_pylist(), batch.column("phrase").to_pylist())
+        yield pa.RecordBatch.from_arrays([pa.array(keys)], names=["key"])
+
+
+def phrase_keys(langs: Iterable[str], phrases: list[bytes]) -> np.ndarray:
+    """Hashes of phrases in their languages."""
+    salts = {}
+    return np.fromiter((xxh64_intdigest(p, salts.get(lang) or salts.setdefault(lang, xxh32_intdigest(lang) + 1))
+                        for lang, p in zip(langs, phrases)), np.uint64, len(phrases)).view(np.int64)
 
 
 def _read_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,8 +80,7 @@ def _read_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     words = END.join(part.to_pylist() + [b""]).translate(PIECES).replace(END, b" \xff ").split()
                     places.append(np.fromiter(map(codes.__getitem__, words), np.int32, len(words)))
                 del codes[END]
-                joined = np.concatenate(places)
-                yield _row(lang, list(codes), np.bincount(joined[joined >= 0], minlength=len(codes)), joined)
+                yield _row(lang, list(codes), np.concatenate(places))
 
 
 def _extend(frequent):
@@ -66,19 +89,18 @@ def _extend(frequent):
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                phrases = batch.column("phrases")[i].values.to_pylist()
-                keys = batch.column("keys")[i].values.to_numpy(zero_copy_only=False)
+                lang, phrases = batch.column("lang")[i].as_py(), batch.column("phrases")[i].values.to_pylist()
                 places = np.frombuffer(batch.column("places")[i].as_buffer(), np.int32)
-                alive = np.append(may_contain(frequent.value, keys), False)[places]
+                alive = np.append(may_contain(frequent.value, phrase_keys(repeat(lang), phrases)), False)[places]
                 starts = np.flatnonzero(alive[:-1] & alive[1:])
                 pairs = places[starts].astype(np.int64) * len(phrases) + places[starts + 1]
-                found, group, counts = np.unique(pairs, return_inverse=True, return_counts=True)
+                found, group = np.unique(pairs, return_inverse=True)
                 first, second = np.divmod(found, max(1, len(phrases)))
                 last = [p[p.rfind(b" ") + 1:] for p in phrases]
                 longer = [phrases[a] + b" " + last[b] for a, b in zip(first.tolist(), second.tolist())]
                 extended = np.full(len(places), -1, np.int32)
                 extended[starts] = group
-                yield _row(batch.column("lang")[i].as_py(), longer, counts, extended)
+                yield _row(lang, longer, extended)
 
     return joined
 
@@ -95,18 +117,16 @@ def frequent_phrases(docs: DataFrame, min_count: int, max_words: int) -> tuple[D
     """
     spark = docs.sparkSession
     relation = save_step(docs.mapInArrow(_read_words, RELATION), "occurrences-1")
-    totals = relation.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)).alias("total"))
+    totals = relation.groupBy("lang").agg(F.sum("total").alias("total"))
     found = None
     for words in range(1, max_words + 1):
-        counted = relation.select("lang", F.explode(F.arrays_zip("phrases", "counts")).alias("group"))
-        level = save_step(counted.groupBy("lang", F.col("group.phrases").alias("phrase")).agg(F.sum("group.counts").alias("n"))
-                          .filter(F.col("n") >= min_count), f"frequent-{words}")
+        level = save_step(relation.mapInArrow(_counts, "lang string, phrase binary, n long").groupBy("lang", "phrase")
+                          .agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count), f"frequent-{words}")
         rows = level.select("lang", F.col("phrase").cast("string").alias("phrase"), F.lit(words).alias("words"), "n")
         found = rows if found is None else found.unionByName(rows)
         if words < max_words:
-            frequent = spark.sparkContext.broadcast(fit_filter(level.select(F.xxhash64("lang", "phrase"))))
-            keyed = relation.withColumn("keys", F.transform("phrases", lambda p: F.xxhash64("lang", p)))
-            relation = keyed.mapInArrow(_extend(frequent), RELATION)
+            frequent = spark.sparkContext.broadcast(fit_filter(level.mapInArrow(_keys, "key long")))
+            relation = relation.mapInArrow(_extend(frequent), RELATION)
             if words + 1 < max_words:
                 relation = save_step(relation, f"occurrences-{words + 1}")
     return found, totals
