@@ -24,6 +24,15 @@ from loanbook.session import save_step
 
 #: The column that numbers the rows between the first stage and the last.
 ROW = "row_key"
+#: The columns that the last stage adds.
+MIX = ("size", "source_size", "target", "taken")
+#: What a document's own column is called where it has the name of one of those above.
+OWN = "document_"
+
+
+def _set_aside(docs: DataFrame, names: tuple[str, ...]) -> DataFrame:
+    """``docs`` with its own columns of these names called ``OWN`` and the name."""
+    return docs.withColumnsRenamed({c: OWN + c for c in docs.columns if c.lower() in names})
 
 
 def _keep(docs: DataFrame, rows: DataFrame) -> DataFrame:
@@ -33,6 +42,7 @@ def _keep(docs: DataFrame, rows: DataFrame) -> DataFrame:
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove documents without letters and those far from every known language, and number the others."""
+    docs = _set_aside(docs, (ROW,))
     found = nearest_language(fit_languages(docs), "text", docs)
     return docs.filter(~found["rejected"]).withColumn(ROW, F.monotonically_increasing_id())
 
@@ -53,13 +63,18 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove documents that repeat 10 or more words in a row of a benchmark item."""
-    found = find_items(docs, jobs.load(spark, sf_dir, "benchmark"), window_words=10)
-    return found.filter("found.n_hit = 0").select(docs.columns)
+    whole = docs.select(F.struct("*").alias("document"), "text")
+    found = find_items(whole, jobs.load(spark, sf_dir, "benchmark"), window_words=10)
+    return found.filter("found.n_hit = 0").select("document.*")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add how many words to take of each document so that sources meet their targets."""
-    sized = docs.withColumn("size", word_count(F.col("text"))).withColumn(ROW, F.xxhash64("doc_id", "text"))
+    """Add how many words to take of each document so that sources meet their targets.
+
+    A document's own columns called like those in ``MIX`` are kept, with ``OWN`` before the name.
+    """
+    sized = (_set_aside(docs.drop(ROW), MIX).withColumn("size", word_count(F.col("text")))
+             .withColumn(ROW, F.xxhash64("doc_id", "text")))
     return jobs.mix_documents(sized, id_col=ROW).drop(ROW)
 
 
