@@ -8,16 +8,17 @@ Two searches, both exact over all keys:
   come from an equi-join on deletion variants; Spark's bounded
   ``levenshtein`` then confirms the distance.
 * :func:`typo_pairs` ranks pairs by the Ratcliff/Obershelp ratio
-  ``2M / (len a + len b)``. A ratio of at least t needs M >= L* =
-  ceil(t (len a + len b) / 2) matched characters, and matched characters form
-  a common subsequence, so both keys reduce to one common string of length
-  exactly L*. Candidates come from an equi-join on (lengths, variant); the
-  exact ratio is scored on the candidates only, in an Arrow-batched UDF.
-
-Variants keep all but a few characters, so join blocks stay small even
-when many keys share a bank code or date. The join runs on a 64-bit hash of
-each variant; a collision only adds a candidate, which the exact check
-then rejects.
+  ``2M / (len a + len b)``, best pairs first: close pairs are searched with a
+  high threshold, and only left keys without one are searched further down.
+  ``M`` matched characters lie in few unbroken runs, so a pair above a
+  threshold shares a known number of short substrings. Candidates come from an
+  equi-join on the rarest substrings of both keys, of which such a pair must
+  share one; what many keys have in common, like a bank code or a date, is not
+  joined on. The exact ratio is scored on candidates that share enough
+  substrings, in an Arrow-batched UDF.
+
+The first search joins on 64-bit hashes; a collision only adds a candidate,
+which the exact check then rejects.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanbook.functions.numeric import r3
-from loanbook.session import shared_dir, spread
+from loanbook.session import save_step, shared_dir, spread
 
 
 def _delete_at(s: Column, i: Column) -> Column:
@@ -99,38 +100,93 @@ def _ratio_udf(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([ratcliff_obershelp(x, y) for x, y in zip(a, b)], dtype="float64")
 
 
-def _target_length(la: int, lb: int, threshold: float) -> int:
-    return math.ceil(threshold * (la + lb) / 2 - 1e-9)
+#: Thresholds searched before the one asked for, best pairs first.
+CLOSE = (0.95, 0.9)
+#: Longest substrings to join on.
+LONGEST = 4
+
+
+def _shared_substrings(la: int, lb: int, threshold: float) -> tuple[int, int] | None:
+    """Length of the substrings to join keys of two lengths on, and how many a pair above the threshold shares.
+
+    Null when no pair of these lengths can reach the threshold. Such a pair has
+    at least ``matched`` characters in common and ``la + lb - 2 * matched`` others,
+    each of which breaks the matched characters into one more run at most.
+    """
+    matched = math.ceil(threshold * (la + lb) / 2 - 1e-9)
+    if not 0 < matched <= min(la, lb):
+        return None
+    runs = la + lb - 2 * matched + 1
+    return next((q, matched - runs * (q - 1)) for q in range(LONGEST, 0, -1) if q == 1 or matched - runs * (q - 1) >= 3)
+
+
+def _substrings(keys: DataFrame, plan: DataFrame) -> DataFrame:
+    """``keys`` once for each substring length ``q`` they need, with ``parts``: their substrings, repeats numbered."""
+    wanted = keys.join(F.broadcast(plan), ["right", "size"])
+    cut = F.transform(F.sequence(F.lit(1), F.col("size") - F.col("q") + 1), lambda i: F.substring("key", i, F.col("q")))
+    return wanted.withColumn("cut", cut).withColumn("parts", F.transform(
+        "cut", lambda part, i: F.concat(part, F.lit("#"), F.size(F.filter(F.slice("cut", 1, i + 1), lambda x: x == part))))).drop("cut")
+
+
+def _pairs_above(keys: DataFrame, threshold: float) -> DataFrame | None:
+    """``left_key, right_key, sim`` for all pairs with a ratio of ``threshold`` or more; ``keys`` has ``right, key, size``."""
+    spark = keys.sparkSession
+    # One row for each side and length of a key: as many as there are lengths, whatever the number of keys.
+    sizes = keys.select("right", "size").distinct().collect()
+    plan, prefixes = [], {}
+    for la in sorted(r["size"] for r in sizes if not r["right"]):
+        for lb in sorted(r["size"] for r in sizes if r["right"]):
+            if shared := _shared_substrings(la, lb, threshold):
+                q, common = shared
+                plan.append((la, lb, q, common))
+                for side, size in ((False, la), (True, lb)):
+                    prefixes[side, size, q] = max(prefixes.get((side, size, q), 0), size - q + 1 - common + 1)
+    if not plan:
+        return None
+    wanted = spark.createDataFrame([(*k, n) for k, n in prefixes.items()], "right boolean, size int, q int, prefix int")
+    cut = _substrings(keys, wanted)
+    every = cut.select("right", "key", "size", "q", "prefix", F.explode("parts").alias("part"))
+    rarity = save_step(every.groupBy("q", "part").agg(F.count("*").alias("n")), "typo-rarity")
+    ranked = save_step(
+        every.join(rarity, ["q", "part"]).groupBy("right", "key", "size", "q", "prefix")
+        .agg(F.transform(F.array_sort(F.collect_list(F.struct("n", "part"))), lambda x: x["part"]).alias("parts")), "typo-keys")
+
+    def side(right: bool, name: str) -> DataFrame:
+        rare = F.slice("parts", 1, F.col("prefix"))
+        return ranked.filter(F.col("right") == right).select(
+            F.col("key").alias(f"{name}_key"), F.col("size").alias(f"{name}_size"), "q", F.col("parts").alias(f"{name}_parts"),
+            rare.alias(f"{name}_rare"), F.explode(rare).alias("part"))
+
+    lengths = F.broadcast(spark.createDataFrame(plan, "left_size int, right_size int, q int, common int"))
+    met = (side(False, "left").join(side(True, "right"), ["q", "part"]).join(lengths, ["left_size", "right_size", "q"])
+           .filter((F.element_at(F.array_intersect("left_rare", "right_rare"), 1) == F.col("part"))
+                   & (F.size(F.array_intersect("left_parts", "right_parts")) >= F.col("common"))))
+    return (spread(met.select("left_key", "right_key")).withColumn("sim", _ratio_udf("left_key", "right_key"))
+            .filter(F.col("sim") >= threshold - 1e-12))
 
 
 def typo_pairs(left_keys: DataFrame, right_keys: DataFrame, threshold: float = 0.85,
                limit: int | None = 50) -> DataFrame:
     """For each left key the most similar right key with ratio >= ``threshold``
-    (ties to the smaller right key); the ``limit`` best pairs, ties by left key."""
-    left = _settled(left_keys.select(F.col("key").alias("left_key")).distinct()).withColumn("la", F.length("left_key"))
-    right = _settled(right_keys.select(F.col("key").alias("right_key")).distinct()).withColumn("lb", F.length("right_key"))
-    # The key lengths present on each side: at most one row per distinct length.
-    la_values = [r[0] for r in left.select("la").distinct().collect()]
-    lb_values = [r[0] for r in right.select("lb").distinct().collect()]
-    pairs = [(la, lb, _target_length(la, lb, threshold)) for la in la_values for lb in lb_values]
-    pairs = [(la, lb, t) for la, lb, t in pairs if 0 < t <= min(la, lb)]
-    if not pairs:
-        return left.select("left_key", F.col("left_key").alias("right_key"),
-                           F.lit(0.0).alias("similarity")).limit(0)
-    spark = left.sparkSession
-    plan = spark.createDataFrame(pairs, "pla int, plb int, target int")
-    lplan = left.join(F.broadcast(plan), F.col("la") == F.col("pla")).select(
-        "left_key", "pla", "plb", (F.col("la") - F.col("target")).alias("_d"))
-    rplan = right.join(F.broadcast(plan), F.col("lb") == F.col("plb")).select(
-        "right_key", "pla", "plb", (F.col("lb") - F.col("target")).alias("_d"))
-    lv = deletion_variants(lplan, "left_key", "_d", False).select(
-        "left_key", "pla", "plb", F.xxhash64("variant").alias("vh"))
-    rv = deletion_variants(rplan, "right_key", "_d", False).select(
-        "right_key", "pla", "plb", F.xxhash64("variant").alias("vh"))
-    cand = lv.join(rv, ["pla", "plb", "vh"]).select("left_key", "right_key").distinct()
-    scored = cand.withColumn("sim", _ratio_udf("left_key", "right_key")).filter(F.col("sim") >= threshold - 1e-12)
-    best = scored.groupBy("left_key").agg(F.min(F.struct((-F.col("sim")).alias("ns"), "right_key")).alias("b"))
-    out = best.select("left_key", F.col("b.right_key").alias("right_key"), (-F.col("b.ns")).alias("_sim"))
+    (ties to the smaller right key); the ``limit`` best pairs, ties by left key.
+
+    Null and empty keys have no partner. With a ``limit``, the search ends as soon
+    as that many left keys have a partner above the threshold searched so far.
+    """
+    sides = [k.select(F.lit(right).alias("right"), "key", F.length("key").alias("size")).filter("size > 0").distinct()
+             for right, k in ((False, left_keys), (True, right_keys))]
+    keys = save_step(spread(sides[0].unionByName(sides[1])), "typo-sides")
+    best = keys.select(F.col("key").alias("left_key"), F.col("key").alias("right_key"), F.lit(0.0).alias("sim")).limit(0)
+    for level in [*(c for c in CLOSE if c > threshold), threshold]:
+        pairs = _pairs_above(keys, level)
+        if pairs is None:
+            continue
+        found = save_step(pairs.groupBy("left_key").agg(F.min(F.struct((-F.col("sim")).alias("ns"), "right_key")).alias("b"))
+                          .select("left_key", F.col("b.right_key").alias("right_key"), (-F.col("b.ns")).alias("sim")), "typo-pairs")
+        best = best.unionByName(found)
+        if limit is not None and best.count() >= limit:
+            break
+        keys = keys.join(found.select(F.lit(False).alias("right"), F.col("left_key").alias("key")), ["right", "key"], "left_anti")
     if limit is not None:
-        out = out.orderBy(F.col("_sim").desc(), F.col("left_key").asc()).limit(int(limit))
-    return out.select("left_key", "right_key", r3("_sim").alias("similarity"))
+        best = best.orderBy(F.desc("sim"), "left_key").limit(int(limit))
+    return best.select("left_key", "right_key", r3("sim").alias("similarity"))

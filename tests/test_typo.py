@@ -38,19 +38,45 @@ def _keys():
     return left, right
 
 
-def test_ratio_search_equals_brute_force(spark):
-    left, right = _keys()
-    lk = spark.createDataFrame([(k,) for k in left], "key string")
-    rk = spark.createDataFrame([(k,) for k in right], "key string")
-    got = sorted(tuple(r) for r in typo.typo_pairs(lk, rk, 0.85, None).collect())
+def _best_by_ratio(left, right):
     expected = []
-    for a in sorted(set(left)):
-        scored = [(difflib.SequenceMatcher(None, a, b, autojunk=False).ratio(), b) for b in set(right)]
+    for a in sorted({k for k in left if k}):
+        scored = [(difflib.SequenceMatcher(None, a, b, autojunk=False).ratio(), b) for b in {k for k in right if k}]
         scored = [s for s in scored if s[0] >= 0.85]
         if scored:
             best = max(s for s, _ in scored)
-            expected.append((a, min(b for s, b in scored if s == best), round(best, 3)))
-    assert got == sorted(expected)
+            expected.append((-best, a, min(b for s, b in scored if s == best), round(best, 3)))
+    return [(a, b, s) for _, a, b, s in sorted(expected)]
+
+
+def _search(spark, left, right, limit):
+    keys = [spark.createDataFrame([(k,) for k in side], "key string") for side in (left, right)]
+    return [tuple(r) for r in typo.typo_pairs(*keys, 0.85, limit).collect()]
+
+
+def test_ratio_search_equals_brute_force(spark):
+    left, right = _keys()
+    left, right = [*left, None, "", "A", "AB", "ABC"], [*right, None, "A", "BA", "ABCD"]
+    expected = _best_by_ratio(left, right)
+    assert sorted(_search(spark, left, right, None)) == sorted(expected)
+    assert _search(spark, left, right, 5) == expected[:5]
+    assert _search(spark, left, [], None) == []
+
+
+def test_long_references_with_many_errors_equal_brute_force(spark):
+    """Made-up references of 40 characters that share a bank code and a date, with up to six errors."""
+    rng = random.Random(9)
+    left = ["HDFCR520260630" + "".join(rng.choice("0123456789") for _ in range(26)) for _ in range(80)]
+    right = []
+    for key in left:
+        chars = list(key)
+        for _ in range(rng.randint(1, 8)):
+            at = rng.randrange(len(chars))
+            chars[at:at + rng.randint(0, 1)] = rng.choice(["", "7", "-"])
+        right.append("".join(chars))
+    expected = _best_by_ratio(left, right)
+    assert len(expected) > 50
+    assert sorted(_search(spark, left, right, None)) == sorted(expected)
 
 
 def test_edit_search_equals_brute_force(spark):
