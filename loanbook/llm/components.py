@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanbook.session import save_step
+from loanbook.session import join_keys, save_step
 
 
 def _state(links: DataFrame) -> tuple:
@@ -29,10 +29,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     while state[0]:
         both = current.unionByName(current.select(F.col("b").alias("a"), F.col("a").alias("b")))
         nearest = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("low"))
-        large = (both.filter("b > a").join(nearest, "a")
+        large = (join_keys(both.filter("b > a"), nearest, "a")
                  .select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
         lowest = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = (large.join(lowest, "a").filter("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        small = (join_keys(large, lowest, "a").filter("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
                  .unionByName(lowest.select("a", F.col("low").alias("b"))).distinct())
         current = save_step(small, "links")
         previous, state = state, _state(current)

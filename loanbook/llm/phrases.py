@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import count, repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,8 @@ from loanbook.session import save_step
 END = b"\xff"
 #: Maps A-Z to a-z, the marks that end a piece to ``END``, and a tab to a space.
 PIECES = bytes(255 if b in b".,;:!?\n\x0b\x0c\r" else 32 if b == 9 else b for b in range(256)).lower()
-#: Text in one block of the occurrence relation, and text split into words at once.
-BLOCK_BYTES, SPLIT_BYTES = 8 << 20, 2 << 20
+#: Text in one block of the occurrence relation.
+BLOCK_BYTES = 2 << 20
 
 RELATION = "lang string, total long, phrases array<binary>, places binary"
 
@@ -37,21 +38,60 @@ def _blocks(texts: pa.Array, size: int) -> Iterator[pa.Array]:
         start = stop
 
 
-def _row(lang: str, phrases: list[bytes], places: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([
-        pa.array([lang]), pa.array([int((places >= 0).sum())]), pa.ListArray.from_arrays([0, len(phrases)], pa.array(phrases, pa.binary())),
-        pa.array([places.astype(np.int32).tobytes()], pa.binary())], names=["lang", "total", "phrases", "places"])
+class Block(NamedTuple):
+    """Occurrences of phrases of one length in some texts: at each place the number of the phrase that starts there, or -1."""
 
+    lang: str
+    total: int
+    phrases: list[bytes]
+    places: np.ndarray
 
-def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each phrase stands in each block."""
+
+def _read_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+    """The single words of all texts."""
+    for batch in batches:
+        langs, texts = batch.column("lang"), batch.column("text").cast(pa.binary())
+        for lang in pc.unique(langs).to_pylist():
+            for block in _blocks(texts.filter(pc.equal(langs, lang)), BLOCK_BYTES):
+                words = END.join(block.to_pylist() + [b""]).translate(PIECES).replace(END, b" \xff ").split()
+                codes = defaultdict(count().__next__)
+                codes[END] = -1
+                places = np.fromiter(map(codes.__getitem__, words), np.int32, len(words))
+                del codes[END]
+                yield Block(lang, int((places >= 0).sum()), list(codes), places)
+
+
+def _join_adjacent(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+    """Phrases one word longer, from two that start at places next to each other."""
     for batch in batches:
-        for i in range(batch.num_rows):
-            phrases = batch.column("phrases")[i].values
-            places = np.frombuffer(batch.column("places")[i].as_buffer(), np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("lang").take(pa.array(np.full(len(phrases), i))), phrases,
-                 pa.array(np.bincount(places[places >= 0], minlength=len(phrases)))], names=["lang", "phrase", "n"])
+        for lang, total, phrases, places in zip(*(batch.column(c) for c in ("lang", "total", "phrases", "places"))):
+            phrases, places = phrases.values.to_pylist(), np.frombuffer(places.as_buffer(), np.int32)
+            starts = np.flatnonzero((places[:-1] >= 0) & (places[1:] >= 0))
+            pairs, group = np.unique(places[starts].astype(np.int64) * len(phrases) + places[starts + 1], return_inverse=True)
+            first, second = np.divmod(pairs, max(1, len(phrases)))
+            last = [p[p.rfind(b" ") + 1:] for p in phrases]
+            longer = np.full(len(places), -1, np.int32)
+            longer[starts] = group
+            yield Block(lang.as_py(), total.as_py(), [phrases[a] + b" " + last[b] for a, b in zip(first.tolist(), second.tolist())], longer)
+
+
+def _count(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
+    """How often each phrase stands in each block."""
+    for lang, _, phrases, places in blocks:
+        counts = np.bincount(places[places >= 0], minlength=len(phrases))
+        yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(phrases)), pa.array(phrases, pa.binary()), pa.array(counts)],
+                                         names=["lang", "phrase", "n"])
+
+
+def _keep(blocks: Iterator[Block], frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The blocks with only the occurrences of phrases that may be frequent."""
+    for lang, total, phrases, places in blocks:
+        known = np.append(may_contain(frequent, phrase_keys(repeat(lang), phrases)), False)
+        numbers = np.where(known, np.cumsum(known) - 1, -1).astype(np.int32)
+        kept = [phrases[i] for i in np.flatnonzero(known).tolist()]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([lang]), pa.array([total]), pa.ListArray.from_arrays([0, len(kept)], pa.array(kept, pa.binary())),
+             pa.array([numbers[places].tobytes()], pa.binary())], names=["lang", "total", "phrases", "places"])
 
 
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,68 +107,29 @@ def phrase_keys(langs: Iterable[str], phrases: list[bytes]) -> np.ndarray:
                         for lang, p in zip(langs, phrases)), np.uint64, len(phrases)).view(np.int64)
 
 
-def _read_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The relation of single words: one row for each block of texts in one language."""
-    for batch in batches:
-        langs, texts = batch.column("lang"), batch.column("text").cast(pa.binary())
-        for lang in pc.unique(langs).to_pylist():
-            for block in _blocks(texts.filter(pc.equal(langs, lang)), BLOCK_BYTES):
-                codes = defaultdict(count().__next__)
-                codes[END] = -1
-                places = []
-                for part in _blocks(block, SPLIT_BYTES):
-                    words = END.join(part.to_pylist() + [b""]).translate(PIECES).replace(END, b" \xff ").split()
-                    places.append(np.fromiter(map(codes.__getitem__, words), np.int32, len(words)))
-                del codes[END]
-                yield _row(lang, list(codes), np.concatenate(places))
-
-
-def _extend(frequent):
-    """Join each block's relation with itself by adjacent position, after dropping infrequent phrases."""
-
-    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                lang, phrases = batch.column("lang")[i].as_py(), batch.column("phrases")[i].values.to_pylist()
-                places = np.frombuffer(batch.column("places")[i].as_buffer(), np.int32)
-                alive = np.append(may_contain(frequent.value, phrase_keys(repeat(lang), phrases)), False)[places]
-                starts = np.flatnonzero(alive[:-1] & alive[1:])
-                pairs = places[starts].astype(np.int64) * len(phrases) + places[starts + 1]
-                found, group = np.unique(pairs, return_inverse=True)
-                first, second = np.divmod(found, max(1, len(phrases)))
-                last = [p[p.rfind(b" ") + 1:] for p in phrases]
-                longer = [phrases[a] + b" " + last[b] for a, b in zip(first.tolist(), second.tolist())]
-                extended = np.full(len(places), -1, np.int32)
-                extended[starts] = group
-                yield _row(lang, longer, extended)
-
-    return joined
-
-
 def frequent_phrases(docs: DataFrame, min_count: int, max_words: int) -> tuple[DataFrame, DataFrame]:
     """``lang, phrase, words, n`` for phrases with ``min_count`` occurrences, and ``lang, total`` of all words.
 
-    The occurrences of all phrases of one length form a relation sorted by
-    position. It is stored in blocks, each with a dictionary of its phrases and
-    their places in order. A phrase one word longer is made of two frequent ones
-    at adjacent places, so a block joins with itself; the counts of all blocks
-    are then grouped. A filter of fixed size drops infrequent phrases before the
-    next join; those that slip through are counted and dropped afterwards.
+    The occurrences of all frequent phrases of one length form a relation sorted
+    by position, stored in blocks. A phrase one word longer is made of two that
+    start at adjacent places, so a block joins with itself. The counts of all
+    blocks are grouped, and only occurrences of frequent phrases are stored for
+    the next join. A filter of fixed size picks them; infrequent phrases that
+    slip through are counted and dropped like any other.
     """
     spark = docs.sparkSession
-    relation = save_step(docs.mapInArrow(_read_words, RELATION), "occurrences-1")
-    totals = relation.groupBy("lang").agg(F.sum("total").alias("total"))
-    found = None
+    relation, read, found = docs, _read_words, None
     for words in range(1, max_words + 1):
-        level = save_step(relation.mapInArrow(_counts, "lang string, phrase binary, n long").groupBy("lang", "phrase")
-                          .agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count), f"frequent-{words}")
+        counted = relation.mapInArrow(lambda b, read=read: _count(read(b)), "lang string, phrase binary, n long")
+        level = save_step(counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count), f"frequent-{words}")
         rows = level.select("lang", F.col("phrase").cast("string").alias("phrase"), F.lit(words).alias("words"), "n")
         found = rows if found is None else found.unionByName(rows)
         if words < max_words:
             frequent = spark.sparkContext.broadcast(fit_filter(level.mapInArrow(_keys, "key long")))
-            relation = relation.mapInArrow(_extend(frequent), RELATION)
-            if words + 1 < max_words:
-                relation = save_step(relation, f"occurrences-{words + 1}")
+            relation = save_step(relation.mapInArrow(lambda b, read=read, frequent=frequent: _keep(read(b), frequent.value), RELATION),
+                                 f"occurrences-{words}")
+        if words == 1:
+            totals, read = relation.groupBy("lang").agg(F.sum("total").alias("total")), _join_adjacent
     return found, totals
 
 

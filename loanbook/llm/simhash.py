@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from loanbook.llm.components import connected_components
-from loanbook.session import save_step
+from loanbook.session import join_keys, save_step
 
 #: Candidate groups above this many fingerprints are divided by further bits.
 GROUP_ROWS = 1024
@@ -182,7 +182,7 @@ def fingerprint_links(prints: DataFrame, radius: int) -> DataFrame:
                 .withColumn("key", F.col("fingerprint").bitwiseAND(F.col("mask"))))
         known = {m | p for m, parts in masks.items() for p in parts}
         sizes = rows.groupBy("mask", "key").agg(F.count("*").alias("size")).filter("size > 1")
-        sized = rows.join(sizes, ["mask", "key"])
+        sized = join_keys(rows, sizes, ["mask", "key"])
         last = 64 - min(m.bit_count() for m in known) <= FREE_BITS
         fit = (sized if last else sized.filter(F.col("size") <= GROUP_ROWS)).select("mask", "key", "fingerprint")
         ready = fit if ready is None else ready.unionByName(fit)
@@ -212,7 +212,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     grouped = (distinct.join(found, distinct["fingerprint"] == found["node"], "left")
                .select("fingerprint", "id", F.coalesce("component", "fingerprint").alias("component")))
     lowest = grouped.groupBy("component").agg(F.min("id").alias("component_id"))
-    members = save_step(grouped.select("fingerprint", "component").join(lowest, "component")
+    members = save_step(join_keys(grouped.select("fingerprint", "component"), lowest, "component")
                         .select("fingerprint", "component_id"), "simhash-components")
     return prints.join(members, "fingerprint").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
