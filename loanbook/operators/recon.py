@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from loanbook.functions.numeric import r1, r2
 from loanbook.functions.text import trim_unicode
+from loanbook.session import join_keys
 
 LEFT, RIGHT = "Ledger", "Statement"
 MATCHED, MISMATCH, ONLY_LEFT, ONLY_RIGHT = "matched", "amount_mismatch", "only_left", "only_right"
@@ -173,12 +174,11 @@ def key_counts(prepared: DataFrame) -> DataFrame:
 def recon_duplicates(prepared: DataFrame) -> DataFrame:
     """Every row whose non-null key occurs on two or more rows of its own side.
 
-    Repeated keys are found by an aggregation and the rows are recovered with
-    a semi join, so a hot key is split by adaptive skew handling rather than
-    held in one window partition.
+    Repeated keys are found by an aggregation, and the rows are recovered with a
+    semi join that splits a hot key (see ``join_keys``).
     """
     repeated = key_counts(prepared).filter(F.col("n") >= 2).select("side", "key")
-    return prepared.join(repeated, ["side", "key"], "left_semi").select("side", "key", "amount")
+    return join_keys(prepared, repeated, ["side", "key"], "left_semi").select("side", "key", "amount")
 
 
 def recon_summary(prepared: DataFrame, reconciled: DataFrame, left_name: str = LEFT) -> DataFrame:

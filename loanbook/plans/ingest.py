@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.plans.sinks import export_result
+from loanbook.session import join_keys, save_step
 from loanbook.sources.book import BOOK_SCHEMAS, read_table
 
 STATUSES = ["active", "closed", "npa"]
@@ -41,7 +42,7 @@ def _rules(df: DataFrame, table: str, parents: dict[str, DataFrame]) -> DataFram
         key_null = key_null | F.col(k).isNull()
     counts = (df.filter(~key_null).groupBy(*keys).agg(F.count("*").alias("_n"))
               .filter(F.col("_n") > 1).select(*keys, F.lit(True).alias("_dup")))
-    cur = df.join(counts, keys, "left")
+    cur = join_keys(df, counts, keys, "left")
     checks: list[tuple[str, Column]] = [("null_key", key_null), ("duplicate_key", F.coalesce(F.col("_dup"), F.lit(False)))]
     required = F.lit(False)
     for f in BOOK_SCHEMAS[table].fields:
@@ -61,7 +62,7 @@ def _rules(df: DataFrame, table: str, parents: dict[str, DataFrame]) -> DataFram
         if child != table:
             continue
         ids = parents[parent].select(F.col("id").alias(f"_ref_{column}")).distinct()
-        cur = cur.join(ids, F.col(column) == F.col(f"_ref_{column}"), "left")
+        cur = join_keys(cur, ids, F.col(column) == F.col(f"_ref_{column}"), "left")
         checks.append((f"unknown_{column}", F.col(f"_ref_{column}").isNull()))
     rule = None
     for name, cond in checks:
@@ -77,7 +78,7 @@ def ingest_book(spark: SparkSession, source: str, folder: str) -> DataFrame:
     for table in ORDER:
         df = read_table(spark, source, table, BOOK_SCHEMAS[table])
         cols = df.columns
-        checked = _rules(df, table, parents)
+        checked = save_step(_rules(df, table, parents), f"checked-{table}")
         accepted = checked.filter(F.col("_rule").isNull()).select(*cols)
         rejected = checked.filter(F.col("_rule").isNotNull()).select(
             F.lit(table).alias("table_name"), F.col("_rule").alias("rule"),
@@ -86,6 +87,6 @@ def ingest_book(spark: SparkSession, source: str, folder: str) -> DataFrame:
         n_ok = export_result(accepted, out)
         n_bad = export_result(rejected, os.path.join(folder, "quarantine", table))
         parents[table] = spark.read.parquet(out)
-        counts.append((table, n_ok + n_bad, n_ok, n_bad))
+        counts.append((table, df.count(), n_ok, n_bad))
     return spark.createDataFrame(counts, "table_name string, rows_read bigint, rows_accepted bigint, "
                                          "rows_rejected bigint")

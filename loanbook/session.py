@@ -68,6 +68,17 @@ def save_step(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def join_keys(rows: DataFrame, keys: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` to ``keys``, a table aggregated by the join columns, so that a hot key is split.
+
+    Joined directly, the rows would follow the aggregation's partitioning, where
+    adaptive execution cannot split a key that holds many of them. Saved first,
+    the aggregate is an input like any other: it is broadcast when its measured
+    size allows, and otherwise each crowded partition of ``rows`` is split.
+    """
+    return rows.join(save_step(keys, "join-keys"), on, how)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin rows over the cluster when ``df`` has fewer partitions than cores.
 
