@@ -10,6 +10,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest, xxh64_intdigest
@@ -65,7 +66,7 @@ def _join_adjacent(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
     """Phrases one word longer, from two that start at places next to each other."""
     for batch in batches:
         for lang, total, phrases, places in zip(*(batch.column(c) for c in ("lang", "total", "phrases", "places"))):
-            phrases, places = phrases.values.to_pylist(), np.frombuffer(places.as_buffer(), np.int32)
+            phrases, places = phrases.values.to_pylist(), np.frombuffer(zstandard.decompress(places.as_buffer()), np.int32)
             starts = np.flatnonzero((places[:-1] >= 0) & (places[1:] >= 0))
             pairs, group = np.unique(places[starts].astype(np.int64) * len(phrases) + places[starts + 1], return_inverse=True)
             first, second = np.divmod(pairs, max(1, len(phrases)))
@@ -84,14 +85,17 @@ def _count(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
 
 
 def _keep(blocks: Iterator[Block], frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The blocks with only the occurrences of phrases that may be frequent."""
+    """The blocks with only the occurrences of phrases that may be frequent.
+
+    Places are compressed, so a block takes as little room as it has occurrences left.
+    """
     for lang, total, phrases, places in blocks:
         known = np.append(may_contain(frequent, phrase_keys(repeat(lang), phrases)), False)
         numbers = np.where(known, np.cumsum(known) - 1, -1).astype(np.int32)
         kept = [phrases[i] for i in np.flatnonzero(known).tolist()]
         yield pa.RecordBatch.from_arrays(
             [pa.array([lang]), pa.array([total]), pa.ListArray.from_arrays([0, len(kept)], pa.array(kept, pa.binary())),
-             pa.array([numbers[places].tobytes()], pa.binary())], names=["lang", "total", "phrases", "places"])
+             pa.array([zstandard.compress(numbers[places].tobytes(), 1)], pa.binary())], names=["lang", "total", "phrases", "places"])
 
 
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
