@@ -37,7 +37,6 @@ def plain_collocations(rows, min_count, max_words, covered_percent, top):
 
 @pytest.mark.parametrize("covered", [100, 60])
 def test_collocations_equal_a_plain_count(spark, monkeypatch, covered):
-    monkeypatch.setattr(ph, "SPLIT_BYTES", 100)
     monkeypatch.setattr(ph, "BLOCK_BYTES", 3000)
     rng = random.Random(3)
     words = ["New", "york", "CITY", "é", "É", "the", "x\x1cy", "a", "𝔘", "of"]

@@ -1,13 +1,16 @@
 """Report packs write every section and their manifests count the rows of the
 matching queries; bad section lists are refused before anything is written."""
 
+import datetime as dt
 import os
+from decimal import Decimal
 
 import pytest
 
 from loanbook.jobs import packs, portfolio
 from loanbook.plans import reports
-from loanbook.sources.book import load_book
+from loanbook.plans.ingest import ingest_book
+from loanbook.sources.book import BOOK_SCHEMAS, load_book
 
 
 def test_custom_report_validates_first(spark, sf001, tmp_path):
@@ -61,3 +64,26 @@ def test_split_counts_sum_to_table(spark, sf001):
     from loanbook.sources.exports import load_exports
     total = sum(r.rows for r in packs.split_by_column(spark, sf001).collect())
     assert total == load_exports(spark, sf001).count()
+
+
+def test_each_rejected_row_of_a_book_is_set_aside_with_its_rule(spark, tmp_path):
+    """A made-up book in which one row breaks each rule."""
+    day, one = dt.date(2026, 1, 1), Decimal(1)
+    rows = {
+        "branches": [(1, "A", "X", "North", day), (None, "B", "X", "North", day), (2, None, "X", "North", day)],
+        "officers": [(1, 1, "O", "Field Officer"), (2, 2, "P", "Field Officer"), (3, 1, "Q", "R"), (3, 1, "Q", "R")],
+        "collection_targets": [(1, "2026-01", one), (1, "2026-13", one), (1, "2026-02", -one)],
+        "loans": [(1, 1, 1, "C", "Gold", one, 1.0, 12, one, day, "active"), (2, 1, 1, "C", "Gold", one, 1.0, 12, one, day, "lost"),
+                  (3, 1, 2, "C", "Gold", one, 1.0, 12, one, day, "npa")],
+        "payments": [(1, 1, day, one, None, Decimal(0), None), (2, 3, day, one, None, Decimal(0), None)]}
+    for table, values in rows.items():
+        spark.createDataFrame(values, BOOK_SCHEMAS[table]).write.parquet(f"{tmp_path}/book/{table}.parquet")
+    counts = {r.table_name: tuple(r)[1:] for r in ingest_book(spark, f"{tmp_path}/book", f"{tmp_path}/out").collect()}
+    assert counts == {"branches": (3, 1, 2), "officers": (4, 1, 3), "collection_targets": (3, 1, 2), "loans": (3, 1, 2), "payments": (2, 1, 1)}
+    aside = {t: sorted(r.rule for r in spark.read.parquet(f"{tmp_path}/out/quarantine/{t}").collect()) for t in rows}
+    assert aside == {"branches": ["null_key", "null_value"], "officers": ["duplicate_key"] * 2 + ["unknown_branch_id"],
+                     "collection_targets": ["bad_month", "negative_amount"], "loans": ["bad_status", "unknown_officer_id"],
+                     "payments": ["unknown_loan_id"]}
+    for table in rows:
+        kept = spark.read.parquet(f"{tmp_path}/out/conformed/{table}").collect()
+        assert [tuple(r) for r in kept] == [rows[table][0]]
