@@ -143,32 +143,33 @@ def top_k_per_group(df: DataFrame, keys: list[str], order: list[Column], k: int,
     return second.filter(F.col("_r") <= k).drop("_r")
 
 
-def disbursement_by_branch(conformed: DataFrame) -> DataFrame:
-    rolled = _rollup(conformed, "branch", F.sum("amount").alias("d"), F.count("*").alias("loans"))
-    return rolled.select("branch", "is_total", r2("d").alias("disbursed"), "loans",
+def disbursement_by_branch(conformed: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    rolled = _rollup(conformed, "branch", F.sum("amount").alias("d"), F.count("*").alias("loans"), keys=keys)
+    return rolled.select(*(keys or []), "branch", "is_total", r2("d").alias("disbursed"), "loans",
                          r0(ratio("d", "loans")).alias("avg_ticket"))
 
 
-def disbursement_by_product(conformed: DataFrame) -> DataFrame:
-    rolled = _rollup(conformed, "product", F.sum("amount").alias("d"), F.count("*").alias("loans"))
-    return rolled.select("product", "is_total", r2("d").alias("disbursed"), "loans")
+def disbursement_by_product(conformed: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    rolled = _rollup(conformed, "product", F.sum("amount").alias("d"), F.count("*").alias("loans"), keys=keys)
+    return rolled.select(*(keys or []), "product", "is_total", r2("d").alias("disbursed"), "loans")
 
 
-def disbursement_trend(conformed: DataFrame) -> DataFrame:
+def disbursement_trend(conformed: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Amount and count per disbursal day; text that does not parse forms one NULL group."""
     day = F.to_date(parse_export_timestamp(F.col("_t"), trimmed=True))
-    return (conformed.withColumn("_t", trimmed_text(F.col("date"))).groupBy(day.alias("date"))
+    return (conformed.withColumn("_t", trimmed_text(F.col("date"))).groupBy(*(keys or []), day.alias("date"))
             .agg(F.sum("amount").alias("d"), F.count("*").alias("loans"))
-            .select("date", r2("d").alias("disbursed"), "loans"))
+            .select(*(keys or []), "date", r2("d").alias("disbursed"), "loans"))
 
 
-def disbursement_kpis(conformed: DataFrame) -> DataFrame:
+def disbursement_kpis(conformed: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Total, count, average ticket and the branch with the largest total (ties to the smaller name)."""
-    per_branch = conformed.groupBy("branch").agg(F.sum("amount").alias("d"), F.count("*").alias("n"))
-    best = per_branch.select(F.struct((-r2("d")).alias("nd"), F.col("branch").alias("b")).alias("_best"),
+    keys = keys or []
+    per_branch = conformed.groupBy(*keys, "branch").agg(F.sum("amount").alias("d"), F.count("*").alias("n"))
+    best = per_branch.select(*keys, F.struct((-r2("d")).alias("nd"), F.col("branch").alias("b")).alias("_best"),
                              F.col("d").alias("_d"), F.col("n").alias("_n"))
-    agg = best.agg(F.sum("_d").alias("t"), F.sum("_n").alias("n"), F.min("_best").alias("best"))
-    return agg.select(r2(F.coalesce(F.col("t"), F.lit(0.0))).alias("total_disbursed"),
+    agg = best.groupBy(*keys).agg(F.sum("_d").alias("t"), F.sum("_n").alias("n"), F.min("_best").alias("best"))
+    return agg.select(*keys, r2(F.coalesce(F.col("t"), F.lit(0.0))).alias("total_disbursed"),
                       F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("loans"),
                       r2(ratio("t", "n")).alias("avg_ticket"), F.col("best.b").alias("top_branch"))
 
@@ -219,22 +220,23 @@ def collection_efficiency(conformed: DataFrame, keys: list[str] | None = None) -
                     r1(pct("pa", "du")).alias("efficiency_pct")))
 
 
-def concentration(conformed: DataFrame) -> DataFrame:
+def concentration(conformed: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Outstanding, count and share per branch and per product, with a TOTAL row per dimension."""
-    parts = []
+    parts, keys = [], keys or []
     for dim in ("branch", "product"):
-        rolled = _rollup(conformed, dim, F.sum("outstanding").alias("o"), F.count("*").alias("loans"))
-        total = F.max(F.when(F.col("is_total"), F.col("o"))).over(Window.partitionBy())
-        parts.append(rolled.select(F.lit(dim).alias("dimension"), F.col(dim).alias("value"), "is_total",
+        rolled = _rollup(conformed, dim, F.sum("outstanding").alias("o"), F.count("*").alias("loans"), keys=keys)
+        total = F.max(F.when(F.col("is_total"), F.col("o"))).over(Window.partitionBy(*keys))
+        parts.append(rolled.select(*keys, F.lit(dim).alias("dimension"), F.col(dim).alias("value"), "is_total",
                                    r2("o").alias("outstanding"), "loans",
                                    r1(pct("o", total)).alias("share_pct")))
     return parts[0].unionByName(parts[1])
 
 
-def portfolio_kpis(conformed: DataFrame) -> DataFrame:
-    agg = conformed.agg(F.sum("outstanding").alias("b"), F.count("*").alias("n"),
+def portfolio_kpis(conformed: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    keys = keys or []
+    agg = conformed.groupBy(*keys).agg(F.sum("outstanding").alias("b"), F.count("*").alias("n"),
                         F.sum(F.when(F.col("dpd") > 30, F.col("outstanding")).otherwise(0.0)).alias("o30"))
-    return agg.select(r2(F.coalesce(F.col("b"), F.lit(0.0))).alias("book_size"), F.col("n").alias("accounts"),
+    return agg.select(*keys, r2(F.coalesce(F.col("b"), F.lit(0.0))).alias("book_size"), F.col("n").alias("accounts"),
                       r1(pct("o30", "b")).alias("par30_pct"), r2(ratio("b", "n")).alias("avg_exposure"))
 
 
@@ -247,6 +249,7 @@ def worst_accounts(rows: DataFrame, dpd: Column, limit: int = 50, keys: list[str
     return late.orderBy(*order).limit(int(limit)).drop("_dpd")
 
 
-def top_exposures(conformed: DataFrame, limit: int = 20) -> DataFrame:
-    return (conformed.orderBy(F.col("outstanding").desc(), F.col("id").asc()).limit(int(limit))
-            .select(F.col("id").alias("loan_id"), F.col("name").alias("customer"), "branch", "outstanding", "dpd"))
+def top_exposures(conformed: DataFrame, limit: int = 20, keys: list[str] | None = None) -> DataFrame:
+    order = [F.col("outstanding").desc(), F.col("id").asc()]
+    largest = top_k_per_group(conformed, keys, order, int(limit)) if keys else conformed.orderBy(*order).limit(int(limit))
+    return (largest.select(*(keys or []), F.col("id").alias("loan_id"), F.col("name").alias("customer"), "branch", "outstanding", "dpd"))

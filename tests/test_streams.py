@@ -5,7 +5,9 @@ import os
 import pytest
 from pyspark.errors import PySparkException
 
-from loanbook.streaming import jobs
+from loanbook.operators import templates as tp
+from loanbook.operators.pivot import group_summary
+from loanbook.streaming import jobs, suite
 
 SCHEMA_DDL = "utr string, amount double"
 
@@ -47,3 +49,53 @@ def test_a_file_of_another_layout_stops_the_stream(spark, tmp_path, header, line
     schema = spark.createDataFrame([], SCHEMA_DDL).schema
     with pytest.raises(PySparkException):
         jobs.run_ingest(spark, str(folder), schema, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+
+
+def test_a_late_file_is_read_however_old_it_is(spark, tmp_path):
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    schema = spark.createDataFrame([], SCHEMA_DDL).schema
+
+    def run():
+        jobs.run_ingest(spark, str(folder), schema, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+        return sorted(r.utr for r in jobs.read_ingested(spark, str(tmp_path / "out"), schema).collect())
+
+    _land(folder, "new.csv", ["K1,5"], 0)
+    assert run() == ["K1"]
+    _land(folder, "old.csv", ["K2,5"], -11 * 365 * 86400)
+    assert run() == ["K1", "K2"]
+
+
+def test_any_template_or_pivot_is_refreshed_per_file(spark, tmp_path):
+    """Made-up exports: two files with rows, one with blank rows only; the last lands after a restart."""
+    columns = ["source_file", "loan_id", "branch", "product", "loan_amount", "disbursed_date", "outstanding", "dpd"]
+    files = {"a": [("a", "L1", "North", "Gold", "1,000.00", "2026-01-02", "900", "40"), ("a", "L2", "South", None, "500", "x", "n/a", "0"), ("a",) + (None,) * 7],
+             "b": [("b", "L3", "North", "Gold", "7", "2026-01-02", "6", "5")], "c": [("c",) + (None,) * 7]}
+    schema = ", ".join(f"{c} string" for c in columns)
+    reports = [*suite.TEMPLATES, suite.Pivot("owed", "product", "outstanding"), suite.Pivot("lost", "no_such_column", "outstanding")]
+    out = str(tmp_path / "out")
+    for names in (("a", "c"), ("b",)):
+        for name in names:
+            spark.createDataFrame(files[name], schema).coalesce(1).write.mode("append").parquet(str(tmp_path / "landing"))
+        suite.run_report_suite(spark, str(tmp_path / "landing"), spark.createDataFrame([], schema).schema, out,
+                               str(tmp_path / "checkpoint"), columns[1:], reports)
+    log = {(r.source_file, r.report): (r.status, r.input_rows, r.total) for r in suite.read_suite_log(spark, out).collect()}
+    totals = {"template:daily_disbursement": (1500.0, 7.0), "template:collection_dpd": (900.0, 6.0),
+              "template:portfolio_health": (900.0, 6.0), "builder:owed": (900.0, 6.0)}
+    assert log == {**{(f, r): ("ok", n, t[i]) for r, t in totals.items() for i, (f, n) in enumerate([("a", 2), ("b", 1)])},
+                   **{("c", r): ("failed", 0, None) for r in [*totals, "builder:lost"]},
+                   ("a", "builder:lost"): ("failed", 2, None), ("b", "builder:lost"): ("failed", 1, None)}
+
+    def section(report, name):
+        return spark.read.parquet(f"{out}/sections/{report}/{name}").filter("source_file = 'a'").drop("source_file", "batch_id")
+
+    rows = spark.createDataFrame(files["a"][:2], schema)
+    whole = tp.conform(rows, tp.TEMPLATE_ROLES["portfolio_health"])
+    for name, expected in (("export_concentration", tp.concentration(whole)), ("export_top_exposures", tp.top_exposures(whole)),
+                           ("export_portfolio_kpis", tp.portfolio_kpis(whole))):
+        assert sorted(section("template-portfolio_health", name).collect()) == sorted(expected.collect())
+    whole = tp.conform(rows, tp.TEMPLATE_ROLES["daily_disbursement"])
+    for name, expected in (("export_disbursement_by_branch", tp.disbursement_by_branch(whole)),
+                           ("export_disbursement_kpis", tp.disbursement_kpis(whole)), ("export_disbursement_trend", tp.disbursement_trend(whole))):
+        assert sorted(section("template-daily_disbursement", name).collect(), key=str) == sorted(expected.collect(), key=str)
+    assert sorted(section("builder-owed", "owed").collect()) == sorted(group_summary(rows, "product", "outstanding", ["sum"]).collect())
