@@ -7,6 +7,7 @@ session's shared folder and returns its manifest or summary as a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanbook.jobs import REPORT_DATE
 from loanbook.jobs.exports import JUNE_EXTRACT, MAY_EXTRACT, june_rows
@@ -33,6 +34,15 @@ def custom_report(spark: SparkSession, path: str, as_of=REPORT_DATE, days: int =
     return spark.createDataFrame(rows, "position int, section string, rows bigint")
 
 
+def recon_export_vs_book(spark: SparkSession, path: str, tolerance: float = TOLERANCE) -> DataFrame:
+    """Loan amounts of the June export against the book's principals, with the key and amount found from the headers."""
+    exported = extract_of(load_exports(spark, path), JUNE_EXTRACT).select(*DATA_COLUMNS).distinct()
+    loans = load_book(spark, path).loans.select(F.concat(F.lit("LN"), F.col("id")).alias("loan_id"), F.col("principal").alias("loan_amount"))
+    compared = packs.compare_amounts_pack(exported, loans, fresh_dir(spark, "export-vs-book"), tolerance=tolerance)
+    return compared.select("loan_id", F.col("left_amount").alias("export_amount"), F.col("right_amount").alias("book_amount"),
+                           "difference", "status")
+
+
 def period_pack(spark: SparkSession, path: str, as_of=REPORT_DATE, period: str = "monthly") -> DataFrame:
     rows = reports.period_pack(load_book(spark, path), fresh_dir(spark, f"{period}-pack"), as_of, period)
     return spark.createDataFrame(rows, "section string, rows bigint")

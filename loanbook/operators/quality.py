@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from loanbook.functions.numeric import r1, r4
 from loanbook.functions.text import has_outer_whitespace, trim_unicode
 from loanbook.operators.stats import exact_quantiles
+from loanbook.session import save_step
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.DecimalType, T.FloatType, T.DoubleType)
 
@@ -336,6 +337,47 @@ def composite_quality_score(df: DataFrame) -> DataFrame:
                       F.when(notes != "", notes).alias("notes"))
 
 
+def quality_by_file(rows: DataFrame, file_col: str) -> tuple[DataFrame, DataFrame]:
+    """Quality of each file in a stack of text files: its score, and its issues.
+
+    Score and rules are those of :func:`quality_report` and :func:`quality_issues`
+    for a table of text columns, applied to every file alone in one pass over all.
+    """
+    columns = [c for c in rows.columns if c != file_col]
+    cells = rows.select(_q(file_col).alias("file"), F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), _q(c).alias("value")) for c in columns])))
+    values = cells.groupBy("file", "column_name", "value").agg(F.count("*").alias("n"))
+    profile = save_step(values.groupBy("file", "column_name").agg(
+        F.sum("n").alias("rows"), F.sum(F.when(F.col("value").isNotNull(), F.col("n")).otherwise(0)).alias("non_null"),
+        F.count("value").alias("distinct_values"),
+        F.sum(F.when(has_outer_whitespace(F.col("value")), F.col("n")).otherwise(0)).alias("padded")), "file-profile")
+    repeated = save_step(rows.groupBy(*[_q(c) for c in rows.columns]).agg(F.count("*").alias("n")).groupBy(_q(file_col).alias("file"))
+                         .agg(F.sum("n").alias("rows"), F.count("*").alias("distinct_rows")), "file-rows")
+    missing = F.col("rows") - F.col("non_null")
+    is_key = F.col("column_name").isin([c for c in columns if _name_has(c, KEY_HINTS)])
+    rules = [("alert", "empty_column", missing == F.col("rows"), missing),
+             ("watch", "high_missing", (F.col("non_null") > 0) & (missing > 0) & (missing * 100.0 / F.col("rows") >= MISSING_ALERT_PCT), missing),
+             ("watch", "constant_column", (F.col("rows") > 1) & (F.col("distinct_values") == 1), F.col("rows")),
+             ("alert", "duplicate_keys", is_key & (F.col("non_null") > F.col("distinct_values")), F.col("non_null") - F.col("distinct_values")),
+             ("watch", "whitespace", F.col("padded") > 0, F.col("padded"))]
+    found = F.array(*[F.struct(F.lit(severity).alias("severity"), F.lit(rule).alias("rule"), count.alias("count"), fired.alias("fired"))
+                      for severity, rule, fired, count in rules])
+    issues = profile.select("file", "column_name", F.inline(F.filter(found, lambda r: r["fired"]))).drop("fired").unionByName(
+        repeated.filter("rows > distinct_rows").select("file", F.lit("(row)").alias("column_name"), F.lit("watch").alias("severity"),
+                                                       F.lit("duplicate_rows").alias("rule"), (F.col("rows") - F.col("distinct_rows")).alias("count")))
+    filled = profile.groupBy("file").agg((F.sum("non_null") / F.sum("rows")).alias("completeness"))
+    counts = issues.groupBy("file").agg(F.count_if(F.col("severity") == "alert").alias("alerts"), F.count_if(F.col("severity") == "watch").alias("watches"))
+    unique = F.col("distinct_rows") / F.col("rows")
+    alerts, watches = (F.coalesce(F.col(c), F.lit(0)) for c in ("alerts", "watches"))
+    validity = F.greatest(F.lit(0.0), 1.0 - 0.10 * alerts - 0.03 * watches)
+    score = r1(100.0 * (0.5 * F.col("completeness") + 0.25 * unique + 0.25 * validity))
+    scores = repeated.join(filled, "file").join(counts, "file", "left").select(
+        F.col("file").alias(file_col), "rows", (F.col("rows") - F.col("distinct_rows")).alias("duplicate_rows"), "completeness",
+        unique.alias("uniqueness"), alerts.cast("int").alias("alerts"), watches.cast("int").alias("watches"), score.alias("score"),
+        _grade(score, [(90, "A"), (80, "B"), (70, "C"), (60, "D")], "F").alias("grade"))
+    return scores, issues.withColumnRenamed("file", file_col)
+
+
 def profile_columns_approx(df: DataFrame, rsd: float = 0.02, accuracy: int = 10000) -> DataFrame:
     """Exact null counts, approximate distinct counts and approximate quartiles (dates as epoch days)."""
     aggs, entries = [F.count("*").alias("_rows")], []

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loanbook.functions.amounts import with_amounts
 from loanbook.functions.numeric import r1, r2
 from loanbook.functions.text import trim_unicode
 from loanbook.session import join_keys
@@ -41,14 +42,65 @@ def _side(df: DataFrame, key: str, amount: str, name: str) -> DataFrame:
     return df.select(F.lit(name).alias("side"), key_expr(F.col(f"`{key}`")).alias("key"), parsed.alias("amount"))
 
 
-def recon_prepare(left: DataFrame, right: DataFrame, key: str = "utr", amount: str = "amount",
+#: What the headers of a key and of an amount column contain.
+KEY_HINTS, AMOUNT_HINTS = ("utr", "ref", "txn", "id"), ("amount", "amt")
+
+
+def shared_column(left: DataFrame, right: DataFrame, hints: Sequence[str]) -> str:
+    """The first column of ``left`` whose header contains one of ``hints``, ignoring case; ``right`` must have it too."""
+    found = next((c for c in left.columns if any(h in c.lower() for h in hints)), None)
+    if found is None:
+        raise ValueError(f"no column header contains any of {list(hints)}")
+    if found not in right.columns:
+        raise ValueError(f"the right side has no column {found!r}")
+    return found
+
+
+def compare_amounts(left: DataFrame, right: DataFrame, key: str | None = None, amount: str | None = None,
+                    tolerance: float = 1.0) -> tuple[DataFrame, DataFrame]:
+    """One row per key on either side with both amounts and a status, and the left rows without a key.
+
+    Without ``key`` or ``amount``, the columns are found from the left headers.
+    Text amounts are read by the money grammar; a side's amount is the sum of
+    its readable ones, null if there are none. Status is ``only_left``,
+    ``only_right``, ``no_amount`` (on both sides, but without a left amount),
+    ``matched`` or ``amount_mismatch``.
+    """
+    key = key or shared_column(left, right, KEY_HINTS)
+    amount = amount or shared_column(left, right, AMOUNT_HINTS)
+
+    def keyed(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_key", key_expr(F.col(f"`{key}`")))
+
+    def summed(rows: DataFrame, name: str) -> DataFrame:
+        cells = with_amounts(keyed(rows).filter("_key is not null").select("_key", F.col(f"`{amount}`").alias("_raw")), {"_value": "_raw"})
+        return cells.select("_key", F.lit(name).alias("_side"), _micros(F.col("_value")).alias("_u"))
+
+    def side(name: str) -> list[Column]:
+        own = F.col("_side") == name
+        return [F.count_if(own).alias(f"_{name}_rows"), F.sum(F.when(own, F.col("_u"))).alias(f"_{name}")]
+
+    both = summed(left, "left").unionByName(summed(right, "right")).groupBy("_key").agg(*side("left"), *side("right"))
+    difference = r2(_from_micros(F.col("_left") - F.col("_right")))
+    status = (F.when(F.col("_right_rows") == 0, ONLY_LEFT).when(F.col("_left_rows") == 0, ONLY_RIGHT)
+              .when(F.col("_left").isNull(), "no_amount").when(F.abs(difference) <= tolerance, MATCHED).otherwise(MISMATCH))
+    compared = both.select(F.col("_key").alias(key), r2(_from_micros(F.col("_left"))).alias("left_amount"),
+                           r2(_from_micros(F.col("_right"))).alias("right_amount"), difference.alias("difference"), status.alias("status"))
+    return compared, keyed(left).filter("_key is null").drop("_key")
+
+
+def recon_prepare(left: DataFrame, right: DataFrame, key: str | None = None, amount: str | None = None,
                   left_name: str = LEFT, right_name: str = RIGHT,
                   right_key: str | None = None, right_amount: str | None = None) -> DataFrame:
     """Both sides as (side, key, amount): key trimmed (null when blank), amount numeric.
 
+    Without ``key`` or ``amount``, the columns are found from the left headers.
+
     A null or non-numeric amount on either side is an error, raised before
     anything is matched; the check is one counting job over both sides.
     """
+    key = key or shared_column(left, right, KEY_HINTS)
+    amount = amount or shared_column(left, right, AMOUNT_HINTS)
     stacked = _side(left, key, amount, left_name).unionByName(
         _side(right, right_key or key, right_amount or amount, right_name))
     bad = stacked.agg(F.count_if(F.col("amount").isNull() | F.isnan("amount")).alias("n")).first()["n"]

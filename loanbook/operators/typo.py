@@ -101,7 +101,7 @@ def _ratio_udf(a: pd.Series, b: pd.Series) -> pd.Series:
 
 
 #: Thresholds searched before the one asked for, best pairs first.
-CLOSE = (0.95, 0.9)
+CLOSE = (0.95,)
 #: Longest substrings to join on.
 LONGEST = 4
 

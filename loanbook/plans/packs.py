@@ -136,6 +136,22 @@ def compare_pack(spark: SparkSession, left: DataFrame, right: DataFrame, key: st
                                  "only_left bigint, only_right bigint, changed_cells bigint, identical boolean")
 
 
+def compare_amounts_pack(left: DataFrame, right: DataFrame, folder: str, key: str | None = None,
+                         amount: str | None = None, tolerance: float = 1.0) -> DataFrame:
+    """Compare amounts by key, write the rows of each status and set aside left rows without a key."""
+    compared, keyless = rc.compare_amounts(left, right, key, amount, tolerance)
+    compared.write.partitionBy("status").parquet(os.path.join(folder, "compared"))
+    export_result(keyless, os.path.join(folder, "without_key"))
+    return compared.sparkSession.read.schema(compared.schema).parquet(os.path.join(folder, "compared"))
+
+
+def file_quality_pack(files: DataFrame, folder: str) -> DataFrame:
+    """Score every file of ``files`` (see ``quality_by_file``) and write the issues found in each."""
+    scores, issues = qa.quality_by_file(files, "source_file")
+    export_result(issues, os.path.join(folder, "issues"))
+    return scores
+
+
 def quality_pack(df: DataFrame, folder: str) -> DataFrame:
     """Profile, issues and score of a table, each written as a section; returns the score row."""
     profile = qa.profile_columns(df).persist(StorageLevel.MEMORY_AND_DISK)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -91,9 +92,10 @@ def refresh_reports(files: DataFrame, output: str, batch_id: int, data_columns:
         title = f"builder:{report.name}" if isinstance(report, Pivot) else f"template:{report}"
         try:
             cells, column, sections = _pivot(rows, report) if isinstance(report, Pivot) else _template(rows, report)
-            for name, section in sections.items():
-                section.write.mode("overwrite").partitionBy(*FILE).parquet(
-                    os.path.join(output, "sections", title.replace(":", "-"), name, f"batch_id={batch_id}"))
+            folder = os.path.join(output, "sections", title.replace(":", "-"))
+            with ThreadPoolExecutor(len(sections)) as pool:
+                list(pool.map(lambda s, folder=folder: s[1].write.mode("overwrite").partitionBy(*FILE).parquet(
+                    os.path.join(folder, s[0], f"batch_id={batch_id}")), sections.items()))
             totals = cells.groupBy(*FILE).agg(r2(F.coalesce(F.sum(column), F.lit(0.0))).alias("total"))
         except ValueError:
             totals = named.limit(0).withColumn("total", F.lit(None).cast("double"))
@@ -118,4 +120,4 @@ def run_report_suite(spark: SparkSession, folder: str, schema: T.StructType, out
 
 def read_suite_log(spark: SparkSession, output: str) -> DataFrame:
     """One row per file and report: ``source_file, report, status, input_rows, total``."""
-    return spark.read.schema(LOG).parquet(os.path.join(output, "log"))
+    return spark.read.schema(LOG).parquet(os.path.join(output, "log")).drop("batch_id")

@@ -1,6 +1,13 @@
 """Profiles, rules and scores on small tables with worked answers."""
 
+import csv
+
+import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
 from loanbook.operators import quality as qa
+from loanbook.sources.files import read_named_files
 
 
 def _desk_balances(spark):
@@ -53,3 +60,29 @@ def test_profile_text_forms(spark):
     top = {r.column_name: r.top3 for r in qa.profile_columns(df).collect()}
     assert sorted(top["x"]) == ["0.00001", "0.1", "15000000.0"]
     assert top["t"] == ["2026-01-02 03:04:05"]
+
+
+def test_each_file_is_scored_as_if_alone(spark, tmp_path):
+    """Made-up exports of the three kinds, one of them with repeats, gaps and padding."""
+    header = ["loan_id", "branch", "note"]
+    files = {"a.csv": [["1", "North", " x"], ["1", "North", " x"], ["2", "", "n/a"], ["3", "South", ""]],
+             "b.x.TXT": [["1", "North, East", "y"]], "c.tsv": [["", "", ""], ["5", "West", "z"]]}
+    for name, rows in files.items():
+        with open(tmp_path / name, "w", newline="") as out:
+            csv.writer(out, delimiter="\t" if name.endswith("tsv") else ",").writerows([header, *rows])
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in header])
+    rows = read_named_files(spark, str(tmp_path), schema)
+    scores, issues = qa.quality_by_file(rows, "source_file")
+    found = {r.source_file: r for r in scores.collect()}
+    assert set(found) == {"a", "b.x", "c"}
+    for name, row in found.items():
+        alone = rows.filter(F.col("source_file") == name).drop("source_file")
+        profile, repeats = qa.profile_columns(alone), qa.duplicate_row_count(alone)
+        expected = qa.quality_issues(alone, profile, repeats, qa.iqr_outliers(alone))
+        report = qa.quality_report(alone, profile, repeats, expected).first()
+        assert all(row[c] == report[c] for c in ("completeness", "uniqueness", "alerts", "watches", "score", "grade"))
+        own = issues.filter(F.col("source_file") == name).select("severity", "rule", "column_name", "count").collect()
+        assert sorted(own) == sorted(expected.select("severity", "rule", "column_name", "count").collect())
+    (tmp_path / "d.json").write_text("{}")
+    with pytest.raises(ValueError, match="d.json"):
+        read_named_files(spark, str(tmp_path), schema)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from loanbook.operators import recon as rc
 from loanbook.operators import typo
+from loanbook.plans import packs
 
 # Ledger and statement lines made up for these tests: two references agree, one differs by 5.50,
 # the ledger alone has two (one of them posted three times) and the statement alone has two.
@@ -95,3 +96,18 @@ def test_totals_of_a_very_large_book(spark):
     causes = rc.recon_root_causes(p, 0.0)
     assert {r.cause: r.impact for r in causes.collect()}["missing_in_statement"] == 5_000_000_000_003.0
     assert rc.recon_residual(rc.recon_summary(p, reconciled), causes).first().unexplained == 0.0
+
+
+def test_amounts_are_compared_by_columns_found_from_the_headers(spark, tmp_path):
+    left = spark.createDataFrame(
+        [(" L1 ", "1,000.00", "x"), ("L1", "Rs 5", "y"), ("L2", "n/a", "x"), ("L3", "70", "x"), ("L4", "1", "x"), (" ", "9", "x"), (None, "8", "x")],
+        "Loan_ID string, Loan_Amount string, amount_note string")
+    right = spark.createDataFrame([("L1", 1005.5), ("L2", 3.0), ("L3", 75.0), ("L5", None)], "Loan_ID string, Loan_Amount double")
+    found = packs.compare_amounts_pack(left, right, str(tmp_path / "pack")).select("Loan_ID", "left_amount", "right_amount", "difference", "status")
+    assert sorted(tuple(r) for r in found.collect()) == [
+        ("L1", 1005.0, 1005.5, -0.5, "matched"), ("L2", None, 3.0, None, "no_amount"), ("L3", 70.0, 75.0, -5.0, "amount_mismatch"),
+        ("L4", 1.0, None, None, "only_left"), ("L5", None, None, None, "only_right")]
+    assert spark.read.parquet(str(tmp_path / "pack" / "without_key")).count() == 2
+    for bad in (left.drop("Loan_ID"), left.withColumnRenamed("Loan_ID", "txn_no")):
+        with pytest.raises(ValueError):
+            rc.compare_amounts(bad, right)
