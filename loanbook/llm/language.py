@@ -114,7 +114,7 @@ def cluster(vectors: np.ndarray, clusters: int, steps: int = 10) -> np.ndarray:
     draw = np.random.default_rng(7)
     centres = vectors[:1]
     while len(centres) < clusters:
-        distances = np.maximum(1 - (vectors @ centres.T).max(axis=1), 0)
+        distances = np.maximum(1 - (vectors @ centres.T).max(axis=1).astype(np.float64), 0)
         if distances.max() < 1e-6:
             break
         centres = np.vstack([centres, vectors[draw.choice(len(vectors), p=distances / distances.sum())]])
@@ -153,8 +153,10 @@ def fit_languages(labelled: DataFrame, clusters: int = 4, rows_per_language: int
     idf = IDF(inputCol="counts").fit(sample.select(array_to_vector("frequencies").alias("counts"))).idf.toArray() + 1.0
 
     def centroids(texts: pd.DataFrame) -> pd.DataFrame:
-        weighted = np.stack(texts.sort_values("place")["frequencies"]) * idf
-        found = cluster(weighted / np.maximum(np.linalg.norm(weighted, axis=1, keepdims=True), 1e-12), clusters)
+        vectors = np.stack(texts.sort_values("place")["frequencies"])
+        vectors *= idf.astype(np.float32)
+        vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+        found = cluster(vectors, clusters).astype(np.float64)
         return pd.DataFrame({"lang": texts["lang"].iloc[0], "centroid": list(found)})
 
     found = sample.select("lang", "place", "frequencies").groupBy("lang").applyInPandas(centroids, "lang string, centroid array<double>")

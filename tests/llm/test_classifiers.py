@@ -66,6 +66,7 @@ def test_texts_without_letters_have_no_language(spark, odd):
     assert found[60] == found[61] == found[62] == ("und", True) and found[0] == ("en", False)
     assert {r.lang_pred for r in identify_languages(odd, odd.limit(0)).collect()} == {"und"}
     assert identify_languages(odd.limit(0), odd).count() == 0
+    assert {r.lang_pred for r in identify_languages(odd, odd, clusters=1).filter("doc_id < 60").collect()} == {"en"}
 
 
 def test_rules_are_the_paths_of_a_tree(spark):
