@@ -7,8 +7,11 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.feature import IDF
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import IDF, ElementwiseProduct
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -109,31 +112,13 @@ def length_limits(learnt: Iterable[tuple[int, int, float]]) -> np.ndarray:
     return limits
 
 
-def cluster(vectors: np.ndarray, clusters: int, steps: int = 10) -> np.ndarray:
-    """Up to ``clusters`` unit centroids of unit vectors, by k-means with cosines from seeds that lie far apart."""
-    draw = np.random.default_rng(7)
-    centres = vectors[:1]
-    while len(centres) < clusters:
-        distances = np.maximum(1 - (vectors @ centres.T).max(axis=1).astype(np.float64), 0)
-        if distances.max() < 1e-6:
-            break
-        centres = np.vstack([centres, vectors[draw.choice(len(vectors), p=distances / distances.sum())]])
-    for _ in range(steps):
-        nearest = np.argmax(vectors @ centres.T, axis=1)
-        sums = np.stack([vectors[nearest == c].sum(axis=0) for c in range(len(centres))])
-        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
-        centres = np.where(lengths > 0, sums / np.maximum(lengths, 1e-12), centres)
-    return centres
-
-
 def fit_languages(labelled: DataFrame, clusters: int = 4, rows_per_language: int = 1000) -> LanguageModel:
     """Learn a model from ``text`` and ``lang``; rows with a null language or no letters are skipped.
 
     About ``rows_per_language`` different texts of each language are used. Their
-    vectors are clustered by cosine into up to ``clusters`` centroids a language,
-    one task for each language. A text is rejected when it is farther from its
-    nearest centroid than 99.9% of the texts of its length that were learnt from
-    (see ``length_limits``). Without any usable row the model knows no language
+    vectors are clustered by cosine into up to ``clusters`` centroids a language.
+    A text is rejected when it is farther from its nearest centroid than 99.9% of
+    the texts of its length that were learnt from (see ``length_limits``). Without any usable row the model knows no language
     and rejects only texts without letters.
     """
     known = labelled.filter("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("place"))
@@ -148,20 +133,24 @@ def fit_languages(labelled: DataFrame, clusters: int = 4, rows_per_language: int
         share = F.when(F.col("lang") == lang, F.lit(min(1.0, rows_per_language / n))).otherwise(share)
     chosen = known.filter(F.pmod("place", F.lit(1_000_003)) < share * 1_000_003).dropDuplicates(["lang", "place"])
     sample = save_step(chosen.withColumn("frequencies", frequencies("text")).dropna(), "language-sample")
-    if sample.isEmpty():
+    vectors = sample.select("lang", array_to_vector("frequencies").alias("counts"))
+    languages = sorted(r.lang for r in sample.select("lang").distinct().collect())
+    if not languages:
         return LanguageModel(np.ones(BUCKETS), np.zeros((0, BUCKETS)), (), np.zeros(1))
-    idf = IDF(inputCol="counts").fit(sample.select(array_to_vector("frequencies").alias("counts"))).idf.toArray() + 1.0
-
-    def centroids(texts: pd.DataFrame) -> pd.DataFrame:
-        vectors = np.stack(texts.sort_values("place")["frequencies"])
-        vectors *= idf.astype(np.float32)
-        vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
-        found = cluster(vectors, clusters).astype(np.float64)
-        return pd.DataFrame({"lang": texts["lang"].iloc[0], "centroid": list(found)})
-
-    found = sample.select("lang", "place", "frequencies").groupBy("lang").applyInPandas(centroids, "lang string, centroid array<double>")
-    rows = sorted((r.lang, r.centroid) for r in found.collect())
-    model = LanguageModel(idf, np.array([c for _, c in rows]), tuple(lang for lang, _ in rows), np.ones(1))
+    idf = IDF(inputCol="counts").fit(vectors).idf.toArray() + 1.0
+    weighted = ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol="counts", outputCol="features").transform(vectors)
+    centroids, owners = [], []
+    for lang in languages:
+        own = weighted.filter(F.col("lang") == lang)
+        if clusters == 1:
+            found = [own.select(Summarizer.mean(F.col("features"))).first()[0].toArray()]
+        elif own.count() > clusters:
+            found = KMeans(k=clusters, distanceMeasure="cosine", maxIter=10, seed=7).fit(own).clusterCenters()
+        else:
+            found = [r.features.toArray() for r in own.collect()]
+        centroids += [c / max(np.linalg.norm(c), 1e-12) for c in found]
+        owners += [lang] * len(found)
+    model = LanguageModel(idf, np.stack(centroids), tuple(owners), np.ones(1))
     near = sample.select(nearest_language(model, "text", sample).alias("found")).select("found.band", (1 - F.col("found.score")).alias("distance"))
     learnt = near.groupBy("band").agg(F.count("*"), F.expr("percentile_disc(0.999) WITHIN GROUP (ORDER BY distance)"))
     return replace(model, max_distances=length_limits(map(tuple, learnt.collect())))
