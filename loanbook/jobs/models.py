@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.jobs import REPORT_DATE
@@ -13,6 +12,7 @@ from loanbook.jobs.portfolio import daily_collections_sql
 from loanbook.operators import models as md
 from loanbook.operators import portfolio as pf
 from loanbook.operators import servicing as sv
+from loanbook.session import save_step
 from loanbook.sources.book import load_book
 
 
@@ -33,12 +33,12 @@ def segment_features(spark: SparkSession, path: str, as_of=REPORT_DATE) -> DataF
 
 
 def customer_segments(spark: SparkSession, path: str, as_of=REPORT_DATE) -> DataFrame:
-    features = md.segment_features(load_book(spark, path), as_of).persist(StorageLevel.MEMORY_AND_DISK)
+    features = save_step(md.segment_features(load_book(spark, path), as_of), "segment-features")
     return md.customer_segments(features)
 
 
 def segment_profile(spark: SparkSession, path: str, as_of=REPORT_DATE) -> DataFrame:
-    features = md.segment_features(load_book(spark, path), as_of).persist(StorageLevel.MEMORY_AND_DISK)
+    features = save_step(md.segment_features(load_book(spark, path), as_of), "segment-features")
     return md.segment_profile(md.customer_segments(features), features)
 
 

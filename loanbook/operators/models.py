@@ -10,10 +10,9 @@ models train with Spark MLlib on one row per loan.
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +20,8 @@ from pyspark.sql import functions as F
 from loanbook.functions.numeric import r1, r2, r3
 from loanbook.operators import portfolio as pf
 from loanbook.operators.calendar import as_date
+from loanbook.operators.kmeans import fit_centers, nearest
+from loanbook.session import save_step
 from loanbook.sources.book import Book
 
 #: Weekday factors are clipped to this range.
@@ -94,7 +95,7 @@ def collection_anomalies(series: DataFrame, z_threshold: float = 2.5, keys: list
 
 
 def _per_loan(book: Book, as_of, *aggregates: Column) -> DataFrame:
-    """``aggregates`` over each loan's instalments due by ``as_of``, with the loan's ``status`` and ``ticket``.
+    """``aggregates`` over each loan's instalments due by ``as_of``, with the loan's ``branch``, ``status`` and ``ticket``.
 
     Instalments are summed per loan before loans are joined, so a loan with very
     many of them is spread over the tasks that read them. Money is in doubles.
@@ -104,7 +105,7 @@ def _per_loan(book: Book, as_of, *aggregates: Column) -> DataFrame:
         "loan_id", "paid_date", F.col("amount_due").cast("double"), F.col("amount_paid").cast("double"),
         pf.unpaid_expr().cast("double").alias("unpaid"), pf.dpd_expr(as_of).alias("dpd"))
     loans = pf.enriched_loans(book).select(
-        F.col("id").alias("loan_id"), "status", (F.col("principal").cast("double") / 100000.0).alias("ticket"))
+        F.col("id").alias("loan_id"), "branch", "status", (F.col("principal").cast("double") / 100000.0).alias("ticket"))
     return due.groupBy("loan_id").agg(*aggregates).join(loans, "loan_id")
 
 
@@ -137,57 +138,20 @@ def standardise(df: DataFrame, features: list[str]) -> DataFrame:
 SEGMENT_FEATURES = ["outstanding", "max_dpd", "paid_ratio"]
 
 
-def _assign(points: DataFrame, centers: list[list[float]], zcols: list[str]) -> DataFrame:
-    dists = [sum([(F.col(z) - F.lit(float(c[j]))) ** 2 for j, z in enumerate(zcols)], F.lit(0.0))
-             for c in centers]
-    best = F.lit(0)
-    best_d = dists[0]
-    for i in range(1, len(dists)):
-        best = F.when(dists[i] < best_d, F.lit(i)).otherwise(best)
-        best_d = F.least(best_d, dists[i])
-    return points.withColumn("_seg", best)
-
-
 def customer_segments(features: DataFrame, k: int = 4, starts: int = 10, seed: int = 42) -> DataFrame:
     """K-means segments (0..k-1, by centroid outstanding ascending) on standardised features.
 
-    MLlib's KMeans runs from ``starts`` seeds and the lowest cost wins; Lloyd
-    steps then continue until assignments are stable, so every loan sits in
-    the segment whose member mean is nearest. Fewer than ``k`` loans is an error.
+    The best of ``starts`` random starts wins, and every loan sits in the segment
+    whose member mean is nearest. Fewer than ``k`` loans is an error.
     """
     n = features.count()
     if n < k:
         raise ValueError(f"need at least {k} loans to form {k} segments, got {n}")
-    z = standardise(features, SEGMENT_FEATURES)
-    zcols = [f"z_{c}" for c in SEGMENT_FEATURES]
-    points = VectorAssembler(inputCols=zcols, outputCol="features").transform(z).persist()
-    def fit(s: int):
-        model = KMeans(k=k, seed=seed + s, maxIter=60, tol=1e-6, featuresCol="features").fit(points)
-        return model.summary.trainingCost, s, model
-
-    # The starts are independent jobs; submitting several at once keeps the cluster busy.
-    with ThreadPoolExecutor(max_workers=min(starts, 4)) as pool:
-        fits = list(pool.map(fit, range(starts)))
-    best_model = min(fits, key=lambda t: (t[0], t[1]))[2]
-    centers = [list(map(float, c)) for c in best_model.clusterCenters()]
-    assigned = _assign(points, centers, zcols)
-    while True:
-        means = assigned.groupBy("_seg").agg(*[F.avg(zc).alias(zc) for zc in zcols]).collect()
-        new_centers = list(centers)
-        for row in means:
-            new_centers[row["_seg"]] = [row[zc] for zc in zcols]
-        if all(abs(a - b) < 1e-12 for c1, c2 in zip(new_centers, centers) for a, b in zip(c1, c2)):
-            break
-        centers = new_centers
-        assigned = _assign(points, centers, zcols)
-    means = {r["_seg"]: r["o"] for r in assigned.groupBy("_seg").agg(F.avg("outstanding").alias("o")).collect()}
-    order = sorted(range(len(centers)), key=lambda i: (means.get(i, float("inf")), i))
-    # Renumber by centroid outstanding, then assign once more so exact ties go to the lower number.
-    result = (_assign(points, [centers[i] for i in order], zcols)
-              .select("loan_id", F.col("_seg").cast("int").alias("segment"))).persist()
-    result.count()
-    points.unpersist()
-    return result
+    dims = [f"z_{c}" for c in SEGMENT_FEATURES]
+    points = save_step(standardise(features, SEGMENT_FEATURES).select("loan_id", *dims), "segment-points")
+    # Outstanding is the first dimension.
+    centers = np.array(sorted(map(tuple, fit_centers(points, "loan_id", dims, k, starts, seed))))
+    return points.select("loan_id", nearest(dims, centers).cast("int").alias("segment"))
 
 
 def segment_label(avg_dpd: Column, avg_paid_ratio: Column) -> Column:
@@ -208,13 +172,17 @@ RISK_FEATURES = ["late_ratio", "avg_dpd", "max_dpd", "unpaid_ratio", "ticket"]
 
 def risk_features(book: Book, as_of) -> DataFrame:
     """Per loan over instalments due by ``as_of``: lateness, DPD, unpaid share, ticket size and the NPA label."""
+    return _risk_rows(book, as_of).drop("branch")
+
+
+def _risk_rows(book: Book, as_of) -> DataFrame:
     late = (F.col("dpd") > 0) | F.col("paid_date").isNull()
     agg = _per_loan(
         book, as_of, F.avg(F.when(late, 1.0).otherwise(0.0)).alias("late_ratio"), F.avg("dpd").alias("avg_dpd"),
         F.max("dpd").alias("max_dpd"), F.sum("unpaid").alias("_unpaid"), F.sum("amount_due").alias("_due"))
     return agg.select(
         "loan_id", "late_ratio", "avg_dpd", F.col("max_dpd").cast("int"),
-        (F.col("_unpaid") / F.greatest(F.col("_due"), F.lit(1.0))).alias("unpaid_ratio"), "ticket", "status",
+        (F.col("_unpaid") / F.greatest(F.col("_due"), F.lit(1.0))).alias("unpaid_ratio"), "ticket", "branch", "status",
         F.when(F.col("status") == "npa", 1).otherwise(0).alias("label"))
 
 
@@ -255,16 +223,18 @@ def risk_probabilities(features: DataFrame) -> tuple[DataFrame, list[float]]:
 
 
 def loan_risk_scores(book: Book, as_of) -> DataFrame:
-    """Risk score 0-100 for every open loan of the training book, highest first."""
-    scored, _ = risk_probabilities(risk_features(book, as_of))
-    branches = pf.enriched_loans(book).select(F.col("id").alias("loan_id"), "branch")
-    return (scored.filter(F.col("status") != "closed").join(branches, "loan_id")
+    """Risk score 0-100 for every open loan of the training book, highest first.
+
+    Features are saved once; scaling, training and scoring all start from them.
+    """
+    scored, _ = risk_probabilities(save_step(_risk_rows(book, as_of), "risk-features"))
+    return (scored.filter(F.col("status") != "closed")
             .select("loan_id", "branch", "status", r1(F.col("p") * 100.0).alias("risk_score")))
 
 
 def risk_diagnostics(book: Book, as_of) -> DataFrame:
     """In-sample separation (mean p of NPAs minus the rest) and the three strongest features."""
-    scored, coefs = risk_probabilities(risk_features(book, as_of))
+    scored, coefs = risk_probabilities(save_step(_risk_rows(book, as_of), "risk-features"))
     spark = scored.sparkSession
     ranked = sorted(zip(RISK_FEATURES, coefs), key=lambda t: (-abs(t[1]), t[0]))[:3]
     top = spark.createDataFrame([(i + 1, f, c) for i, (f, c) in enumerate(ranked)],

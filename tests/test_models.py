@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from loanbook.jobs import models as jm
 from loanbook.operators import models as md
+from loanbook.operators.kmeans import fit_centers
 
 
 def test_risk_scores_match_exact_optimum(spark, sf001):
@@ -37,11 +38,29 @@ def test_segments_are_stable_partitions(spark, sf001):
     assert sorted(pts.segment.unique()) == [0, 1, 2, 3]
     cent = pts.groupby("segment")[zc].mean().sort_index().values
     d = ((pts[zc].values[:, None, :] - cent[None, :, :]) ** 2).sum(axis=2)
-    assert (d.argmin(axis=1) == pts.segment.values).mean() > 0.999
+    own = d[np.arange(len(d)), pts.segment.values]
+    assert (own <= d.min(axis=1) + 1e-7).all()
     out = pts.groupby("segment")["outstanding"].mean().values
     assert list(out) == sorted(out)
 
 
+def test_segments_find_the_best_of_many_starts(spark):
+    rng = np.random.default_rng(3)
+    points = np.vstack([rng.normal(c, 0.3, (60, 3)) for c in ((0, 0, 0), (9, 0, 0), (0, 9, 0), (9, 9, 3))])
+    df = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(points)], "id long, a double, b double, c double")
+    centers = fit_centers(df.repartition(5), "id", ["a", "b", "c"], k=4, starts=5, seed=1)
+    expected = points.reshape(4, 60, 3).mean(axis=1)
+    assert np.allclose(sorted(map(tuple, centers)), sorted(map(tuple, expected)), atol=1e-6)
+    same = spark.createDataFrame([(i, 1.0, float(i % 2), 0.0) for i in range(9)], df.schema)
+    assert len(fit_centers(same, "id", ["a", "b", "c"], k=4, starts=2, seed=1)) == 2
+
+
+def test_models_read_the_instalments_once(spark, sf0001):
+    for job in (jm.loan_risk_scores, jm.risk_diagnostics, jm.segment_profile):
+        plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+        assert "payments.parquet" not in plan, job.__name__
+
+
 def test_forecast_never_negative_and_covers_horizon(spark, sf001):
     rows = jm.collections_forecast(spark, sf001).collect()
     assert len(rows) == 30 and all(r.predicted >= 0 for r in rows)
