@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.operators import recon as rc
 from loanbook.operators import typo
+from loanbook.plans import packs
+from loanbook.session import fresh_dir
 from loanbook.sources.recon import load_bank_lines, load_ledger
 
 TOLERANCE = 1.0
@@ -52,6 +54,23 @@ def recon_typo_pairs_edit(spark: SparkSession, path: str, max_edits: int = 2) ->
     return typo.typo_pairs_edit(left, right, max_edits)
 
 
+def merge_statements(spark: SparkSession, path: str) -> DataFrame:
+    return packs.statement_pack(load_bank_lines(spark, path), fresh_dir(spark, "statement"))
+
+
+MERGE_STATEMENTS_SQL = """
+WITH lines AS (SELECT DISTINCT ON (statement_file, line_no) * FROM bank_lines),
+files AS (SELECT statement_file, min(received_at) AS arrived FROM bank_lines GROUP BY 1),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY value_date, utr, narration, amount, statement_file ORDER BY line_no) AS occurrence
+  FROM lines JOIN files USING (statement_file)),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY value_date, utr, narration, amount, occurrence
+                               ORDER BY arrived, statement_file) AS place
+  FROM numbered)
+SELECT value_date, utr, narration, amount, occurrence, statement_file, arrived AS received_at FROM ranked WHERE place = 1
+"""
+
 _PREPARED = """(SELECT 'Ledger' AS side, CASE WHEN trim(utr) <> '' THEN trim(utr) END AS key, amount FROM ledger_entries
   UNION ALL
   SELECT 'Statement', CASE WHEN trim(utr) <> '' THEN trim(utr) END, amount FROM bank_lines)"""

@@ -15,6 +15,7 @@ from loanbook.operators import diff as df_
 from loanbook.operators import quality as qa
 from loanbook.operators import recon as rc
 from loanbook.operators import templates as tp
+from loanbook.operators.statements import merge_statements
 from loanbook.plans.sinks import export_result, write_sections
 
 
@@ -145,6 +146,15 @@ def compare_amounts_pack(left: DataFrame, right: DataFrame, folder: str, key: st
     return compared.sparkSession.read.schema(compared.schema).parquet(os.path.join(folder, "compared"))
 
 
+def statement_pack(lines: DataFrame, folder: str) -> DataFrame:
+    """Write the merged statement and how many repeated lines it leaves out; returns the statement."""
+    merged = export_result(merge_statements(lines), os.path.join(folder, "statement"))
+    count = lines.select("statement_file", "line_no").distinct().agg(F.count("*").alias("lines"))
+    export_result(count.select("lines", F.lit(merged).alias("transactions"), (F.col("lines") - merged).alias("repeated")),
+                  os.path.join(folder, "summary"))
+    return lines.sparkSession.read.parquet(os.path.join(folder, "statement"))
+
+
 def file_quality_pack(files: DataFrame, folder: str) -> DataFrame:
     """Score every file of ``files`` (see ``quality_by_file``) and write the issues found in each."""
     scores, issues = qa.quality_by_file(files, "source_file")

@@ -70,12 +70,17 @@ def split_by_column(df: DataFrame, column: str, folder: str) -> DataFrame:
     """Write one output folder per distinct value of ``column`` (exact text; NULL is its own group).
 
     The partition folder is named from the value with a ``v:`` prefix, so an
-    empty string and NULL stay apart. Returns (value, rows) per group.
+    empty string and NULL stay apart. Rows are gathered by value before the write,
+    so a small group is one file and a large one a few of even size. Returns
+    (value, rows) per group, counted from the row counts that the files record.
     """
-    key = F.when(F.col(f"`{column}`").isNull(), F.lit(None).cast("string")).otherwise(
-        F.concat(F.lit("v:"), F.col(f"`{column}`").cast("string")))
-    df.withColumn("split_value", key).write.mode("errorifexists").partitionBy("split_value").parquet(folder)
-    return df.groupBy(F.col(f"`{column}`").alias(column)).agg(F.count("*").alias("rows"))
+    value = F.col(f"`{column}`")
+    key = F.when(value.isNotNull(), F.concat(F.lit("v:"), value.cast("string")))
+    (df.withColumn("split_value", key).hint("rebalance", "split_value")
+     .write.mode("errorifexists").partitionBy("split_value").parquet(folder))
+    written = df.sparkSession.read.schema("split_value string").parquet(folder)
+    return written.groupBy("split_value").agg(F.count("*").alias("rows")).select(
+        F.substring("split_value", 3, 2**31 - 1).cast(df.schema[column].dataType).alias(column), "rows")
 
 
 LOAD_MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists"}

@@ -60,10 +60,14 @@ def test_load_table_modes(spark, sf001):
         packs.load_table(spark, sf001, "fail", "mis_june_test")
 
 
-def test_split_counts_sum_to_table(spark, sf001):
+def test_split_writes_each_value_to_few_files(spark, sf001, tmp_path):
+    from loanbook.plans.sinks import split_by_column
     from loanbook.sources.exports import load_exports
-    total = sum(r.rows for r in packs.split_by_column(spark, sf001).collect())
-    assert total == load_exports(spark, sf001).count()
+    rows = load_exports(spark, sf001)
+    found = {r.branch: r.rows for r in split_by_column(rows, "branch", str(tmp_path / "split")).collect()}
+    assert found == {r.branch: r["count"] for r in rows.groupBy("branch").count().collect()} and None in found
+    files = list((tmp_path / "split").glob("*/*.parquet"))
+    assert len(found) <= len(files) <= 2 * len(found)
 
 
 def test_each_rejected_row_of_a_book_is_set_aside_with_its_rule(spark, tmp_path):

@@ -7,10 +7,10 @@ import os
 
 import pytest
 
-from loanbook.jobs import exports, models, portfolio, quality, recon, scorecard
+from loanbook.jobs import exports, history, models, portfolio, quality, recon, scorecard
 from tests.compare import assert_same_rows
 
-MODULES = [portfolio, scorecard, recon, exports, quality, models]
+MODULES = [portfolio, scorecard, recon, exports, quality, models, history]
 #: Queries whose result depends on a key being unique on each side; on the
 #: table copy with repeated keys they refuse to run, which is tested separately.
 NEEDS_UNIQUE_KEYS = {"diff_rows", "diff_cells"}
