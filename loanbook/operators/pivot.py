@@ -82,6 +82,16 @@ def group_summary(df: DataFrame, group_by: str, value: str, aggregates: list[str
     return rolled.select(F.col("_g").alias(group_by), (F.col("_t") == 1).alias("is_total"), *aggregates)
 
 
+def every_pair(df: DataFrame, row: str, column: str) -> DataFrame:
+    """Each value of ``row`` beside each value of ``column``.
+
+    Every row value meets each part of the column values once, so the pairs are built in many tasks.
+    """
+    rows = df.select(row).distinct().withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(PAIR_PARTS - 1))))
+    columns = df.select(column).distinct().withColumn("_part", F.pmod(F.hash(column), F.lit(PAIR_PARTS)))
+    return rows.join(columns, "_part").drop("_part")
+
+
 def crosstab(df: DataFrame, row_dim: str, col_dim: str, value: str, aggregates: list[str] | None = None) -> DataFrame:
     """``aggregates`` of ``value`` (the sum unless given) for every pair of a row group and a column
     group, plus a TOTAL row per column group: (row_dim, col_dim, is_total, aggregates...).
@@ -102,10 +112,7 @@ def crosstab(df: DataFrame, row_dim: str, col_dim: str, value: str, aggregates:
             found = found.join(medians.select(*keys, r2("q0").alias("median")), keys, "left")
         return found
 
-    # Every row group meets each part of the column groups once, which makes all pairs.
-    rows = prepared.select("_r").distinct().withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(PAIR_PARTS - 1))))
-    columns = prepared.select("_c").distinct().withColumn("_part", F.pmod(F.hash("_c"), F.lit(PAIR_PARTS)))
-    cells = rows.join(columns, "_part").join(summarised(["_r", "_c"]), ["_r", "_c"], "left").withColumn("_total", F.lit(False))
+    cells = every_pair(prepared, "_r", "_c").join(summarised(["_r", "_c"]), ["_r", "_c"], "left").withColumn("_total", F.lit(False))
     totals = summarised(["_c"]).withColumns({"_r": F.lit(TOTAL), "_total": F.lit(True)})
     shown = [F.col("_r").alias(row_dim), F.col("_c").alias(col_dim), F.col("_total").alias("is_total"),
              *[F.coalesce(F.col(a), F.lit(0)).alias(a) for a in aggregates]]

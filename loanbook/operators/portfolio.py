@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from loanbook.functions.numeric import pct, r0, r1, r2, ratio
 from loanbook.operators.calendar import (as_date, between, calendar, month_end, month_key,
                                          month_start, previous_month_start, window_bounds)
+from loanbook.operators.pivot import every_pair
 from loanbook.sources.book import Book
 
 DPD_BUCKETS = ["1-30", "31-60", "61-90", "90+"]
@@ -306,20 +307,12 @@ def portfolio_by_branch(book: Book) -> DataFrame:
 def product_by_branch(book: Book, wide: bool = False) -> DataFrame:
     """Open principal for every (branch name, product) pair, zero-filled, whole numbers.
 
-    The pivot discovers the product values in one small job; ``wide=True``
-    returns the matrix with one column per product, otherwise it is unpivoted
-    back to one row per pair.
+    ``wide`` turns the pairs into a matrix with one column per product.
     """
-    open_loans = _open_loans(book).select("branch", "product", F.col("principal").cast("double").alias("p"))
-    products = [r["product"] for r in open_loans.select("product").distinct().orderBy("product").collect()]
-    if not products:
-        empty = open_loans.select("branch", "product", F.lit(0.0).alias("principal")).limit(0)
-        return empty.select("branch") if wide else empty
-    matrix = open_loans.groupBy("branch").pivot("product", products).agg(F.sum("p"))
-    matrix = matrix.select("branch", *[r0(F.coalesce(F.col(f"`{p}`"), F.lit(0.0))).alias(p) for p in products])
-    if wide:
-        return matrix
-    return matrix.unpivot("branch", [f"`{p}`" for p in products], "product", "principal")
+    sums = _open_loans(book).groupBy("branch", "product").agg(F.sum("principal").cast("double").alias("p"))
+    pairs = every_pair(sums, "branch", "product").join(sums, ["branch", "product"], "left").select(
+        "branch", "product", r0(F.coalesce("p", F.lit(0.0))).alias("principal"))
+    return pairs.groupBy("branch").pivot("product").agg(F.first("principal")) if wide else pairs
 
 
 def npa_loans(book: Book) -> DataFrame:

@@ -89,3 +89,12 @@ def test_leaderboard_directions(spark):
     assert best == ["C", "A"] and worst == ["C", "A"]
     with pytest.raises(ValueError):
         pf.branch_leaderboard(ranking, "npa")
+
+
+def test_products_a_branch_lacks_are_zero_in_both_forms(spark, sf0001):
+    from loanbook.sources.book import load_book
+    book = load_book(spark, sf0001)
+    pairs = {(r.branch, r.product): r.principal for r in pf.product_by_branch(book).collect()}
+    matrix = [r.asDict() for r in pf.product_by_branch(book, wide=True).collect()]
+    assert pairs == {(r["branch"], p): v for r in matrix for p, v in r.items() if p != "branch"}
+    assert 0.0 in pairs.values()
