@@ -10,15 +10,17 @@ Two searches, both exact over all keys:
 * :func:`typo_pairs` ranks pairs by the Ratcliff/Obershelp ratio
   ``2M / (len a + len b)``, best pairs first: close pairs are searched with a
   high threshold, and only left keys without one are searched further down.
-  ``M`` matched characters lie in few unbroken runs, so a pair above a
-  threshold shares a known number of short substrings. Candidates come from an
-  equi-join on the rarest substrings of both keys, of which such a pair must
-  share one; what many keys have in common, like a bank code or a date, is not
-  joined on. The exact ratio is scored on candidates that share enough
-  substrings, in an Arrow-batched UDF.
-
-The first search joins on 64-bit hashes; a collision only adds a candidate,
-which the exact check then rejects.
+  A pair above a threshold has ``M`` characters in common, in order, so few
+  deletions turn both keys into the same string. Where these are few enough,
+  candidates come from an equi-join on deletion variants: its size grows with
+  the number of keys and of true pairs, however alike all keys are. For longer
+  keys or lower thresholds, candidates come from short substrings: ``M``
+  matched characters lie in few unbroken runs, so such a pair shares a known
+  number of them, among these one of the rarest of both keys. The exact ratio
+  is scored on candidates in an Arrow-batched UDF.
+
+Deletion variants are joined on 64-bit hashes; a collision only adds a
+candidate, which the exact check then rejects.
 """
 
 from __future__ import annotations
@@ -101,11 +103,19 @@ def _ratio_udf(a: pd.Series, b: pd.Series) -> pd.Series:
 
 
 #: Thresholds searched before the one asked for, best pairs first.
-CLOSE = (0.95,)
+CLOSE = (0.95, 0.9)
+#: Most deletion variants of a key to join on; pairs that need more are found by their substrings.
+MOST_VARIANTS = 300
 #: Longest substrings to join on.
 LONGEST = 4
 
 
+def _matched(la: int, lb: int, threshold: float) -> int | None:
+    """Fewest characters that keys of two lengths match in above the threshold; null when they can't reach it."""
+    matched = math.ceil(threshold * (la + lb) / 2 - 1e-9)
+    return matched if 0 < matched <= min(la, lb) else None
+
+
 def _shared_substrings(la: int, lb: int, threshold: float) -> tuple[int, int] | None:
     """Length of the substrings to join keys of two lengths on, and how many a pair above the threshold shares.
 
@@ -113,8 +123,8 @@ def _shared_substrings(la: int, lb: int, threshold: float) -> tuple[int, int] |
     at least ``matched`` characters in common and ``la + lb - 2 * matched`` others,
     each of which breaks the matched characters into one more run at most.
     """
-    matched = math.ceil(threshold * (la + lb) / 2 - 1e-9)
-    if not 0 < matched <= min(la, lb):
+    matched = _matched(la, lb, threshold)
+    if matched is None:
         return None
     runs = la + lb - 2 * matched + 1
     return next((q, matched - runs * (q - 1)) for q in range(LONGEST, 0, -1) if q == 1 or matched - runs * (q - 1) >= 3)
@@ -128,21 +138,21 @@ def _substrings(keys: DataFrame, plan: DataFrame) -> DataFrame:
         "cut", lambda part, i: F.concat(part, F.lit("#"), F.size(F.filter(F.slice("cut", 1, i + 1), lambda x: x == part))))).drop("cut")
 
 
-def _pairs_above(keys: DataFrame, threshold: float) -> DataFrame | None:
-    """``left_key, right_key, sim`` for all pairs with a ratio of ``threshold`` or more; ``keys`` has ``right, key, size``."""
-    spark = keys.sparkSession
-    # One row for each side and length of a key: as many as there are lengths, whatever the number of keys.
-    sizes = keys.select("right", "size").distinct().collect()
-    plan, prefixes = [], {}
-    for la in sorted(r["size"] for r in sizes if not r["right"]):
-        for lb in sorted(r["size"] for r in sizes if r["right"]):
-            if shared := _shared_substrings(la, lb, threshold):
-                q, common = shared
-                plan.append((la, lb, q, common))
-                for side, size in ((False, la), (True, lb)):
-                    prefixes[side, size, q] = max(prefixes.get((side, size, q), 0), size - q + 1 - common + 1)
-    if not plan:
-        return None
+def _meet_by_deletion(keys: DataFrame, deletions: set[tuple[bool, int, int]]) -> DataFrame:
+    """Pairs of keys that become equal by deleting characters, as many as ``deletions`` has for a side and size."""
+    wanted = keys.join(F.broadcast(keys.sparkSession.createDataFrame(sorted(deletions), "right boolean, size int, deleted int")), ["right", "size"])
+    variants = deletion_variants(wanted, "key", "deleted", False).select("right", "key", F.xxhash64("variant").alias("variant")).distinct()
+    left = variants.filter(~F.col("right")).select(F.col("key").alias("left_key"), "variant")
+    right = variants.filter("right").select(F.col("key").alias("right_key"), "variant")
+    return left.join(right, "variant").select("left_key", "right_key").distinct()
+
+
+def _meet_by_substring(keys: DataFrame, plan: list[tuple[int, int, int, int]]) -> DataFrame:
+    """Pairs of keys that share enough substrings: ``plan`` has left size, right size, substring length and number."""
+    spark, prefixes = keys.sparkSession, {}
+    for la, lb, q, common in plan:
+        for side, size in ((False, la), (True, lb)):
+            prefixes[side, size, q] = max(prefixes.get((side, size, q), 0), size - q + 1 - common + 1)
     wanted = spark.createDataFrame([(*k, n) for k, n in prefixes.items()], "right boolean, size int, q int, prefix int")
     cut = _substrings(keys, wanted)
     every = cut.select("right", "key", "size", "q", "prefix", F.explode("parts").alias("part"))
@@ -158,10 +168,31 @@ def _pairs_above(keys: DataFrame, threshold: float) -> DataFrame | None:
             rare.alias(f"{name}_rare"), F.explode(rare).alias("part"))
 
     lengths = F.broadcast(spark.createDataFrame(plan, "left_size int, right_size int, q int, common int"))
-    met = (side(False, "left").join(side(True, "right"), ["q", "part"]).join(lengths, ["left_size", "right_size", "q"])
-           .filter((F.element_at(F.array_intersect("left_rare", "right_rare"), 1) == F.col("part"))
-                   & (F.size(F.array_intersect("left_parts", "right_parts")) >= F.col("common"))))
-    return (spread(met.select("left_key", "right_key")).withColumn("sim", _ratio_udf("left_key", "right_key"))
+    return (side(False, "left").join(side(True, "right"), ["q", "part"]).join(lengths, ["left_size", "right_size", "q"])
+            .filter((F.element_at(F.array_intersect("left_rare", "right_rare"), 1) == F.col("part"))
+                    & (F.size(F.array_intersect("left_parts", "right_parts")) >= F.col("common")))
+            .select("left_key", "right_key"))
+
+
+def _pairs_above(keys: DataFrame, threshold: float) -> DataFrame | None:
+    """``left_key, right_key, sim`` for all pairs with a ratio of ``threshold`` or more; ``keys`` has ``right, key, size``."""
+    # One row for each side and length of a key: as many as there are lengths, whatever the number of keys.
+    sizes = keys.select("right", "size").distinct().collect()
+    plan, deletions = [], set()
+    for la in sorted(r["size"] for r in sizes if not r["right"]):
+        for lb in sorted(r["size"] for r in sizes if r["right"]):
+            matched = _matched(la, lb, threshold)
+            if matched is None:
+                continue
+            if max(math.comb(la, matched), math.comb(lb, matched)) <= MOST_VARIANTS:
+                deletions |= {(False, la, la - matched), (True, lb, lb - matched)}
+            else:
+                plan.append((la, lb, *_shared_substrings(la, lb, threshold)))
+    met = [*([_meet_by_deletion(keys, deletions)] if deletions else []), *([_meet_by_substring(keys, plan)] if plan else [])]
+    if not met:
+        return None
+    pairs = met[0] if len(met) == 1 else met[0].unionByName(met[1]).distinct()
+    return (spread(save_step(pairs, "typo-candidates")).withColumn("sim", _ratio_udf("left_key", "right_key"))
             .filter(F.col("sim") >= threshold - 1e-12))
 
 
@@ -175,7 +206,7 @@ def typo_pairs(left_keys: DataFrame, right_keys: DataFrame, threshold: float = 0
     """
     sides = [k.select(F.lit(right).alias("right"), "key", F.length("key").alias("size")).filter("size > 0").distinct()
              for right, k in ((False, left_keys), (True, right_keys))]
-    keys = save_step(spread(sides[0].unionByName(sides[1])), "typo-sides")
+    keys = spread(save_step(sides[0].unionByName(sides[1]), "typo-sides"))
     best = keys.select(F.col("key").alias("left_key"), F.col("key").alias("right_key"), F.lit(0.0).alias("sim")).limit(0)
     for level in [*(c for c in CLOSE if c > threshold), threshold]:
         pairs = _pairs_above(keys, level)

@@ -92,3 +92,11 @@ def test_edit_search_equals_brute_force(spark):
             d = min(s for s, _ in scored)
             expected.append((a, min(b for s, b in scored if s == d), d))
     assert got == sorted(expected)
+
+
+def test_only_close_references_are_compared_when_all_are_alike(spark):
+    """Made-up references of one bank and day: each has one partner that lacks a character."""
+    left = [f"HDFCR20260630{i * 10_101:08d}" for i in range(300)]
+    keys = spark.createDataFrame([(False, k, 21) for k in left] + [(True, k[:4] + k[5:], 20) for k in left], "right boolean, key string, size int")
+    met = typo._meet_by_deletion(keys, {(False, 21, 1), (True, 20, 0)})
+    assert sorted(map(tuple, met.collect())) == [(k, k[:4] + k[5:]) for k in left]
