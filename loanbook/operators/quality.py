@@ -4,14 +4,14 @@ issues and two quality scores.
 The profile works on one long ``(column_name, value)`` table: every cell is
 rendered as text and value frequencies come from one aggregation over all
 columns together, with partial aggregation before the shuffle. Top values
-are found with ``min`` over ``(-count, value)`` structs, which aggregate in
-pieces, so no task ever holds a whole column. Per-batch value counts are
-mergeable by addition, which is what the streaming profile stores.
+are found with ``min`` over ``(-count, value)`` structs, one for each column
+over the whole table of counts: grouped by column, Spark would sort all values
+first. Per-batch value counts are mergeable by addition, which is what the
+streaming profile stores.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -94,28 +94,39 @@ def numeric_stats(df: DataFrame) -> DataFrame:
     return row.select(F.inline(F.array(*entries)))
 
 
-def _top(vc: DataFrame) -> DataFrame:
-    return vc.groupBy("column_name").agg(F.min(F.struct((-F.col("n")).alias("nn"), "value")).alias("t"))
+def _top(vc: DataFrame, columns: list[str], places: int) -> list[dict[str, tuple[int, str]]]:
+    """For each place from the first, every column's ``(-n, value)`` there: most frequent values first, ties by text."""
+    found: list[dict[str, tuple[int, str]]] = []
+    entry = F.struct((-F.col("n")).alias("nn"), "value")
+    for _ in range(places):
+        best = []
+        for i, c in enumerate(columns):
+            left = F.col("column_name") == c
+            if found:
+                if c not in found[-1]:
+                    continue
+                nn, value = found[-1][c]
+                left = left & (entry > F.struct(F.lit(nn).alias("nn"), F.lit(value).alias("value")))
+            best.append(F.min(F.when(left, entry)).alias(str(i)))
+        row = vc.agg(*best).first().asDict() if best else {}
+        found.append({columns[int(i)]: tuple(t) for i, t in row.items() if t is not None})
+    return found
 
 
 def profile_from_counts(schema: T.StructType, vc: DataFrame, stats: DataFrame) -> DataFrame:
-    """Assemble the column profile from value counts and numeric stats (both mergeable)."""
+    """Assemble the column profile from value counts and numeric stats (both mergeable).
+
+    The counts are saved once; what remains of them is a row for each column.
+    """
     spark = vc.sparkSession
-    per_col = vc.groupBy("column_name").agg(F.sum("n").alias("non_null"), F.count("*").alias("distinct_values"))
-    t1 = _top(vc)
-    rest1 = vc.join(t1.select("column_name", F.col("t.value").alias("_v")), "column_name") \
-        .filter(F.col("value") != F.col("_v")).drop("_v")
-    t2 = _top(rest1)
-    rest2 = rest1.join(t2.select("column_name", F.col("t.value").alias("_v")), "column_name") \
-        .filter(F.col("value") != F.col("_v")).drop("_v")
-    t3 = _top(rest2)
-    types = spark.createDataFrame([(f.name, f.dataType.simpleString(), i) for i, f in enumerate(schema.fields)],
-                                  "column_name string, data_type string, ord int")
-    out = (types.join(stats, "column_name", "left")
-           .join(per_col, "column_name", "left")
-           .join(t1.withColumnRenamed("t", "t1"), "column_name", "left")
-           .join(t2.withColumnRenamed("t", "t2"), "column_name", "left")
-           .join(t3.withColumnRenamed("t", "t3"), "column_name", "left"))
+    vc = save_step(vc, "value-counts")
+    per_col = save_step(vc.groupBy("column_name").agg(F.sum("n").alias("non_null"), F.count("*").alias("distinct_values")), "column-counts")
+    stats = save_step(stats, "column-stats")
+    tops = _top(vc, schema.fieldNames(), 3)
+    columns = spark.createDataFrame(
+        [(f.name, f.dataType.simpleString(), i, *(place.get(f.name) for place in tops)) for i, f in enumerate(schema.fields)],
+        "column_name string, data_type string, ord int, " + ", ".join(f"t{i} struct<nn: bigint, value: string>" for i in (1, 2, 3)))
+    out = columns.join(stats, "column_name", "left").join(per_col, "column_name", "left")
     non_null = F.coalesce(F.col("non_null"), F.lit(0)).cast("long")
     missing = F.col("rows") - non_null
     top3 = F.filter(F.array(F.col("t1.value"), F.col("t2.value"), F.col("t3.value")), lambda x: x.isNotNull())
@@ -133,8 +144,7 @@ def profile_from_counts(schema: T.StructType, vc: DataFrame, stats: DataFrame) -
 
 def profile_columns(df: DataFrame) -> DataFrame:
     """Exact per-column profile: completeness, distinctness, top values, numeric range and mean."""
-    vc = value_counts(df).persist(StorageLevel.MEMORY_AND_DISK)
-    return profile_from_counts(df.schema, vc, numeric_stats(df))
+    return profile_from_counts(df.schema, value_counts(df), numeric_stats(df))
 
 
 def profile_basic(profile: DataFrame) -> DataFrame:

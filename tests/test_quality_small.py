@@ -86,3 +86,10 @@ def test_each_file_is_scored_as_if_alone(spark, tmp_path):
     (tmp_path / "d.json").write_text("{}")
     with pytest.raises(ValueError, match="d.json"):
         read_named_files(spark, str(tmp_path), schema)
+
+
+def test_top_values_are_found_without_sorting_all_values(spark):
+    df = spark.createDataFrame([("b", 1), ("a", 1), ("c", 2), ("c", 3), (None, None)], "name string, n int")
+    profile = qa.profile_columns(df)
+    assert "SortAggregate" not in profile._jdf.queryExecution().toString()
+    assert [(r.column_name, r.top_count, r.top3) for r in profile.collect()] == [("name", 2, ["c", "a", "b"]), ("n", 2, ["1", "2", "3"])]
