@@ -4,7 +4,9 @@ conformed tables and quarantine the rest with the first rule they failed.
 
 Parents are validated and written before their children, and children are
 checked against the written parent keys, so each reference check reads a
-finished table rather than re-running the parent's validation.
+finished table rather than re-running the parent's validation. Rows are joined
+only to the keys that fail a check, so a large table is neither sorted nor
+moved to find the few rows that it rejects.
 """
 
 from __future__ import annotations
@@ -33,16 +35,28 @@ REFERENCES = [("officers", "branch_id", "branches"), ("collection_targets", "bra
               ("payments", "loan_id", "loans")]
 #: Tables in the order they are validated, parents first.
 ORDER = ["branches", "officers", "collection_targets", "loans", "payments"]
+#: Keys that one task counts, so that its memory does not grow with the table.
+KEYS_PER_TASK = 1_000_000
 
 
-def _rules(df: DataFrame, table: str, parents: dict[str, DataFrame]) -> DataFrame:
+def _repeated(df: DataFrame, keys: list[str], rows: int) -> DataFrame:
+    """The keys of more than one row, marked ``_dup``; nearly all are unique, so none are counted before they are dealt out."""
+    dealt = df.select(*keys).dropna().repartition(rows // KEYS_PER_TASK + 1, *keys)
+    return dealt.groupBy(*keys).agg(F.count("*").alias("_n")).filter("_n > 1").select(*keys, F.lit(True).alias("_dup"))
+
+
+def _unknown(df: DataFrame, column: str, parent: DataFrame) -> DataFrame:
+    """The values of ``column`` that are no ``id`` of ``parent``, marked ``_unknown_`` and the column's name."""
+    named = df.select(column).dropna().distinct()
+    return named.join(parent.select(F.col("id").alias(column)), column, "left_anti").withColumn(f"_unknown_{column}", F.lit(True))
+
+
+def _rules(df: DataFrame, table: str, parents: dict[str, DataFrame], rows: int) -> DataFrame:
     keys = KEYS[table]
     key_null = F.lit(False)
     for k in keys:
         key_null = key_null | F.col(k).isNull()
-    counts = (df.filter(~key_null).groupBy(*keys).agg(F.count("*").alias("_n"))
-              .filter(F.col("_n") > 1).select(*keys, F.lit(True).alias("_dup")))
-    cur = join_keys(df, counts, keys, "left")
+    cur = join_keys(df, _repeated(df, keys, rows), keys, "left")
     checks: list[tuple[str, Column]] = [("null_key", key_null), ("duplicate_key", F.coalesce(F.col("_dup"), F.lit(False)))]
     required = F.lit(False)
     for f in BOOK_SCHEMAS[table].fields:
@@ -61,9 +75,8 @@ def _rules(df: DataFrame, table: str, parents: dict[str, DataFrame]) -> DataFram
     for child, column, parent in REFERENCES:
         if child != table:
             continue
-        ids = parents[parent].select(F.col("id").alias(f"_ref_{column}")).distinct()
-        cur = join_keys(cur, ids, F.col(column) == F.col(f"_ref_{column}"), "left")
-        checks.append((f"unknown_{column}", F.col(f"_ref_{column}").isNull()))
+        cur = join_keys(cur, _unknown(df, column, parents[parent]), column, "left")
+        checks.append((f"unknown_{column}", F.col(column).isNull() | F.col(f"_unknown_{column}")))
     rule = None
     for name, cond in checks:
         cond = F.coalesce(cond, F.lit(False))
@@ -77,8 +90,8 @@ def ingest_book(spark: SparkSession, source: str, folder: str) -> DataFrame:
     counts = []
     for table in ORDER:
         df = read_table(spark, source, table, BOOK_SCHEMAS[table])
-        cols = df.columns
-        checked = save_step(_rules(df, table, parents), f"checked-{table}")
+        cols, rows = df.columns, df.count()
+        checked = save_step(_rules(df, table, parents, rows), f"checked-{table}")
         accepted = checked.filter(F.col("_rule").isNull()).select(*cols)
         rejected = checked.filter(F.col("_rule").isNotNull()).select(
             F.lit(table).alias("table_name"), F.col("_rule").alias("rule"),
@@ -87,6 +100,6 @@ def ingest_book(spark: SparkSession, source: str, folder: str) -> DataFrame:
         n_ok = export_result(accepted, out)
         n_bad = export_result(rejected, os.path.join(folder, "quarantine", table))
         parents[table] = spark.read.parquet(out)
-        counts.append((table, df.count(), n_ok, n_bad))
+        counts.append((table, rows, n_ok, n_bad))
     return spark.createDataFrame(counts, "table_name string, rows_read bigint, rows_accepted bigint, "
                                          "rows_rejected bigint")

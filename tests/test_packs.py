@@ -9,6 +9,7 @@ import pytest
 
 from loanbook.jobs import packs, portfolio
 from loanbook.plans import reports
+from loanbook.plans import ingest
 from loanbook.plans.ingest import ingest_book
 from loanbook.sources.book import BOOK_SCHEMAS, load_book
 
@@ -91,3 +92,19 @@ def test_each_rejected_row_of_a_book_is_set_aside_with_its_rule(spark, tmp_path)
     for table in rows:
         kept = spark.read.parquet(f"{tmp_path}/out/conformed/{table}").collect()
         assert [tuple(r) for r in kept] == [rows[table][0]]
+
+
+def test_valid_instalments_are_not_sorted_to_check_their_loans(spark):
+    """Against more loans than a broadcast takes, only the unknown ones are joined to the instalments."""
+    payments = spark.range(20_000).selectExpr(
+        "id", "id + 5 AS loan_id", "date'2026-01-01' AS due_date", "1.5BD AS amount_due", "date'2026-01-02' AS paid_date",
+        "1.5BD AS amount_paid", "'cash' AS mode")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
+    try:
+        checked = ingest._rules(payments, "payments", {"loans": spark.range(20_000)}, 20_000)
+        assert "SortMergeJoin" not in checked._jdf.queryExecution().executedPlan().toString()
+        assert {tuple(r) for r in checked.filter("_rule is not null").select("id", "_rule").collect()} == {
+            (i, "unknown_loan_id") for i in range(19_995, 20_000)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
