@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -19,7 +18,7 @@ from loanbook.operators import templates as tp
 from loanbook.operators.cleaning import drop_blank_rows
 from loanbook.operators.pivot import BLANK, TOTAL
 from loanbook.session import save_step
-from loanbook.streaming.jobs import _run, _trigger, parquet_stream
+from loanbook.streaming.jobs import _run, _trigger, parquet_stream, write_by_file
 
 FILE = ["source_file"]
 LOG = "source_file string, report string, status string, input_rows long, total double"
@@ -92,10 +91,7 @@ def refresh_reports(files: DataFrame, output: str, batch_id: int, data_columns:
         title = f"builder:{report.name}" if isinstance(report, Pivot) else f"template:{report}"
         try:
             cells, column, sections = _pivot(rows, report) if isinstance(report, Pivot) else _template(rows, report)
-            folder = os.path.join(output, "sections", title.replace(":", "-"))
-            with ThreadPoolExecutor(len(sections)) as pool:
-                list(pool.map(lambda s, folder=folder: s[1].write.mode("overwrite").partitionBy(*FILE).parquet(
-                    os.path.join(folder, s[0], f"batch_id={batch_id}")), sections.items()))
+            write_by_file(sections, os.path.join(output, "sections", title.replace(":", "-")), batch_id)
             totals = cells.groupBy(*FILE).agg(r2(F.coalesce(F.sum(column), F.lit(0.0))).alias("total"))
         except ValueError:
             totals = named.limit(0).withColumn("total", F.lit(None).cast("double"))

@@ -99,3 +99,10 @@ def test_any_template_or_pivot_is_refreshed_per_file(spark, tmp_path):
                            ("export_disbursement_kpis", tp.disbursement_kpis(whole)), ("export_disbursement_trend", tp.disbursement_trend(whole))):
         assert sorted(section("template-daily_disbursement", name).collect(), key=str) == sorted(expected.collect(), key=str)
     assert sorted(section("builder-owed", "owed").collect()) == sorted(group_summary(rows, "product", "outstanding", ["sum"]).collect())
+
+
+def test_a_files_rows_are_written_together(spark, tmp_path):
+    rows = spark.range(0, 400, 1, 8).selectExpr("concat('export_', id % 3) AS source_file", "id")
+    jobs.write_by_file({"loans": rows}, str(tmp_path), 0)
+    assert {folder.name: len(list(folder.glob("*.parquet"))) for folder in (tmp_path / "loans" / "batch_id=0").glob("source_file=*")} == {
+        f"source_file=export_{i}": 1 for i in range(3)}
