@@ -3,7 +3,9 @@ issues and two quality scores.
 
 The profile works on one long ``(column_name, value)`` table: every cell is
 rendered as text and value frequencies come from one aggregation over all
-columns together, with partial aggregation before the shuffle. Top values
+columns together. Rows are dealt out in pieces of a bounded number of cells and
+counted there first, so a task's memory does not grow with the table, and a
+value that fills a column is not gathered in one task. Top values
 are found with ``min`` over ``(-count, value)`` structs, one for each column
 over the whole table of counts: grouped by column, Spark would sort all values
 first. Per-batch value counts are mergeable by addition, which is what the
@@ -28,6 +30,8 @@ KEY_HINTS = ["id", "utr", "ref", "txn", "transaction", "account", "email", "pan"
 #: Name hints for money columns where a negative value deserves a look.
 AMOUNT_HINTS = ["amount", "amt", "value", "balance", "principal", "emi", "paid", "due"]
 MISSING_ALERT_PCT = 20.0
+#: Cells or counts that one task adds up, so that its memory does not grow with the table.
+CELLS_PER_TASK = 1_000_000
 
 
 def _q(c: str) -> Column:
@@ -63,12 +67,26 @@ def value_text(c: Column, dtype: T.DataType) -> Column:
     return c.cast("string")
 
 
+def _tasks(df: DataFrame) -> int:
+    """How many tasks share the cells of ``df``."""
+    return df.count() * len(df.columns) // CELLS_PER_TASK + 1
+
+
+def sum_counts(counts: DataFrame, keys: list[str], tasks: int | None = None) -> DataFrame:
+    """(keys, n): the sum of ``n`` for each key, where every key has few rows."""
+    dealt = counts.repartition(tasks or _tasks(counts), *keys)
+    return dealt.groupBy(*keys).agg(F.sum("n").alias("n"))
+
+
 def value_counts(df: DataFrame) -> DataFrame:
-    """(column_name, value, n): frequency of every non-null cell text, all columns in one shuffle."""
-    cells = F.array(*[F.struct(F.lit(f.name).alias("column_name"), value_text(_q(f.name), f.dataType).alias("value"))
-                      for f in df.schema.fields])
-    return (df.select(F.inline(cells)).filter(F.col("value").isNotNull())
-            .groupBy("column_name", "value").agg(F.count("*").alias("n")))
+    """(column_name, value, n): frequency of every non-null cell text, all columns together."""
+    tasks = _tasks(df)
+    texts = df.select(*[value_text(_q(f.name), f.dataType).alias(f"c{i}") for i, f in enumerate(df.schema.fields)])
+    dealt = texts.withColumn("piece", F.pmod(F.xxhash64(*texts.columns), F.lit(32 * tasks))).repartition(tasks, "piece")
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"c{i}").alias("value")) for i, c in enumerate(df.columns)])
+    counted = (dealt.select("piece", F.inline(cells)).filter(F.col("value").isNotNull())
+               .groupBy("piece", "column_name", "value").agg(F.count("*").alias("n")))
+    return sum_counts(counted, ["column_name", "value"], tasks)
 
 
 def numeric_stats(df: DataFrame) -> DataFrame:
@@ -160,7 +178,8 @@ def row_hash(df: DataFrame) -> Column:
 
 def duplicate_row_count(df: DataFrame) -> DataFrame:
     """(rows, distinct_rows, duplicate_rows) with rows compared in every column."""
-    groups = df.groupBy(*[_q(c) for c in df.columns]).agg(F.count("*").alias("n"))
+    columns = [_q(c) for c in df.columns]
+    groups = df.repartition(_tasks(df), *columns).groupBy(*columns).agg(F.count("*").alias("n"))
     agg = groups.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows"), F.count("*").alias("distinct_rows"))
     return agg.select(F.col("rows").cast("long"), F.col("distinct_rows").cast("long"),
                       (F.col("rows") - F.col("distinct_rows")).cast("long").alias("duplicate_rows"))

@@ -93,3 +93,14 @@ def test_top_values_are_found_without_sorting_all_values(spark):
     profile = qa.profile_columns(df)
     assert "SortAggregate" not in profile._jdf.queryExecution().toString()
     assert [(r.column_name, r.top_count, r.top3) for r in profile.collect()] == [("name", 2, ["c", "a", "b"]), ("n", 2, ["1", "2", "3"])]
+
+
+def test_counting_is_shared_by_more_tasks_as_tables_grow(spark, monkeypatch):
+    monkeypatch.setattr(qa, "CELLS_PER_TASK", 100)
+    df = spark.range(0, 400, 1, 1).selectExpr("id div 2 AS code", "'INR' AS unit", "nullif(id % 4, 3) AS office")
+    counts = qa.value_counts(df)
+    assert counts.rdd.getNumPartitions() == 13
+    found = {(r.column_name, r.value): r.n for r in counts.collect()}
+    assert found == {("unit", "INR"): 400} | {("office", str(i)): 100 for i in range(3)} | {("code", str(i)): 2 for i in range(200)}
+    assert tuple(qa.duplicate_row_count(df).first()) == (400, 400, 0)
+    assert tuple(qa.duplicate_row_count(df.select("code", "unit")).first()) == (400, 200, 200)
