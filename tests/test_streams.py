@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.errors import PySparkException
 
+from loanbook.operators import quality as qa
 from loanbook.operators import templates as tp
 from loanbook.operators.pivot import group_summary
 from loanbook.streaming import jobs, suite
@@ -106,3 +107,18 @@ def test_a_files_rows_are_written_together(spark, tmp_path):
     jobs.write_by_file({"loans": rows}, str(tmp_path), 0)
     assert {folder.name: len(list(folder.glob("*.parquet"))) for folder in (tmp_path / "loans" / "batch_id=0").glob("source_file=*")} == {
         f"source_file=export_{i}": 1 for i in range(3)}
+
+
+def test_stored_profile_counts_are_merged_by_more_tasks_as_they_grow(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(qa, "CELLS_PER_TASK", 100)
+    folder, state = tmp_path / "landing", tmp_path / "state"
+    folder.mkdir()
+    schema = spark.createDataFrame([], SCHEMA_DDL).schema
+    for second in (0, 10):
+        _land(folder, f"{second}.csv", [f"K{i},5" for i in range(second, second + 200)], second)
+    jobs.run_profile(spark, str(folder), schema, str(state), str(tmp_path / "checkpoint"), max_files_per_trigger=1)
+    stored = jobs.read_state(spark, str(state), {"values": jobs._merge_values})["values"]
+    assert stored.rdd.getNumPartitions() == 13  # 402 counts of three columns
+    profile, repeats = jobs.read_profile(spark, str(state), schema)
+    assert [(r.column_name, r.rows, r.distinct_values, r.top_count) for r in profile.collect()] == [("utr", 400, 210, 2), ("amount", 400, 1, 400)]
+    assert tuple(repeats.first()) == (400, 210, 190)
