@@ -74,17 +74,17 @@ class LanguageModel:
         best = int(np.argmax(cosines))
         score = float(min(max(cosines[best], 0.0), 1.0))
         band = int(counts.sum()).bit_length()
-        return self.languages[best], score, band, 1 - score > self.max_distances[min(band, len(self.max_distances) - 1)] + 1e-9
+        limit = float(self.max_distances[min(band, len(self.max_distances) - 1)])
+        return self.languages[best], score, band, 1 - score > limit + 1e-9
 
 
 def nearest_language(model: LanguageModel, text_col: str, rows: DataFrame):
-    """``LanguageModel.nearest`` of a text column, as a struct column."""
-    shared = rows.sparkSession.sparkContext.broadcast(model)
-
-    @F.pandas_udf("lang string, score double, band int, rejected boolean")
-    def named(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([shared.value.nearest(t) for t in texts], columns=["lang", "score", "band", "rejected"])
+    """``LanguageModel.nearest`` of a text column, as a struct column.
 
+    Texts are compared in small batches, so that long ones need little memory.
+    """
+    shared = rows.sparkSession.sparkContext.broadcast(model)
+    named = F.udf(lambda text: shared.value.nearest(text), "lang string, score double, band int, rejected boolean", useArrow=False)
     return named(F.col(text_col))
 
 

@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from operator import eq
 
-import pandas as pd
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
@@ -45,12 +44,11 @@ def text_statistics(text: str | None) -> tuple[float, ...]:
 
 
 def measure_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``id`` and one column for each of the ``STATISTICS`` of a text."""
-
-    @F.pandas_udf(", ".join(f"{name} double" for name in STATISTICS))
-    def measured(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([text_statistics(t) for t in texts], columns=list(STATISTICS), dtype="float64")
+    """``id`` and one column for each of the ``STATISTICS`` of a text.
 
+    Texts are measured in small batches, so that long ones need little memory.
+    """
+    measured = F.udf(text_statistics, ", ".join(f"{name} double" for name in STATISTICS), useArrow=False)
     return docs.select(F.col(id_col).alias("id"), measured(F.col(text_col)).alias("stats")).select("id", "stats.*")
 
 

@@ -2,12 +2,13 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from loanbook.llm import jobs
-from loanbook.llm.language import identify_languages, length_limits
-from loanbook.llm.quality_rules import STATISTICS, Rule, score_quality, text_statistics, tree_rules
+from loanbook.llm.language import LanguageModel, identify_languages, length_limits, nearest_language
+from loanbook.llm.quality_rules import STATISTICS, Rule, measure_texts, score_quality, text_statistics, tree_rules
 from loanbook.llm.toxicity import Lexicon, score_toxicity, text_features
 
 
@@ -90,3 +91,13 @@ def test_text_measures():
     assert stats["repeated_neighbours"] == 2 / 9 and stats["repeated_lines"] == 1 - 2 / 3 and stats["capitals"] == 2 / 8
     lexicon = Lexicon.of([b"scum", b"lowe*"])
     assert text_features("You scum, sc0m LOWEIST", lexicon)[1:5] == (2, 0.5, 2, 2)
+
+
+def test_long_texts_are_read_in_small_batches(spark):
+    """Columnar batches hold thousands of whole texts at once."""
+    docs = spark.createDataFrame([(1, "One two."), (2, None)], "doc_id long, text string")
+    model = LanguageModel(np.ones(4096), np.zeros((0, 4096)), (), np.zeros(1))
+    named = docs.select("doc_id", nearest_language(model, "text", docs).alias("found"))
+    assert [r.found.rejected for r in named.sort("doc_id").collect()] == [False, True]
+    for found in (named, measure_texts(docs, "doc_id", "text")):
+        assert "ArrowEvalPython" not in found._jdf.queryExecution().executedPlan().toString()
