@@ -23,6 +23,8 @@ CR_DR_SUFFIX = r"(?iU)\s*(cr|dr)\.?$"
 # Currency markers accepted in front of a number:
 # Rs, Rs., INR, NPR, BDT, USD, EUR, GBP, ₹, $, €, £, ₨.
 CURRENCY_PREFIX = r"(?iU)^(rs\.?|inr|npr|bdt|usd|eur|gbp|[₹$€£₨])\s*(?=[0-9(.+-])"
+# A character that only the full grammar can accept; text without any is read as it stands, less its commas.
+NOT_PLAIN = r"[^0-9,.+-]"
 # What may remain: optional sign, digits, optional fraction (".5" passes, "5." fails).
 PLAIN_DECIMAL = r"^[+-]?[0-9]*(\.[0-9]+)?$"
 # The same with at least one digit, which every accepted amount has.
@@ -69,6 +71,7 @@ def with_amounts(df: DataFrame, sources: dict[str, str]) -> DataFrame:
     Each grammar step is its own projection over the previous step's column,
     and an expensive column read twice by the next step is not inlined
     into it, so every step runs once per value instead of once per use.
+    Plain numbers, most of all amounts, skip the steps: their text is NULL there.
     Numeric sources are cast directly and booleans give NULL.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
@@ -77,8 +80,9 @@ def with_amounts(df: DataFrame, sources: dict[str, str]) -> DataFrame:
     direct = {new: parse_amount(F.col(f"`{src}`"), types[src]) for new, src in sources.items() if new not in text_cols}
     keep = [F.col(f"`{c}`") for c in df.columns]
     tags = {new: f"_amt{i}" for i, new in enumerate(text_cols)}
-    cur = df.select(*keep, *[trim_unicode(F.col(f"`{src}`").cast("string")).alias(f"{tags[n]}_t")
-                             for n, src in text_cols.items()])
+    texts = {n: F.col(f"`{src}`").cast("string") for n, src in text_cols.items()}
+    cur = df.select(*keep, *[F.when(text.rlike(NOT_PLAIN), trim_unicode(text)).alias(f"{tags[n]}_t")
+                             for n, text in texts.items()])
     step = {}
     for n in text_cols:
         t = F.col(f"{tags[n]}_t")
@@ -95,7 +99,7 @@ def with_amounts(df: DataFrame, sources: dict[str, str]) -> DataFrame:
     for n in text_cols:
         inner = F.col(f"{tags[n]}_in")
         bare = trim_unicode(F.regexp_replace(F.regexp_replace(inner, CURRENCY_PREFIX, ""), "%$", ""))
-        step[f"{tags[n]}_d"] = F.translate(bare, ", _", "")
+        step[f"{tags[n]}_d"] = F.coalesce(F.translate(bare, ", _", ""), F.translate(texts[n], ",", ""))
     cur = cur.withColumns(step)
     out = {}
     for n in text_cols:

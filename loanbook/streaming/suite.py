@@ -15,10 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 from loanbook.functions.amounts import parse_amount, with_amounts
 from loanbook.functions.numeric import r2
 from loanbook.operators import templates as tp
-from loanbook.operators.cleaning import drop_blank_rows
 from loanbook.operators.pivot import BLANK, TOTAL
 from loanbook.session import save_step
-from loanbook.streaming.jobs import _run, _trigger, parquet_stream, write_by_file
+from loanbook.streaming.jobs import _run, _trigger, parquet_stream, rows_by_file, write_by_file
 
 FILE = ["source_file"]
 LOG = "source_file string, report string, status string, input_rows long, total double"
@@ -83,21 +82,20 @@ def refresh_reports(files: DataFrame, output: str, batch_id: int, data_columns:
     report that lacks a column it needs; the other reports go on. A repeated
     batch replaces what its first run wrote.
     """
-    named = save_step(files.select(*FILE).distinct(), "files")
-    rows = save_step(drop_blank_rows(files, data_columns), "report-rows")
-    counts = rows.groupBy(*FILE).agg(F.count("*").alias("input_rows"))
+    rows, counts = rows_by_file(files, data_columns)
+    landed = max(1, counts.count())
     log = []
     for report in reports:
         title = f"builder:{report.name}" if isinstance(report, Pivot) else f"template:{report}"
         try:
             cells, column, sections = _pivot(rows, report) if isinstance(report, Pivot) else _template(rows, report)
-            write_by_file(sections, os.path.join(output, "sections", title.replace(":", "-")), batch_id)
+            write_by_file(sections, os.path.join(output, "sections", title.replace(":", "-")), batch_id, landed)
             totals = cells.groupBy(*FILE).agg(r2(F.coalesce(F.sum(column), F.lit(0.0))).alias("total"))
         except ValueError:
-            totals = named.limit(0).withColumn("total", F.lit(None).cast("double"))
-        log.append(named.join(counts, FILE, "left").join(totals, FILE, "left").select(
+            totals = counts.select(*FILE).limit(0).withColumn("total", F.lit(None).cast("double"))
+        log.append(counts.join(totals, FILE, "left").select(
             *FILE, F.lit(title).alias("report"), F.when(F.col("total").isNull(), "failed").otherwise("ok").alias("status"),
-            F.coalesce("input_rows", F.lit(0)).cast("long").alias("input_rows"), "total"))
+            "input_rows", "total"))
     reduce(DataFrame.unionByName, log).write.mode("overwrite").parquet(os.path.join(output, "log", f"batch_id={batch_id}"))
 
 

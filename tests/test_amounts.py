@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import types as T
 
-from loanbook.functions.amounts import parse_amount
+from loanbook.functions.amounts import parse_amount, with_amounts
 
 ACCEPTED = [
     # Plain numbers, with and without digit separators.
@@ -24,6 +24,14 @@ def test_accepted_and_rejected_text(spark):
     assert got[len(ACCEPTED):] == [None] * len(REJECTED)
 
 
+def test_a_column_of_amounts_is_read_by_the_same_grammar(spark):
+    plain = [("1,,2", 12.0), (",", None), ("-1,000.50", -1000.5), ("+7", 7.0), ("1-", None), ("1.2.3", None), (".", None), ("5\n", 5.0)]
+    cases = ACCEPTED + plain + [(v, None) for v in REJECTED]
+    df = spark.createDataFrame([(i, v) for i, (v, _) in enumerate(cases)], "id int, raw string")
+    got = with_amounts(df, {"value": "raw"}).select("value", parse_amount("raw").alias("single")).orderBy("id").collect()
+    assert [tuple(r) for r in got] == [(e, e) for _, e in cases]
+
+
 def test_numbers_pass_and_booleans_are_never_amounts(spark):
     df = spark.createDataFrame([(1, 2.5, True), (None, None, False)], "i long, d double, b boolean")
     out = df.select(parse_amount("i", T.LongType()), parse_amount("d", T.DoubleType()),

@@ -109,6 +109,18 @@ def test_a_files_rows_are_written_together(spark, tmp_path):
         f"source_file=export_{i}": 1 for i in range(3)}
 
 
+def test_sections_of_many_files_are_written_by_several_tasks(spark, tmp_path):
+    """Made-up exports of one row each, and one that is blank."""
+    rows = spark.range(40).selectExpr("concat('export_', id) AS source_file", "if(id = 7, null, 'Gold') AS product", "if(id = 7, null, '1,500.00') AS paid")
+    suite.refresh_reports(rows, str(tmp_path), 0, ["product", "paid"], [suite.Pivot("owed", "product", "paid")])
+    parts = {folder.name: [part.name[:10] for part in folder.glob("*.parquet")]
+             for folder in (tmp_path / "sections" / "builder-owed" / "owed" / "batch_id=0").glob("source_file=*")}
+    assert len(parts) == 39 and {len(names) for names in parts.values()} == {1}
+    assert len({names[0] for names in parts.values()}) > 1
+    log = {r.source_file: (r.status, r.input_rows, r.total) for r in suite.read_suite_log(spark, str(tmp_path)).collect()}
+    assert log == {f"export_{i}": ("failed", 0, None) if i == 7 else ("ok", 1, 1500.0) for i in range(40)}
+
+
 def test_stored_profile_counts_are_merged_by_more_tasks_as_they_grow(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(qa, "CELLS_PER_TASK", 100)
     folder, state = tmp_path / "landing", tmp_path / "state"
